@@ -1,0 +1,30 @@
+"""Joins against small dimension tables, broadcast only behind a size check.
+
+A dimension such as the identifier-type table holds a handful of rows, and
+joining a large table to it by shuffle would put every row of one type into a
+single task. Counting the (already filtered, small) side first gives a proven
+bound; under the bound it is broadcast, above it the join falls back to an
+ordinary shuffle join with adaptive skew handling.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Rows a broadcast side may hold. At a few hundred bytes a row this stays well
+# under the default broadcast size limit.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(big: DataFrame, small: DataFrame, on: str | list[str] | Column, how: str = "inner",
+               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only when its row count is bounded."""
+    if how in ("inner", "left", "left_outer", "left_semi", "left_anti") and fits_broadcast(small, max_rows):
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
