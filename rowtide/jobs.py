@@ -15,9 +15,15 @@ from rowtide.plans import clinical
 from rowtide.plans.patient_flat import (FlatSources, current_table, patient_flat,
                                         patient_flat_from_raw, patient_person as _patient_person,
                                         raw_as_of, typed_identifiers as _typed_identifiers)
+from rowtide.functions import images, temporal
+from rowtide.functions.typing import typed_columns
+from rowtide.operators import (audit, census, counts, enrich, graph, routing, sessions, state)
 from rowtide.operators import preferred as pref
-from rowtide.sources import change_log
+from rowtide.operators.state import ROW_KEY
+from rowtide.session import work_dir
+from rowtide.sources import capture_lines, change_log, snapshot
 from rowtide.sources.tables import load
+from rowtide.streaming import mirror
 
 SERVER = clinical.DEFAULT_SERVER
 DB = clinical.DEFAULT_DB
@@ -134,3 +140,299 @@ def live_gender_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current persons per gender (voided included; null is its own group)."""
     return (current_table(_raw(spark, data_dir), "person", fields=clinical.fields("person", ["person_id", "gender"]))
             .groupBy("gender").agg(F.count("*").alias("persons")))
+
+
+# ---------------------------------------------------------------- capture lines
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "capture_lines")
+
+
+def _line_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capture_lines.unpack_lines(_lines(spark, data_dir))
+
+
+def unpack_capture_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Envelope lines of the embedded capture engine, unpacked into change events."""
+    return _line_events(spark, data_dir).select(*capture_lines.LINE_EVENT_COLUMNS)
+
+
+def pack_keyed_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decodable change records written as keyed envelope lines."""
+    return capture_lines.pack_records(_raw(spark, data_dir))
+
+
+def filter_table(spark: SparkSession, data_dir: str, name: str = "encounter") -> DataFrame:
+    """Captured events of one table, matched case-sensitively."""
+    return routing.filter_table(_line_events(spark, data_dir), name).select("seq", "table", "key", "op")
+
+
+def table_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured events per table in first-seen order."""
+    return counts.table_event_counts(_line_events(spark, data_dir))
+
+
+def session_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest event of each two-second burst of changes to a captured row."""
+    return sessions.session_latest(_line_events(spark, data_dir), gap_ms=2000)
+
+
+def render_event_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured events as text lines: ``table+key:OP {values}``."""
+    ev = _line_events(spark, data_dir)
+    text = F.concat(F.col("table"), F.lit("+"), F.col("key"), F.lit(":"), F.col("op"), F.lit(" "),
+                    F.coalesce(F.to_json(images.values()), F.lit("null")))
+    return ev.select("seq", text.alias("text"))
+
+
+def encounter_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A keyed copy of the west server's encounters, maintained from the capture lines."""
+    root = work_dir(spark, "encounter-mirror")
+    target = mirror.KeyedTable(spark, f"{root}/mirror", ["id"])
+    mirror.mirror_encounters(_line_events(spark, data_dir), target, batch_id=0)
+    return target.read_current().select(*mirror.ENCOUNTER_MIRROR_COLUMNS)
+
+
+def merged_site_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of both capture paths in one table, rows of the two servers kept apart."""
+    cols = ["server", "db", "table", "key", "op", "ts_ms"]
+    recs = _events(spark, data_dir).select(F.lit("records").alias("origin"), "partition", "seq", *cols)
+    lines = _line_events(spark, data_dir).select(F.lit("lines").alias("origin"),
+                                                 F.lit(None).cast("int").alias("partition"), "seq", *cols)
+    return recs.unionByName(lines)
+
+
+# ---------------------------------------------------------------- per-event projections
+
+def classify_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = routing.classify_events(_events(spark, data_dir))
+    return ev.select("topic", "partition", "seq", "op", "is_snapshot", "is_deleted")
+
+
+def event_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _events(spark, data_dir).select("topic", "partition", "seq", "op",
+                                           images.values().alias("values"))
+
+
+def entity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return images.entity_keys(_events(spark, data_dir))
+
+
+def add_site_field(spark: SparkSession, data_dir: str, field: str = "site") -> DataFrame:
+    """Each event's images with ``field`` set to the source server."""
+    ev = images.add_field(_events(spark, data_dir), field, F.col("server"))
+    return ev.select("topic", "partition", "seq", "before", "after")
+
+
+def alias_person_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    person, patient = images.alias_person_patient(images.long_of("person_id"),
+                                                  images.long_of("patient_id"))
+    return _events(spark, data_dir).select("topic", "partition", "seq", person.alias("person_id"),
+                                           patient.alias("patient_id"))
+
+
+def typed_person_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every person event's current image as typed columns."""
+    ev = change_log.events_of_table(_raw(spark, data_dir), "person", SERVER, DB, distinct=True)
+    fields = clinical.fields("person", ["person_id", "gender", "birthdate", "dead", "voided",
+                                        "date_created"])
+    return ev.select("topic", "partition", "seq", "op", *typed_columns(images.values(), fields))
+
+
+def format_temporals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current persons' birth, death and creation dates as text."""
+    people = current_table(_raw(spark, data_dir), "person",
+                           fields=clinical.fields("person", ["person_id", "birthdate", "death_date",
+                                                             "date_created"]))
+    spec = {"birthdate": "date", "death_date": "timestamp", "date_created": "timestamp"}
+    return temporal.format_temporals(people, spec).select(
+        "person_id", "birthdate_text", "death_date_text", "date_created_text")
+
+
+def column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return images.column_changes(_events(spark, data_dir))
+
+
+# ---------------------------------------------------------------- routing
+
+def _route(events: DataFrame) -> DataFrame:
+    return events.select("topic", "partition", "seq", "table", "op")
+
+
+def capture_allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _route(routing.capture_allowlist(_events(spark, data_dir), DB, clinical.CAPTURED_TABLES))
+
+
+def person_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _route(routing.person_events(_events(spark, data_dir)))
+
+
+def patient_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _route(routing.patient_events(_events(spark, data_dir)))
+
+
+def encounter_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _route(routing.encounter_events(_events(spark, data_dir)))
+
+
+def program_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _route(routing.program_events(_events(spark, data_dir)))
+
+
+def drop_voided_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = routing.drop_voided_snapshot(_events(spark, data_dir))
+    return ev.select("topic", "partition", "seq", "op", "table")
+
+
+# ---------------------------------------------------------------- per-row state and history
+
+def latest_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest event by event time of each row, deletes kept."""
+    ev = _events(spark, data_dir, distinct=False).select(*ROW_KEY, "op", "ts_ms", "seq", "partition")
+    return state.latest_event(ev).select(*ROW_KEY, "op", "ts_ms", "seq", "partition")
+
+
+def preferred_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person, the best name event: live, preferred, newer, later."""
+    ev = change_log.events_of_table(_raw(spark, data_dir), "person_name", SERVER, DB)
+    latest = state.latest_event(ev.select(*ROW_KEY, "op", "ts_ms", "seq", "before", "after"))
+    with_owner = latest.select("op", "ts_ms", "seq", images.values().alias("values"),
+                               images.long_of("person_id").alias("person_id"))
+    best = pref.preferred_event(with_owner.filter(F.col("person_id").isNotNull()), "person_id")
+    return best.select("person_id", images.long_of("person_name_id", F.col("values")).alias("person_name_id"),
+                       "op", "seq", "deleted")
+
+
+def row_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return state.row_version_history(_events(spark, data_dir).select(
+        "topic", "partition", "seq", *ROW_KEY, "op", "ts_ms"))
+
+
+def out_of_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return state.out_of_order_events(_events(spark, data_dir).select(
+        "topic", "partition", "seq", *ROW_KEY, "ts_ms"))
+
+
+def collect_row_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return state.collect_row_events(_events(spark, data_dir).select(*ROW_KEY, "seq", "op"))
+
+
+# ---------------------------------------------------------------- enrichment
+
+def lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visit attribute events with the patient of their visit filled in."""
+    raw = _raw(spark, data_dir)
+    ev = change_log.events_of_table(raw, "visit_attribute", SERVER, DB, distinct=True)
+    child = ev.select("topic", "partition", "seq", images.long_of("visit_id").alias("visit_id"),
+                      images.long_of("patient_id").alias("patient_id"))
+    visits = current_table(raw, "visit", fields=clinical.fields("visit", ["visit_id", "patient_id"]))
+    return enrich.lookup_enrich(child, visits, "patient_id", "visit_id").select(
+        "topic", "partition", "seq", "visit_id", "patient_id")
+
+
+def propagate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clinic event with its person, patient and encounter ids."""
+    raw = _raw(spark, data_dir)
+    ev = _events(spark, data_dir).filter(F.col("db") == F.lit(DB))
+    ev = ev.select("topic", "partition", "seq", "table", images.values().alias("values"))
+    ids = ev.select("topic", "partition", "seq", "table",
+                    *[images.long_of(f, F.col("values")).alias(f) for f in enrich.ID_FIELDS])
+    parents = {t: current_table(raw, t) for t in ["patient_program", "visit", "orders", "allergy"]}
+    out = enrich.propagate_keys(ids, parents)
+    return out.select("topic", "partition", "seq", "table", "person_id", "patient_id", "encounter_id")
+
+
+def relationship_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = enrich.relationship_fanout(_events(spark, data_dir))
+    return ev.select("topic", "partition", "seq", "side", "table", "person_id", "related_to")
+
+
+# ---------------------------------------------------------------- counts and reports
+
+def table_operation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counts.table_operation_counts(_events(spark, data_dir).select("table", "op"))
+
+
+def replay_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative events per table at 10-second intervals of record time."""
+    ev = _events(spark, data_dir, extra=("timestamp",)).select("table", "timestamp")
+    return counts.replay_progress(ev, interval_s=10)
+
+
+def approx_changed_patients_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counts.approx_changed_owners_daily(_events(spark, data_dir))
+
+
+def ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = _events(spark, data_dir, extra=("timestamp", "source_ts_ms"))
+    return counts.ingest_lag_quantiles(ev.select("table", "op", "timestamp", "source_ts_ms"))
+
+
+def column_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted tables per column name, from the database's column catalog."""
+    return census.column_census(load(spark, data_dir, "db_columns"), DB)
+
+
+def column_census_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = _events(spark, data_dir, distinct=False).filter(F.col("db") == F.lit(DB))
+    return census.column_census_from_log(ev.select("table", "before", "after"))
+
+
+# ---------------------------------------------------------------- sessions
+
+def person_session_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.person_session_join(_events(spark, data_dir), gap_ms=2000)
+
+
+def debounce_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.debounce(_events(spark, data_dir), gap_ms=60_000)
+
+
+# ---------------------------------------------------------------- snapshots and audit
+
+def snapshot_then_tail(spark: SparkSession, data_dir: str,
+                       start: str = "2024-04-01 00:00:00") -> DataFrame:
+    """Encounter copy as snapshot reads, then the log's later changes."""
+    copy = load(spark, data_dir, "db_encounter")
+    snap = snapshot.snapshot_events(copy, "encounter_id")
+    ev = change_log.events_of_table(_raw(spark, data_dir).filter(
+        F.col("timestamp") > F.lit(start).cast("timestamp")), "encounter", SERVER, DB, distinct=True)
+    return snapshot.snapshot_then_tail(snap, ev)
+
+
+def last_changed_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per patient, the latest audit date across the patient row and its encounters."""
+    return audit.last_changed_index(load(spark, data_dir, "db_patient"),
+                                    [load(spark, data_dir, "db_encounter")])
+
+
+def last_changed_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = _events(spark, data_dir).filter(F.col("db") == F.lit(DB))
+    return audit.last_changed_from_events(ev)
+
+
+def changed_since_page(spark: SparkSession, data_dir: str, cursor_time: str = "2024-03-01 00:00:00",
+                       cursor_id: int = 0, n: int = 100) -> DataFrame:
+    """The next page of patients by rising last-change date after the cursor."""
+    index = last_changed_index(spark, data_dir)
+    return audit.changed_since(index, cursor_time, cursor_id, n).select(
+        "patient_id", "date_changed", "deleted", "position")
+
+
+# ---------------------------------------------------------------- graphs and orphans
+
+def relationship_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Families: connected groups of persons linked by current, unvoided relationships."""
+    rel = pref.active(current_table(_raw(spark, data_dir), "relationship"))
+    comps = graph.connected_components(rel, "person_a", "person_b")
+    return comps.select(F.col("node").alias("person_id"), F.col("component").alias("group_id"), "size")
+
+
+def orphan_obs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current observations whose encounter has no current row."""
+    raw = _raw(spark, data_dir)
+    obs = current_table(raw, "obs", fields=clinical.fields("obs", ["obs_id", "encounter_id", "person_id"]))
+    enc = current_table(raw, "encounter", fields=clinical.fields("encounter", ["encounter_id"]))
+    return (obs.filter(F.col("encounter_id").isNotNull())
+            .join(enc, "encounter_id", "left_anti")
+            .select("obs_id", "encounter_id", "person_id"))
