@@ -22,8 +22,10 @@ from rowtide.operators import preferred as pref
 from rowtide.operators.state import ROW_KEY
 from rowtide.session import work_dir
 from rowtide.sources import capture_lines, change_log, snapshot
-from rowtide.sources.tables import load
-from rowtide.streaming import mirror
+from rowtide.plans import changelog
+from rowtide.sources.tables import load, table_path
+from rowtide.streaming import flat_view, mirror
+from rowtide.streaming.keyed_table import KeyedTable
 
 SERVER = clinical.DEFAULT_SERVER
 DB = clinical.DEFAULT_DB
@@ -436,3 +438,38 @@ def orphan_obs(spark: SparkSession, data_dir: str) -> DataFrame:
     return (obs.filter(F.col("encounter_id").isNotNull())
             .join(enc, "encounter_id", "left_anti")
             .select("obs_id", "encounter_id", "person_id"))
+
+
+# ---------------------------------------------------------------- streams and changelogs
+
+def _run_flat_stream(spark: SparkSession, data_dir: str) -> flat_view.FlatPatientView:
+    root = work_dir(spark, "patient-flat-stream")
+    view = flat_view.FlatPatientView(spark, f"{root}/view")
+    flat_view.run_flat_view(spark, table_path(data_dir, "change_records"), view,
+                            f"{root}/checkpoint")
+    return view
+
+
+def patient_flat_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat patient table maintained by a stream over the change log."""
+    return _run_flat_stream(spark, data_dir).current()
+
+
+def upsert_changelog_readback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat table rebuilt from the keyed upserts the stream publishes."""
+    return _run_flat_stream(spark, data_dir).read_back()
+
+
+def patient_upsert_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upserts and deletes turning the table as of 2024-04-01 into the current one."""
+    old = patient_flat_as_of(spark, data_dir)
+    new = patient_flat_table(spark, data_dir)
+    return changelog.upsert_changelog(old, new, ["patient_id"])
+
+
+def patient_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat rows written to a keyed index, identifier and names first."""
+    root = work_dir(spark, "patient-search-index")
+    index = KeyedTable(spark, f"{root}/index", ["patient_id"])
+    mirror.sync_search_index(patient_flat_table(spark, data_dir), index, batch_id=0)
+    return index.read_current().select(*clinical.SEARCH_INDEX_COLUMNS)
