@@ -22,7 +22,9 @@ from rowtide.operators import preferred as pref
 from rowtide.operators.state import ROW_KEY
 from rowtide.session import work_dir
 from rowtide.sources import capture_lines, change_log, snapshot
-from rowtide.plans import changelog
+from rowtide.plans import changelog, documents, sql_views
+from rowtide.streaming import documents as doc_stream
+from rowtide.streaming.replay import EventReplay
 from rowtide.sources.tables import load, table_path
 from rowtide.streaming import flat_view, mirror
 from rowtide.streaming.keyed_table import KeyedTable
@@ -473,3 +475,54 @@ def patient_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     index = KeyedTable(spark, f"{root}/index", ["patient_id"])
     mirror.sync_search_index(patient_flat_table(spark, data_dir), index, batch_id=0)
     return index.read_current().select(*clinical.SEARCH_INDEX_COLUMNS)
+
+
+def resumable_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log replayed by a resumable stream into a decoded event table."""
+    root = work_dir(spark, "resumable-replay")
+    replay = EventReplay(spark, f"{root}/out")
+    replay.run(table_path(data_dir, "change_records"), f"{root}/checkpoint")
+    return replay.events()
+
+
+# ---------------------------------------------------------------- documents and SQL
+
+DOCUMENT_SOURCE_TABLES = list(documents.DOCUMENT_TABLES)
+
+
+def _document_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    current = {t: state.current_images(change_log.events_of_table(raw, t, SERVER, DB))
+               for t in DOCUMENT_SOURCE_TABLES}
+    return documents.document_parts(current)
+
+
+def patient_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient documents as parts: one row per (patient, section, entry) with its image."""
+    return _document_parts(spark, data_dir)
+
+
+def export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient document parts serialized as JSON lines."""
+    return documents.export_parts(_document_parts(spark, data_dir))
+
+
+def document_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents a bounded run emits and the distinct patients among them."""
+    patients = current_table(_raw(spark, data_dir), "patient",
+                             fields=clinical.fields("patient", ["patient_id"]))
+    return documents.document_stats(patients)
+
+
+def patient_document_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient document parts kept as stream state; the latest emission per patient."""
+    root = work_dir(spark, "patient-document-stream")
+    stream = doc_stream.DocumentStream(spark, f"{root}/docs")
+    stream.run(table_path(data_dir, "change_records"), f"{root}/checkpoint")
+    return stream.documents()
+
+
+def sql_over_changes(spark: SparkSession, data_dir: str,
+                     query: str = sql_views.FLAT_PATIENT_SQL) -> DataFrame:
+    """A user's SQL over current source tables and preferred views (default: the flat report)."""
+    return sql_views.sql_over_changes(spark, _raw(spark, data_dir), query)
