@@ -97,7 +97,8 @@ def debounce(events: DataFrame, gap_ms: int = 60_000,
     return (s.groupBy("owner", "session_start")
             .agg(F.max("ts_ms").alias("burst_end"), F.count("*").alias("events"),
                  F.max("rank").alias("running_events"),
-                 F.max_by(F.struct("table", "seq"), F.struct("ts_ms", "seq")).alias("w"))
+                 # Equal (ts_ms, seq) across tables is broken by the table name.
+                 F.max_by(F.struct("table", "seq"), F.struct("ts_ms", "seq", "table")).alias("w"))
             .select("owner", "burst_end", "events", "running_events",
                     F.col("w.table").alias("last_table"), F.col("w.seq").alias("last_seq")))
 

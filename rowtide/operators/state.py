@@ -32,14 +32,24 @@ def last_by_seq(events: DataFrame, keys: Sequence[str] = ROW_KEY) -> DataFrame:
     """
     cols = [c for c in events.columns if c not in keys]
     return (events.groupBy(*keys)
-            .agg(F.max_by(F.struct(*cols), F.col("seq")).alias("w"))
+            .agg(F.max_by(F.struct(*cols), log_order()).alias("w"))
             .select(*keys, *[F.col(f"w.{c}").alias(c) for c in cols]))
 
 
+def log_order():
+    """Log position of an event: ``seq``, with the partition breaking ties.
+
+    Offsets are only unique within a partition; a row key always stays in one
+    partition, but events whose record key is missing share one row key and
+    may come from several.
+    """
+    return F.struct(F.col("seq"), F.col("partition"))
+
+
 def current_images(events: DataFrame, keys: Sequence[str] = ROW_KEY) -> DataFrame:
     """Row key and ``after`` image of every row whose last event is not a DELETE."""
     latest = (events.groupBy(*keys)
-              .agg(F.max_by(F.struct("op", "after", "seq"), F.col("seq")).alias("w")))
+              .agg(F.max_by(F.struct("op", "after", "seq"), log_order()).alias("w")))
     return (latest.filter(F.col("w.op") != F.lit("DELETE"))
             .select(*keys, F.col("w.after").alias("after"), F.col("w.seq").alias("seq")))
 
@@ -53,9 +63,9 @@ def materialize(events: DataFrame, fields: Sequence[Field],
     """
     # Typing before the aggregate keeps only the wanted fields in the shuffle,
     # rather than every entry of every image.
-    typed = events.select(*keys, "seq", "op",
+    typed = events.select(*keys, "seq", "partition", "op",
                           F.struct(*typed_columns(F.col("after"), fields)).alias("row"))
-    latest = typed.groupBy(*keys).agg(F.max_by(F.struct("op", "row"), F.col("seq")).alias("w"))
+    latest = typed.groupBy(*keys).agg(F.max_by(F.struct("op", "row"), log_order()).alias("w"))
     return (latest.filter(F.col("w.op") != F.lit("DELETE"))
             .select(*[F.col(f"w.row.{f.name}").alias(f.name) for f in fields]))
 
@@ -63,7 +73,7 @@ def materialize(events: DataFrame, fields: Sequence[Field],
 def latest_event(events: DataFrame, keys: Sequence[str] = ROW_KEY) -> DataFrame:
     """The event with the greatest ``(ts_ms, seq)`` per row key; DELETEs are kept."""
     cols = [c for c in events.columns if c not in keys]
-    order = F.struct(F.col("ts_ms"), F.col("seq"))
+    order = F.struct(F.col("ts_ms"), F.col("seq"), F.col("partition"))
     return (events.groupBy(*keys)
             .agg(F.max_by(F.struct(*cols), order).alias("w"))
             .select(*keys, *[F.col(f"w.{c}").alias(c) for c in cols]))
@@ -77,7 +87,7 @@ def row_version_history(events: DataFrame, keys: Sequence[str] = ROW_KEY) -> Dat
     unless it is a DELETE. The window partitions by row key, so the work of one
     row never exceeds that row's own history.
     """
-    w = Window.partitionBy(*keys).orderBy("seq")
+    w = Window.partitionBy(*keys).orderBy("seq", "partition")
     nxt = F.lead("ts_ms").over(w)
     is_last = F.lead("seq").over(w).isNull()
     return events.select(
@@ -90,7 +100,7 @@ def row_version_history(events: DataFrame, keys: Sequence[str] = ROW_KEY) -> Dat
 
 def out_of_order_events(events: DataFrame, keys: Sequence[str] = ROW_KEY) -> DataFrame:
     """Events whose ``ts_ms`` is below the largest ``ts_ms`` of earlier events of their row."""
-    w = (Window.partitionBy(*keys).orderBy("seq")
+    w = (Window.partitionBy(*keys).orderBy("seq", "partition")
          .rowsBetween(Window.unboundedPreceding, -1))
     prior = F.max("ts_ms").over(w)
     return (events.select("topic", "partition", "seq", "table", "key", "ts_ms",
@@ -102,7 +112,7 @@ def collect_row_events(events: DataFrame, keys: Sequence[str] = ROW_KEY) -> Data
     """All events of each row as seq-ordered lists of operations and positions."""
     return (events.groupBy(*keys)
             .agg(F.count("*").alias("events"),
-                 F.array_sort(F.collect_list(F.struct("seq", "op"))).alias("l"))
+                 F.array_sort(F.collect_list(F.struct("seq", "partition", "op"))).alias("l"))
             .select(*keys, "events",
                     F.transform("l", lambda s: s["op"]).alias("ops"),
                     F.transform("l", lambda s: s["seq"]).alias("seqs")))

@@ -1,0 +1,447 @@
+"""Reference SQL (DuckDB) for the jobs in :mod:`rowtide.jobs`.
+
+Each constant states, in plain SQL over the raw tables registered as views
+under their own names, what one job returns. The statements are written
+independently of the Spark code (JSON functions instead of ``from_json``,
+window functions instead of aggregates and bucketed sessions), so tests can
+compare the two and an encoding bug cannot hide behind a matching decoding
+bug. Timestamps are UTC.
+"""
+
+from __future__ import annotations
+
+
+def _txt(j: str, name: str) -> str:
+    return f"json_extract_string({j}, '$.\"{name}\"')"
+
+
+def _bool(x: str) -> str:
+    d = f"TRY_CAST({x} AS DOUBLE)"
+    return (f"(CASE WHEN {x} IS NULL THEN NULL WHEN {d} IS NOT NULL THEN ({d} >= 1 AND {d} < 2) "
+            f"ELSE lower(trim({x})) = 'true' END)")
+
+
+def _long(x: str) -> str:
+    return f"TRY_CAST({x} AS BIGINT)"
+
+
+def _date(x: str) -> str:
+    return f"(DATE '1970-01-01' + TRY_CAST({x} AS INTEGER))"
+
+
+def _ts(x: str) -> str:
+    return f"make_timestamp(TRY_CAST({x} AS BIGINT) * 1000)"
+
+
+_KINDS = {"long": _long, "bool": _bool, "date": _date, "ts": _ts,
+          "double": lambda x: f"TRY_CAST({x} AS DOUBLE)", "string": lambda x: x}
+
+
+def _typed(j: str, cols: list[tuple]) -> str:
+    out = []
+    for col in cols:
+        name, kind = col[0], col[1]
+        src = col[2] if len(col) > 2 else name
+        out.append(f"{_KINDS[kind](_txt(j, src))} AS {name}")
+    return ", ".join(out)
+
+
+# Decoded events: one per distinct (topic, partition, offset) whose value is a
+# JSON object with a known operation.
+EVENTS_CTE = r"""
+WITH rec AS (
+  SELECT topic, "partition", "offset", any_value("timestamp") AS record_ts,
+         any_value(key) AS key, any_value(value) AS value
+  FROM change_records GROUP BY topic, "partition", "offset"
+),
+txt AS (
+  SELECT topic, "partition", "offset", record_ts, key, value,
+         try(decode(key)) AS k, try(decode(value)) AS v
+  FROM rec WHERE value IS NOT NULL
+),
+parsed AS (
+  SELECT *, CASE WHEN v IS NULL THEN false WHEN NOT json_valid(v) THEN false
+                 ELSE json_type(v) = 'OBJECT' END AS ok FROM txt
+),
+ev AS (
+  SELECT topic, "partition", "offset" AS seq, record_ts,
+         split_part(topic, '.', 1) AS server, split_part(topic, '.', 2) AS db,
+         regexp_extract(topic, '^[^.]*\.[^.]*\.(.*)$', 1) AS "table",
+         (json_extract_string(k, '$.*'))[1] AS key,
+         CASE json_extract_string(v, '$.op') WHEN 'c' THEN 'INSERT' WHEN 'i' THEN 'INSERT'
+              WHEN 'u' THEN 'UPDATE' WHEN 'd' THEN 'DELETE' WHEN 'r' THEN 'READ' END AS op,
+         TRY_CAST(json_extract_string(v, '$.ts_ms') AS BIGINT) AS ts_ms,
+         TRY_CAST(json_extract_string(v, '$.source.ts_ms') AS BIGINT) AS source_ts_ms,
+         json_extract_string(v, '$.source.snapshot') AS snapshot,
+         CASE WHEN json_type(v, '$.before') = 'OBJECT' THEN json_extract(v, '$.before') END AS before_j,
+         CASE WHEN json_type(v, '$.after') = 'OBJECT' THEN json_extract(v, '$.after') END AS after_j
+  FROM parsed WHERE ok
+),
+events AS (
+  SELECT *, CASE WHEN op = 'DELETE' THEN before_j ELSE after_j END AS values_j
+  FROM ev WHERE op IS NOT NULL
+)"""
+
+
+def _latest_cte(name: str, table: str, where: str = "") -> str:
+    return f""",
+{name}_latest AS (
+  SELECT *, row_number() OVER (PARTITION BY server, db, "table", key
+                               ORDER BY seq DESC, "partition" DESC) AS rn
+  FROM events WHERE server = 'emr_east' AND db = 'clinic' AND "table" = '{table}' {where}
+)"""
+
+
+PERSON_COLS = [("person_id", "long"), ("uuid", "string"), ("gender", "string"),
+               ("birthdate", "date"), ("birthdate_estimated", "bool"), ("dead", "bool"),
+               ("death_date", "ts"), ("death_date_estimated", "bool", "deathdate_estimated"),
+               ("cause_of_death", "long"), ("cause_of_death_non_coded", "string"),
+               ("creator", "long"), ("date_created", "ts"), ("date_changed", "ts"),
+               ("voided", "bool"), ("date_voided", "ts"), ("void_reason", "string")]
+NAME_COLS = [("person_name_id", "long"), ("person_id", "long"), ("given_name", "string"),
+             ("middle_name", "string"), ("family_name", "string"), ("preferred", "bool"),
+             ("date_created", "ts"), ("date_changed", "ts"), ("voided", "bool")]
+ENCOUNTER_COLS = [("encounter_id", "long"), ("encounter_type", "long"), ("patient_id", "long"),
+                  ("location_id", "long"), ("form_id", "long"), ("encounter_datetime", "ts"),
+                  ("date_created", "ts"), ("date_changed", "ts"), ("voided", "bool"),
+                  ("date_voided", "ts"), ("visit_id", "long"), ("uuid", "string")]
+OBS_COLS = [("obs_id", "long"), ("person_id", "long"), ("encounter_id", "long"),
+            ("concept_id", "long"), ("obs_datetime", "ts"), ("value_coded", "long"),
+            ("value_numeric", "double"), ("value_text", "string"), ("value_datetime", "ts"),
+            ("date_created", "ts"), ("voided", "bool"), ("previous_version", "long")]
+PATIENT_COLS = [("patient_id", "long"), ("date_created", "ts"), ("date_changed", "ts"),
+                ("voided", "bool"), ("allergy_status", "string")]
+IDENTIFIER_COLS = [("patient_identifier_id", "long"), ("patient_id", "long"),
+                   ("identifier", "string"), ("identifier_type", "long"), ("preferred", "bool"),
+                   ("date_created", "ts"), ("voided", "bool")]
+TYPE_COLS = [("patient_identifier_type_id", "long"), ("name", "string")]
+ADDRESS_COLS = [("person_address_id", "long"), ("person_id", "long"),
+                ("state_province", "string"), ("city_village", "string"), ("address1", "string"),
+                ("address2", "string"), ("address3", "string"), ("preferred", "bool"),
+                ("date_created", "ts"), ("voided", "bool")]
+
+
+def _current_cte(name: str, table: str, cols: list[tuple], where: str = "") -> str:
+    return _latest_cte(name, table, where) + f""",
+{name} AS (
+  SELECT {_typed('after_j', cols)} FROM {name}_latest WHERE rn = 1 AND op <> 'DELETE'
+)"""
+
+
+def _current_sql(table: str, cols: list[tuple]) -> str:
+    return EVENTS_CTE + _current_cte("cur", table, cols) + "\nSELECT * FROM cur"
+
+
+CURRENT_PERSON_SQL = _current_sql("person", PERSON_COLS)
+CURRENT_PERSON_NAME_SQL = _current_sql("person_name", NAME_COLS)
+CURRENT_ENCOUNTER_SQL = _current_sql("encounter", ENCOUNTER_COLS)
+CURRENT_OBS_SQL = _current_sql("obs", OBS_COLS)
+
+ACTIVE_PATIENTS_SQL = (EVENTS_CTE + _current_cte("pat", "patient", PATIENT_COLS)
+                       + "\nSELECT patient_id, date_created, date_changed, allergy_status "
+                         "FROM pat WHERE voided = false")
+
+LIVE_GENDER_COUNT_SQL = (EVENTS_CTE + _current_cte("per", "person", PERSON_COLS)
+                         + "\nSELECT gender, count(*) AS persons FROM per GROUP BY gender")
+
+
+def _preferred_cte(name: str, src: str, part: str, id_col: str) -> str:
+    return f""",
+{name} AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY {part}
+              ORDER BY coalesce(preferred, false) DESC, date_created DESC NULLS LAST, {id_col} ASC) AS prn
+    FROM {src} WHERE voided = false) WHERE prn = 1
+)"""
+
+
+_TYPED_IDS_CTE = f""",
+typed_ids AS (
+  SELECT i.patient_identifier_id, i.patient_id, i.identifier, t.name AS type_name, i.preferred,
+         i.voided, i.date_created
+  FROM ids i JOIN types t ON i.identifier_type = t.patient_identifier_type_id
+)"""
+
+PREFERRED_NAME_SQL = (EVENTS_CTE + _current_cte("names", "person_name", NAME_COLS)
+                      + _preferred_cte("best", "names", "person_id", "person_name_id")
+                      + "\nSELECT person_id, person_name_id, given_name, family_name FROM best")
+
+PREFERRED_ADDRESS_SQL = (EVENTS_CTE + _current_cte("addr", "person_address", ADDRESS_COLS)
+                         + _preferred_cte("best", "addr", "person_id", "person_address_id")
+                         + "\nSELECT person_id, person_address_id, state_province AS department, "
+                           "city_village AS commune, address3 AS section_communal, "
+                           "address1 AS locality, address2 AS street_landmark FROM best")
+
+TYPED_IDENTIFIERS_SQL = (EVENTS_CTE + _current_cte("ids", "patient_identifier", IDENTIFIER_COLS)
+                         + _current_cte("types", "patient_identifier_type", TYPE_COLS)
+                         + _TYPED_IDS_CTE
+                         + "\nSELECT patient_identifier_id, patient_id, identifier, type_name, "
+                           "preferred, voided FROM typed_ids")
+
+PREFERRED_IDENTIFIER_SQL = (EVENTS_CTE + _current_cte("ids", "patient_identifier", IDENTIFIER_COLS)
+                            + _current_cte("types", "patient_identifier_type", TYPE_COLS)
+                            + _TYPED_IDS_CTE
+                            + _preferred_cte("best", "typed_ids", "patient_id, type_name",
+                                             "patient_identifier_id")
+                            + "\nSELECT patient_id, type_name, patient_identifier_id, identifier "
+                              "FROM best")
+
+PATIENT_PERSON_SQL = (EVENTS_CTE + _current_cte("per", "person", PERSON_COLS)
+                      + _current_cte("pat", "patient", PATIENT_COLS)
+                      + "\nSELECT pat.patient_id, per.uuid, per.gender, per.birthdate FROM pat "
+                        "JOIN per ON per.person_id = pat.patient_id "
+                        "WHERE pat.voided = false AND per.voided = false")
+
+
+def _flat_sql(where: str = "") -> str:
+    return (EVENTS_CTE
+            + _current_cte("per", "person", PERSON_COLS, where)
+            + _current_cte("pat", "patient", PATIENT_COLS, where)
+            + _current_cte("names", "person_name", NAME_COLS, where)
+            + _current_cte("ids", "patient_identifier", IDENTIFIER_COLS, where)
+            + _current_cte("types", "patient_identifier_type", TYPE_COLS, where)
+            + _preferred_cte("pn", "names", "person_id", "person_name_id")
+            + f""",
+emr AS (
+  SELECT i.* FROM ids i JOIN types t ON i.identifier_type = t.patient_identifier_type_id
+  WHERE t.name = 'EMR ID'
+)""" + _preferred_cte("pi", "emr", "patient_id", "patient_identifier_id") + """
+SELECT pat.patient_id, per.uuid, per.gender, per.birthdate, per.birthdate_estimated, per.dead,
+       per.cause_of_death, per.cause_of_death_non_coded, per.death_date, per.death_date_estimated,
+       per.creator, per.date_created, pi.identifier AS emr_id, pn.given_name, pn.family_name
+FROM pat JOIN per ON per.person_id = pat.patient_id
+LEFT JOIN pn ON pn.person_id = pat.patient_id
+LEFT JOIN pi ON pi.patient_id = pat.patient_id
+WHERE pat.voided = false AND per.voided = false""")
+
+
+PATIENT_FLAT_TABLE_SQL = _flat_sql()
+PATIENT_FLAT_AS_OF_SQL = _flat_sql("AND record_ts <= TIMESTAMPTZ '2024-04-01 00:00:00+00'")
+LIVE_PATIENT_COUNT_SQL = "SELECT count(*) AS patients FROM (" + PATIENT_FLAT_TABLE_SQL + ")"
+
+SCAN_TOPICS_SQL = r"""
+SELECT topic, "partition", "offset", any_value("timestamp") AS "timestamp",
+       any_value(key) AS key, any_value(value) AS value
+FROM change_records
+WHERE regexp_full_match(topic, 'emr_east\.clinic\.(person|patient|person_name|patient_identifier|patient_identifier_type)')
+  AND "timestamp" >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2024-07-01 00:00:00+00'
+GROUP BY topic, "partition", "offset"
+"""
+
+DECODE_REJECTS_SQL = EVENTS_CTE + """,
+chk AS (
+  SELECT topic, "partition", "offset", value, ok,
+         CASE WHEN ok THEN json_extract_string(v, '$.op') END AS op_code
+  FROM parsed
+)
+SELECT topic, "partition", "offset",
+       CASE WHEN NOT ok THEN 'malformed' ELSE 'unknown_op' END AS reason, value
+FROM chk
+WHERE NOT ok OR op_code IS NULL OR op_code NOT IN ('c', 'i', 'u', 'd', 'r')
+"""
+
+COMPACT_CHANGE_LOG_SQL = """
+WITH rec AS (
+  SELECT topic, "partition", "offset", any_value("timestamp") AS "timestamp",
+         any_value(key) AS key, any_value(value) AS value
+  FROM change_records WHERE key IS NOT NULL GROUP BY topic, "partition", "offset"
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS rn
+  FROM rec
+)
+SELECT topic, "partition", "offset", "timestamp", key, value FROM ranked
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
+TABLE_OPERATION_COUNTS_SQL = EVENTS_CTE + """
+SELECT "table" || ' - ' || op AS label, count(*) AS events FROM events GROUP BY "table", op
+"""
+
+LATEST_EVENT_SQL = EVENTS_CTE + """
+SELECT server, db, "table", key, op, ts_ms, seq, "partition" FROM (
+  SELECT *, row_number() OVER (PARTITION BY server, db, "table", key
+                               ORDER BY ts_ms DESC NULLS LAST, seq DESC, "partition" DESC) AS rn
+  FROM events)
+WHERE rn = 1
+"""
+
+ROW_VERSION_HISTORY_SQL = EVENTS_CTE + """
+SELECT topic, "partition", seq, server, db, "table", key, op,
+       CAST(row_number() OVER w AS INTEGER) AS version, ts_ms AS valid_from,
+       lead(ts_ms) OVER w AS valid_to,
+       (lead(seq) OVER w IS NULL AND op <> 'DELETE') AS is_current
+FROM events WINDOW w AS (PARTITION BY server, db, "table", key ORDER BY seq, "partition")
+"""
+
+OUT_OF_ORDER_EVENTS_SQL = EVENTS_CTE + """
+SELECT * FROM (
+  SELECT topic, "partition", seq, "table", key, ts_ms,
+         max(ts_ms) OVER (PARTITION BY server, db, "table", key ORDER BY seq, "partition"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max_ts_ms
+  FROM events)
+WHERE ts_ms < prior_max_ts_ms
+"""
+
+CLASSIFY_EVENTS_SQL = EVENTS_CTE + f"""
+SELECT topic, "partition", seq, op,
+       (snapshot IS DISTINCT FROM 'false') AS is_snapshot,
+       (after_j IS NULL OR json_keys(after_j) = [] OR coalesce({_bool(_txt('after_j', 'voided'))}, false))
+         AS is_deleted
+FROM events
+"""
+
+CAPTURE_ALLOWLIST_SQL = EVENTS_CTE + """
+SELECT topic, "partition", seq, "table", op FROM events
+WHERE db = 'clinic' AND "table" IN ('person', 'patient', 'person_name', 'person_address',
+  'person_attribute', 'patient_identifier', 'patient_identifier_type', 'relationship', 'encounter',
+  'obs', 'visit', 'visit_attribute', 'orders', 'drug_order', 'patient_program', 'patient_state', 'allergy')
+"""
+
+PERSON_EVENTS_SQL = EVENTS_CTE + f"""
+SELECT topic, "partition", seq, "table", op FROM events
+WHERE db = 'clinic' AND ("table" IN ('person', 'person_name', 'person_address', 'person_attribute')
+   OR ("table" = 'obs' AND {_txt('values_j', 'encounter_id')} IS NULL))
+"""
+
+ENCOUNTER_EVENTS_SQL = EVENTS_CTE + f"""
+SELECT topic, "partition", seq, "table", op FROM events
+WHERE db = 'clinic' AND ("table" = 'encounter'
+   OR ("table" = 'obs' AND {_txt('values_j', 'encounter_id')} IS NOT NULL))
+"""
+
+PATIENT_EVENTS_SQL = EVENTS_CTE + """
+SELECT topic, "partition", seq, "table", op FROM events
+WHERE db = 'clinic' AND "table" IN ('patient', 'patient_identifier')
+"""
+
+PROGRAM_EVENTS_SQL = EVENTS_CTE + """
+SELECT topic, "partition", seq, "table", op FROM events
+WHERE db = 'clinic' AND "table" IN ('patient_program', 'patient_state', 'patient_program_attribute')
+"""
+
+DROP_VOIDED_SNAPSHOT_SQL = EVENTS_CTE + f"""
+SELECT topic, "partition", seq, op, "table" FROM events
+WHERE NOT (op = 'READ' AND coalesce({_bool(_txt('after_j', 'voided'))}, false))
+"""
+
+ALIAS_PERSON_PATIENT_SQL = EVENTS_CTE + f"""
+SELECT topic, "partition", seq,
+       coalesce({_long(_txt('values_j', 'person_id'))}, {_long(_txt('values_j', 'patient_id'))}) AS person_id,
+       coalesce({_long(_txt('values_j', 'patient_id'))}, {_long(_txt('values_j', 'person_id'))}) AS patient_id
+FROM events
+"""
+
+_OWNER = (f"coalesce({_long(_txt('values_j', 'person_id'))}, "
+          f"{_long(_txt('values_j', 'patient_id'))})")
+
+LAST_CHANGED_FROM_EVENTS_SQL = EVENTS_CTE + f"""
+SELECT owner, make_timestamp(max(t) * 1000) AS date_changed FROM (
+  SELECT {_OWNER} AS owner,
+         CASE WHEN op = 'READ' THEN greatest({_long(_txt('values_j', 'date_created'))},
+                                             {_long(_txt('values_j', 'date_changed'))},
+                                             {_long(_txt('values_j', 'date_voided'))})
+              ELSE ts_ms END AS t
+  FROM events WHERE db = 'clinic')
+WHERE owner IS NOT NULL AND t IS NOT NULL GROUP BY owner
+"""
+
+DEBOUNCE_PERSON_SQL = EVENTS_CTE + f"""
+, owned AS (
+  SELECT {_OWNER} AS owner, "table", seq, ts_ms FROM events
+), flagged AS (
+  SELECT *, CASE WHEN lag(ts_ms) OVER (PARTITION BY owner ORDER BY ts_ms, seq) IS NULL
+                   OR ts_ms - lag(ts_ms) OVER (PARTITION BY owner ORDER BY ts_ms, seq) > 60000
+                 THEN 1 ELSE 0 END AS new_session
+  FROM owned WHERE owner IS NOT NULL
+), numbered AS (
+  SELECT *, sum(new_session) OVER (PARTITION BY owner ORDER BY ts_ms, seq) AS session_no
+  FROM flagged
+), sessions AS (
+  SELECT owner, session_no, max(ts_ms) AS burst_end, count(*) AS events,
+         arg_max("table", (ts_ms, seq, "table")) AS last_table,
+         arg_max(seq, (ts_ms, seq, "table")) AS last_seq
+  FROM numbered GROUP BY owner, session_no
+)
+SELECT owner, burst_end, events,
+       CAST(sum(events) OVER (PARTITION BY owner ORDER BY session_no) AS BIGINT) AS running_events,
+       last_table, last_seq
+FROM sessions
+"""
+
+ORPHAN_OBS_SQL = (EVENTS_CTE + _current_cte("obs", "obs", OBS_COLS)
+                  + _current_cte("enc", "encounter", ENCOUNTER_COLS)
+                  + "\nSELECT obs_id, encounter_id, person_id FROM obs WHERE encounter_id IS NOT NULL "
+                    "AND encounter_id NOT IN (SELECT encounter_id FROM enc WHERE encounter_id IS NOT NULL)")
+
+FORMAT_TEMPORALS_SQL = (EVENTS_CTE + _current_cte("per", "person", PERSON_COLS)
+                        + "\nSELECT person_id, strftime(birthdate, '%Y-%m-%d') AS birthdate_text, "
+                          "strftime(death_date, '%Y-%m-%d %H:%M:%S') AS death_date_text, "
+                          "strftime(date_created, '%Y-%m-%d %H:%M:%S') AS date_created_text FROM per")
+
+COLUMN_CENSUS_SQL = """
+SELECT column_name, list_sort(list(DISTINCT table_name)) AS tables FROM (
+  SELECT lower(column_name) AS column_name, lower(table_name) AS table_name
+  FROM db_columns WHERE table_schema = 'clinic')
+GROUP BY column_name
+"""
+
+LAST_CHANGED_INDEX_SQL = """
+WITH enc AS (
+  SELECT patient_id, max(greatest(date_created, date_changed, date_voided)) AS d
+  FROM db_encounter GROUP BY patient_id
+)
+SELECT p.patient_id, greatest(p.date_created, p.date_changed, p.date_voided, enc.d) AS date_changed,
+       p.voided AS deleted
+FROM db_patient p LEFT JOIN enc ON enc.patient_id = p.patient_id
+"""
+
+CHANGED_SINCE_PAGE_SQL = """
+SELECT patient_id, date_changed, deleted,
+       CAST(row_number() OVER (ORDER BY date_changed, patient_id) AS INTEGER) AS position
+FROM (""" + LAST_CHANGED_INDEX_SQL + """) idx
+WHERE date_changed IS NOT NULL
+  AND (date_changed > TIMESTAMPTZ '2024-03-01 00:00:00+00'
+       OR (date_changed = TIMESTAMPTZ '2024-03-01 00:00:00+00' AND patient_id > 0))
+ORDER BY date_changed, patient_id
+LIMIT 100
+"""
+
+# Name of each job -> its reference SQL.
+BY_QUERY = {
+    "current_person": CURRENT_PERSON_SQL,
+    "current_person_name": CURRENT_PERSON_NAME_SQL,
+    "current_encounter": CURRENT_ENCOUNTER_SQL,
+    "current_obs": CURRENT_OBS_SQL,
+    "active_patients": ACTIVE_PATIENTS_SQL,
+    "live_gender_count": LIVE_GENDER_COUNT_SQL,
+    "preferred_name": PREFERRED_NAME_SQL,
+    "preferred_address": PREFERRED_ADDRESS_SQL,
+    "typed_identifiers": TYPED_IDENTIFIERS_SQL,
+    "preferred_identifier": PREFERRED_IDENTIFIER_SQL,
+    "patient_person": PATIENT_PERSON_SQL,
+    "patient_flat_table": PATIENT_FLAT_TABLE_SQL,
+    "patient_flat_as_of": PATIENT_FLAT_AS_OF_SQL,
+    "live_patient_count": LIVE_PATIENT_COUNT_SQL,
+    "scan_topics": SCAN_TOPICS_SQL,
+    "decode_rejects": DECODE_REJECTS_SQL,
+    "compact_change_log": COMPACT_CHANGE_LOG_SQL,
+    "table_operation_counts": TABLE_OPERATION_COUNTS_SQL,
+    "latest_event": LATEST_EVENT_SQL,
+    "row_version_history": ROW_VERSION_HISTORY_SQL,
+    "out_of_order_events": OUT_OF_ORDER_EVENTS_SQL,
+    "classify_events": CLASSIFY_EVENTS_SQL,
+    "capture_allowlist": CAPTURE_ALLOWLIST_SQL,
+    "person_events": PERSON_EVENTS_SQL,
+    "encounter_events": ENCOUNTER_EVENTS_SQL,
+    "patient_events": PATIENT_EVENTS_SQL,
+    "program_events": PROGRAM_EVENTS_SQL,
+    "drop_voided_snapshot": DROP_VOIDED_SNAPSHOT_SQL,
+    "alias_person_patient": ALIAS_PERSON_PATIENT_SQL,
+    "last_changed_from_events": LAST_CHANGED_FROM_EVENTS_SQL,
+    "debounce_person": DEBOUNCE_PERSON_SQL,
+    "orphan_obs": ORPHAN_OBS_SQL,
+    "format_temporals": FORMAT_TEMPORALS_SQL,
+    "column_census": COLUMN_CENSUS_SQL,
+    "last_changed_index": LAST_CHANGED_INDEX_SQL,
+    "changed_since_page": CHANGED_SINCE_PAGE_SQL,
+}
