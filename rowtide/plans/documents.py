@@ -90,10 +90,16 @@ def export_parts(parts: DataFrame) -> DataFrame:
     return parts.select("patient_id", "section", "entry_id", doc.alias("document"))
 
 
+def _by_entry_id(entries):
+    """Entries sorted by their id (map images have no ordering of their own)."""
+    return F.array_sort(entries, lambda a, b: F.when(a["entry_id"] < b["entry_id"], -1)
+                        .when(a["entry_id"] > b["entry_id"], 1).otherwise(0))
+
+
 def _entry_map(parts: DataFrame, section: str) -> DataFrame:
     return (parts.filter(F.col("section") == section)
             .groupBy("patient_id")
-            .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("entry_id", "image"))))
+            .agg(F.map_from_entries(_by_entry_id(F.collect_list(F.struct("entry_id", "image"))))
                  .alias(section)))
 
 
@@ -111,12 +117,12 @@ def assemble_documents(parts: DataFrame) -> DataFrame:
 
     enc_obs = (parts.filter(F.col("section") == "encounter_obs")
                .groupBy("patient_id", F.col("parent_id").alias("entry_id"))
-               .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("entry_id", "image"))))
+               .agg(F.map_from_entries(_by_entry_id(F.collect_list(F.struct("entry_id", "image"))))
                     .alias("obs")))
     encounters = (parts.filter(F.col("section") == "encounters")
-                  .join(enc_obs, ["patient_id", "entry_id"], "full_outer")
+                  .join(enc_obs, ["patient_id", "entry_id"], "left")
                   .groupBy("patient_id")
-                  .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct(
+                  .agg(F.map_from_entries(_by_entry_id(F.collect_list(F.struct(
                       "entry_id", F.struct(F.col("entry_id").alias("encounter_id"),
                                            F.col("image").alias("encounter"), "obs"))))).alias("encounters")))
     visit_encs = (parts.filter((F.col("section") == "encounters") & F.col("parent_id").isNotNull())
@@ -125,7 +131,7 @@ def assemble_documents(parts: DataFrame) -> DataFrame:
     visits = (parts.filter(F.col("section") == "visits")
               .join(visit_encs, ["patient_id", "entry_id"], "left")
               .groupBy("patient_id")
-              .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct(
+              .agg(F.map_from_entries(_by_entry_id(F.collect_list(F.struct(
                   "entry_id", F.struct(F.col("entry_id").alias("visit_id"), F.col("image").alias("visit"),
                                        "encounter_ids"))))).alias("visits")))
     doc = one("patient")
