@@ -25,7 +25,7 @@ from rowtide.sources import capture_lines, change_log, snapshot
 from rowtide.plans import changelog, documents, sql_views
 from rowtide.streaming import documents as doc_stream
 from rowtide.streaming.replay import EventReplay
-from rowtide.sources.tables import load, table_path
+from rowtide.sources.tables import load, spread_small_input, table_path
 from rowtide.streaming import flat_view, mirror
 from rowtide.streaming.keyed_table import KeyedTable
 
@@ -34,7 +34,7 @@ DB = clinical.DEFAULT_DB
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "change_records").select(*change_log.RAW_COLUMNS)
+    return spread_small_input(load(spark, data_dir, "change_records").select(*change_log.RAW_COLUMNS))
 
 
 def _events(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
@@ -149,7 +149,7 @@ def live_gender_count(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- capture lines
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "capture_lines")
+    return spread_small_input(load(spark, data_dir, "capture_lines"))
 
 
 def _line_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,7 +299,7 @@ def latest_event(spark: SparkSession, data_dir: str) -> DataFrame:
 def preferred_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per person, the best name event: live, preferred, newer, later."""
     ev = change_log.events_of_table(_raw(spark, data_dir), "person_name", SERVER, DB)
-    latest = state.latest_event(ev.select(*ROW_KEY, "op", "ts_ms", "seq", "before", "after"))
+    latest = state.latest_event(ev.select(*ROW_KEY, "op", "ts_ms", "seq", "partition", "before", "after"))
     with_owner = latest.select("op", "ts_ms", "seq", images.values().alias("values"),
                                images.long_of("person_id").alias("person_id"))
     best = pref.preferred_event(with_owner.filter(F.col("person_id").isNotNull()), "person_id")
@@ -318,7 +318,7 @@ def out_of_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_row_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return state.collect_row_events(_events(spark, data_dir).select(*ROW_KEY, "seq", "op"))
+    return state.collect_row_events(_events(spark, data_dir).select(*ROW_KEY, "seq", "partition", "op"))
 
 
 # ---------------------------------------------------------------- enrichment

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.typing import to_long
+from rowtide.session import checkpoint_root
 
 # Table -> (section, id field, owner field, parent field).
 DOCUMENT_TABLES = {
@@ -60,7 +61,10 @@ def document_parts(current: dict[str, DataFrame]) -> DataFrame:
     allp = parts[0]
     for p in parts[1:]:
         allp = allp.unionByName(p)
-    allp = allp.filter(F.col("patient_id").isNotNull())
+    # The parts feed the output and three reference checks; writing them once to
+    # the checkpoint folder keeps the eight table scans from running per branch.
+    checkpoint_root(allp.sparkSession)
+    allp = allp.filter(F.col("patient_id").isNotNull()).checkpoint()
 
     encounters = allp.filter(F.col("section") == "encounters")
     visits = allp.filter(F.col("section") == "visits")

@@ -11,3 +11,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    JSON decoding is CPU-bound per record; a log stored in a few large row
+    groups would otherwise be parsed by a few tasks. Large inputs already have
+    more splits than cores and are returned unchanged, so no shuffle is added
+    where the data is big. Filters on the result still reach the scan.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
