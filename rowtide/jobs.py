@@ -526,3 +526,25 @@ def sql_over_changes(spark: SparkSession, data_dir: str,
                      query: str = sql_views.FLAT_PATIENT_SQL) -> DataFrame:
     """A user's SQL over current source tables and preferred views (default: the flat report)."""
     return sql_views.sql_over_changes(spark, _raw(spark, data_dir), query)
+
+
+# ---------------------------------------------------------------- log health and history
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic, how many records the log delivered more than once."""
+    return counts.duplicate_deliveries(_raw(spark, data_dir))
+
+
+def log_compaction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic, records, tombstones and keyless records against what compaction keeps."""
+    raw = _raw(spark, data_dir)
+    return counts.compaction_stats(raw, change_log.compact_change_log(raw))
+
+
+def identifier_type_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name an identifier type has carried, with when each name took effect."""
+    ev = change_log.events_of_table(_raw(spark, data_dir), "patient_identifier_type", SERVER, DB,
+                                    distinct=True)
+    hist = state.value_history(ev.select(*ROW_KEY, "seq", "partition", "ts_ms", "op", "after"), "name")
+    return hist.select(F.col("key").cast("bigint").alias("patient_identifier_type_id"),
+                       F.col("value").alias("name"), "op", "first_seq", "from_ts_ms", "to_ts_ms")

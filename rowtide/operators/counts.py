@@ -85,3 +85,25 @@ def ingest_lag_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame
     return (live.groupBy("table").agg(F.count("*").alias("events"), q.alias("q"))
             .select("table", "events", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
                     F.col("q")[2].alias("p99")))
+
+
+def duplicate_deliveries(raw: DataFrame) -> DataFrame:
+    """Per topic: records, distinct record positions and extra deliveries of the same record."""
+    per_record = (raw.groupBy("topic", "partition", "offset").agg(F.count("*").alias("copies")))
+    return (per_record.groupBy("topic")
+            .agg(F.sum("copies").alias("records"), F.count("*").alias("distinct_records"),
+                 F.sum(F.col("copies") - 1).alias("extra_deliveries"),
+                 F.max("copies").alias("max_copies")))
+
+
+def compaction_stats(raw: DataFrame, compacted: DataFrame) -> DataFrame:
+    """Per topic: distinct records, tombstones, keyless records and records kept by compaction."""
+    distinct = raw.dropDuplicates(["topic", "partition", "offset"])
+    before = distinct.groupBy("topic").agg(
+        F.count("*").alias("records"),
+        F.sum(F.col("value").isNull().cast("long")).alias("tombstones"),
+        F.sum(F.col("key").isNull().cast("long")).alias("keyless"))
+    after = compacted.groupBy("topic").agg(F.count("*").alias("kept"))
+    return (before.join(after, "topic", "left")
+            .select("topic", "records", "tombstones", "keyless",
+                    F.coalesce("kept", F.lit(0)).alias("kept")))

@@ -116,3 +116,22 @@ def collect_row_events(events: DataFrame, keys: Sequence[str] = ROW_KEY) -> Data
             .select(*keys, "events",
                     F.transform("l", lambda s: s["op"]).alias("ops"),
                     F.transform("l", lambda s: s["seq"]).alias("seqs")))
+
+
+def value_history(events: DataFrame, field: str, keys=ROW_KEY) -> DataFrame:
+    """Each distinct successive value of ``field`` per row: when it appeared and how long it held.
+
+    Consecutive versions with the same value collapse into one run; a run is
+    ``(value, first_seq, from_ts_ms, to_ts_ms)`` with ``to_ts_ms`` the event
+    time of the next different value (null for the current one).
+    """
+    w = Window.partitionBy(*keys).orderBy("seq", "partition")
+    v = F.when(F.col("op") == F.lit("DELETE"), F.lit(None)).otherwise(F.col("after").getItem(field))
+    marked = (events.select(*keys, "seq", "partition", "ts_ms", "op", v.alias("value"))
+              .withColumn("_changed", ~F.col("value").eqNullSafe(F.lag("value").over(w))
+                          | F.lag("seq").over(w).isNull()))
+    runs = marked.filter(F.col("_changed"))
+    wr = Window.partitionBy(*keys).orderBy("seq", "partition")
+    return runs.select(*keys, "value", "op", F.col("seq").alias("first_seq"),
+                       F.col("ts_ms").alias("from_ts_ms"),
+                       F.lead("ts_ms").over(wr).alias("to_ts_ms"))

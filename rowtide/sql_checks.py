@@ -406,6 +406,30 @@ ORDER BY date_changed, patient_id
 LIMIT 100
 """
 
+DUPLICATE_DELIVERIES_SQL = """
+SELECT topic, sum(copies) AS records, count(*) AS distinct_records,
+       sum(copies - 1) AS extra_deliveries, max(copies) AS max_copies
+FROM (SELECT topic, "partition", "offset", count(*) AS copies FROM change_records
+      GROUP BY topic, "partition", "offset")
+GROUP BY topic
+"""
+
+LOG_COMPACTION_STATS_SQL = """
+WITH rec AS (
+  SELECT topic, "partition", "offset", any_value(key) AS key, any_value(value) AS value
+  FROM change_records GROUP BY topic, "partition", "offset"
+), last AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS rn
+  FROM rec WHERE key IS NOT NULL
+), kept AS (
+  SELECT topic, count(*) AS kept FROM last WHERE rn = 1 AND value IS NOT NULL GROUP BY topic
+)
+SELECT r.topic, count(*) AS records, sum(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS tombstones,
+       sum(CASE WHEN key IS NULL THEN 1 ELSE 0 END) AS keyless, coalesce(any_value(k.kept), 0) AS kept
+FROM rec r LEFT JOIN kept k ON k.topic = r.topic
+GROUP BY r.topic
+"""
+
 # Name of each job -> its reference SQL.
 BY_QUERY = {
     "current_person": CURRENT_PERSON_SQL,
@@ -444,4 +468,6 @@ BY_QUERY = {
     "column_census": COLUMN_CENSUS_SQL,
     "last_changed_index": LAST_CHANGED_INDEX_SQL,
     "changed_since_page": CHANGED_SINCE_PAGE_SQL,
+    "duplicate_deliveries": DUPLICATE_DELIVERIES_SQL,
+    "log_compaction_stats": LOG_COMPACTION_STATS_SQL,
 }
