@@ -68,14 +68,17 @@ def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- current tables
 
 def current_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current person rows, typed, from the east server's change log (voided rows kept)."""
     return current_table(_raw(spark, data_dir), "person")
 
 
 def current_person_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current person_name rows, typed (voided rows kept)."""
     return current_table(_raw(spark, data_dir), "person_name")
 
 
 def current_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current encounter rows, typed (voided rows kept)."""
     cols = ["encounter_id", "encounter_type", "patient_id", "location_id", "form_id",
             "encounter_datetime", "date_created", "date_changed", "voided", "date_voided",
             "visit_id", "uuid"]
@@ -83,6 +86,7 @@ def current_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_obs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current observation rows, typed; the largest and most skewed table."""
     return current_table(_raw(spark, data_dir), "obs")
 
 
@@ -107,12 +111,14 @@ def patient_flat_as_of(spark: SparkSession, data_dir: str,
 
 
 def patient_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current unvoided patients joined to their current unvoided person rows."""
     raw = _raw(spark, data_dir)
     joined = _patient_person(current_table(raw, "patient"), current_table(raw, "person"))
     return joined.select("patient_id", "uuid", "gender", "birthdate")
 
 
 def typed_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current identifiers with the current name of their type; unknown types drop out."""
     raw = _raw(spark, data_dir)
     return _typed_identifiers(current_table(raw, "patient_identifier"),
                               current_table(raw, "patient_identifier_type")).select(
@@ -120,14 +126,17 @@ def typed_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preferred_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's preferred name among current, unvoided name rows."""
     return pref.preferred_name(current_table(_raw(spark, data_dir), "person_name"))
 
 
 def preferred_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's preferred address under reporting column names."""
     return pref.preferred_address(current_table(_raw(spark, data_dir), "person_address"))
 
 
 def preferred_identifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One unvoided identifier per patient and identifier type name."""
     raw = _raw(spark, data_dir)
     typed = _typed_identifiers(current_table(raw, "patient_identifier"),
                                current_table(raw, "patient_identifier_type"))
@@ -209,16 +218,19 @@ def merged_site_events(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- per-event projections
 
 def classify_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's operation with snapshot and deleted-row flags."""
     ev = routing.classify_events(_events(spark, data_dir))
     return ev.select("topic", "partition", "seq", "op", "is_snapshot", "is_deleted")
 
 
 def event_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's current image: the old row for deletes, the new row otherwise."""
     return _events(spark, data_dir).select("topic", "partition", "seq", "op",
                                            images.values().alias("values"))
 
 
 def entity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's server, uuid, creation time, entity ids and owner."""
     return images.entity_keys(_events(spark, data_dir))
 
 
@@ -229,6 +241,7 @@ def add_site_field(spark: SparkSession, data_dir: str, field: str = "site") -> D
 
 
 def alias_person_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person and patient ids of each event, each filling the other when missing."""
     person, patient = images.alias_person_patient(images.long_of("person_id"),
                                                   images.long_of("patient_id"))
     return _events(spark, data_dir).select("topic", "partition", "seq", person.alias("person_id"),
@@ -254,6 +267,7 @@ def format_temporals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per column whose value an event changed, with old and new values."""
     return images.column_changes(_events(spark, data_dir))
 
 
@@ -264,26 +278,32 @@ def _route(events: DataFrame) -> DataFrame:
 
 
 def capture_allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of the captured clinical tables only."""
     return _route(routing.capture_allowlist(_events(spark, data_dir), DB, clinical.CAPTURED_TABLES))
 
 
 def person_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events owned by a person directly (person tables and obs outside encounters)."""
     return _route(routing.person_events(_events(spark, data_dir)))
 
 
 def patient_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of the patient and patient identifier tables."""
     return _route(routing.patient_events(_events(spark, data_dir)))
 
 
 def encounter_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of encounters and of observations recorded in an encounter."""
     return _route(routing.encounter_events(_events(spark, data_dir)))
 
 
 def program_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of program enrollments, their states and attributes."""
     return _route(routing.program_events(_events(spark, data_dir)))
 
 
 def drop_voided_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All events except snapshot reads of rows that were already voided."""
     ev = routing.drop_voided_snapshot(_events(spark, data_dir))
     return ev.select("topic", "partition", "seq", "op", "table")
 
@@ -308,16 +328,19 @@ def preferred_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with its version number and validity interval within its row."""
     return state.row_version_history(_events(spark, data_dir).select(
         "topic", "partition", "seq", *ROW_KEY, "op", "ts_ms"))
 
 
 def out_of_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose event time runs backwards against earlier events of their row."""
     return state.out_of_order_events(_events(spark, data_dir).select(
         "topic", "partition", "seq", *ROW_KEY, "ts_ms"))
 
 
 def collect_row_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per row, the ordered list of its events' operations and positions."""
     return state.collect_row_events(_events(spark, data_dir).select(*ROW_KEY, "seq", "partition", "op"))
 
 
@@ -347,6 +370,7 @@ def propagate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relationship_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relationship events split into one event per side; others passed through."""
     ev = enrich.relationship_fanout(_events(spark, data_dir))
     return ev.select("topic", "partition", "seq", "side", "table", "person_id", "related_to")
 
@@ -354,6 +378,7 @@ def relationship_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- counts and reports
 
 def table_operation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per table and operation under a combined label."""
     return counts.table_operation_counts(_events(spark, data_dir).select("table", "op"))
 
 
@@ -364,10 +389,12 @@ def replay_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_changed_patients_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, an estimate (within about 1%) of distinct persons with changes."""
     return counts.approx_changed_owners_daily(_events(spark, data_dir))
 
 
 def ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, exact event counts and approximate capture-lag percentiles."""
     ev = _events(spark, data_dir, extra=("timestamp", "source_ts_ms"))
     return counts.ingest_lag_quantiles(ev.select("table", "op", "timestamp", "source_ts_ms"))
 
@@ -378,6 +405,7 @@ def column_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_census_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per field name seen in the log's row images, the sorted tables carrying it."""
     ev = _events(spark, data_dir, distinct=False).filter(F.col("db") == F.lit(DB))
     return census.column_census_from_log(ev.select("table", "before", "after"))
 
@@ -385,10 +413,12 @@ def column_census_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- sessions
 
 def person_session_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person events paired with name, address and attribute events of the same session."""
     return sessions.person_session_join(_events(spark, data_dir), gap_ms=2000)
 
 
 def debounce_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner, each burst of changes ended by a minute of quiet, with running counts."""
     return sessions.debounce(_events(spark, data_dir), gap_ms=60_000)
 
 
@@ -411,6 +441,7 @@ def last_changed_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_changed_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest change per owning person, from the change log alone."""
     ev = _events(spark, data_dir).filter(F.col("db") == F.lit(DB))
     return audit.last_changed_from_events(ev)
 
