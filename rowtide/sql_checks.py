@@ -430,6 +430,154 @@ FROM rec r LEFT JOIN kept k ON k.topic = r.topic
 GROUP BY r.topic
 """
 
+# Unpacked capture lines: one event per distinct line text that is a keyed
+# envelope with a known operation; seq is the smallest line id of the text.
+LINES_CTE = r"""
+WITH dl AS (
+  SELECT line, min(line_id) AS seq FROM capture_lines GROUP BY line
+), pl AS (
+  SELECT seq, line, CASE WHEN line IS NULL THEN false WHEN NOT json_valid(line) THEN false
+                         ELSE json_type(line) = 'OBJECT' END AS ok FROM dl
+), lev AS (
+  SELECT seq,
+         json_extract_string(line, '$.value.source.name') AS server,
+         json_extract_string(line, '$.value.source.db') AS db,
+         json_extract_string(line, '$.value.source.table') AS "table",
+         (json_extract_string(json_extract(line, '$.key'), '$.*'))[1] AS key,
+         CASE json_extract_string(line, '$.value.op') WHEN 'c' THEN 'INSERT' WHEN 'i' THEN 'INSERT'
+              WHEN 'u' THEN 'UPDATE' WHEN 'd' THEN 'DELETE' WHEN 'r' THEN 'READ' END AS op,
+         TRY_CAST(json_extract_string(line, '$.value.ts_ms') AS BIGINT) AS ts_ms,
+         CASE WHEN json_type(line, '$.value.before') = 'OBJECT' THEN json_extract(line, '$.value.before') END AS before_j,
+         CASE WHEN json_type(line, '$.value.after') = 'OBJECT' THEN json_extract(line, '$.value.after') END AS after_j
+  FROM pl WHERE ok
+), line_events AS (
+  SELECT *, CASE WHEN op = 'DELETE' THEN before_j ELSE after_j END AS values_j
+  FROM lev WHERE op IS NOT NULL
+)"""
+
+FILTER_TABLE_SQL = LINES_CTE + """
+SELECT seq, "table", key, op FROM line_events WHERE "table" = 'encounter'
+"""
+
+TABLE_EVENT_COUNTS_SQL = LINES_CTE + """
+SELECT "table", events, first_seq, first_op, first_ts_ms,
+       CAST(row_number() OVER (ORDER BY first_ts_ms, first_seq) AS INTEGER) AS position
+FROM (SELECT "table", count(*) AS events, arg_min(seq, (ts_ms, seq)) AS first_seq,
+             arg_min(op, (ts_ms, seq)) AS first_op, min(ts_ms) AS first_ts_ms
+      FROM line_events GROUP BY "table")
+"""
+
+SESSION_LATEST_EVENTS_SQL = LINES_CTE + """
+, flagged AS (
+  SELECT *, CASE WHEN lag(ts_ms) OVER w IS NULL OR ts_ms - lag(ts_ms) OVER w > 2000 THEN 1 ELSE 0 END AS new_session
+  FROM line_events WINDOW w AS (PARTITION BY server, db, "table", key ORDER BY ts_ms, seq)
+), numbered AS (
+  SELECT *, sum(new_session) OVER (PARTITION BY server, db, "table", key ORDER BY ts_ms, seq) AS session_no
+  FROM flagged
+)
+SELECT server, db, "table", key, min(ts_ms) AS session_start, max(ts_ms) AS session_end,
+       count(*) AS events, arg_max(op, (ts_ms, seq)) AS op, arg_max(seq, (ts_ms, seq)) AS seq,
+       max(ts_ms) AS ts_ms
+FROM numbered GROUP BY server, db, "table", key, session_no
+"""
+
+MERGED_SITE_EVENTS_SQL = EVENTS_CTE + ", " + LINES_CTE.replace("WITH dl AS", "dl AS", 1) + """
+SELECT 'records' AS origin, "partition", seq, server, db, "table", key, op, ts_ms FROM events
+UNION ALL
+SELECT 'lines' AS origin, CAST(NULL AS INTEGER) AS "partition", seq, server, db, "table", key, op, ts_ms
+FROM line_events
+"""
+
+ENTITY_KEYS_SQL = EVENTS_CTE + f"""
+SELECT topic, "partition", seq, server, {_txt('values_j', 'uuid')} AS uuid,
+       {_ts(_txt('values_j', 'date_created'))} AS date_created,
+       {_long(_txt('values_j', 'person_id'))} AS person_id,
+       {_long(_txt('values_j', 'patient_id'))} AS patient_id,
+       {_long(_txt('values_j', 'encounter_id'))} AS encounter_id,
+       {_long(_txt('values_j', 'visit_id'))} AS visit_id,
+       {_long(_txt('values_j', 'patient_program_id'))} AS patient_program_id,
+       coalesce({_long(_txt('values_j', 'person_id'))}, {_long(_txt('values_j', 'patient_id'))}) AS owner
+FROM events
+"""
+
+TYPED_PERSON_IMAGES_SQL = EVENTS_CTE + f"""
+SELECT topic, "partition", seq, op,
+       {_typed('values_j', [("person_id", "long"), ("gender", "string"), ("birthdate", "date"),
+                            ("dead", "bool"), ("voided", "bool"), ("date_created", "ts")])}
+FROM events WHERE server = 'emr_east' AND db = 'clinic' AND "table" = 'person'
+"""
+
+RELATIONSHIP_FANOUT_SQL = EVENTS_CTE + f"""
+SELECT topic, "partition", seq, 'a' AS side, "table",
+       {_long(_txt('values_j', 'person_a'))} AS person_id, {_long(_txt('values_j', 'person_b'))} AS related_to
+FROM events WHERE "table" = 'relationship'
+UNION ALL
+SELECT topic, "partition", seq, 'b' AS side, "table",
+       {_long(_txt('values_j', 'person_b'))} AS person_id, {_long(_txt('values_j', 'person_a'))} AS related_to
+FROM events WHERE "table" = 'relationship'
+UNION ALL
+SELECT topic, "partition", seq, NULL AS side, "table",
+       {_long(_txt('values_j', 'person_id'))} AS person_id, CAST(NULL AS BIGINT) AS related_to
+FROM events WHERE "table" <> 'relationship'
+"""
+
+LOOKUP_ENRICH_SQL = (EVENTS_CTE + _current_cte("visits", "visit", [("visit_id", "long"), ("patient_id", "long")])
+                     + f"""
+SELECT e.topic, e."partition", e.seq, e.visit_id, coalesce(e.patient_id, v.patient_id) AS patient_id
+FROM (SELECT topic, "partition", seq, {_long(_txt('values_j', 'visit_id'))} AS visit_id,
+             {_long(_txt('values_j', 'patient_id'))} AS patient_id
+      FROM events WHERE server = 'emr_east' AND db = 'clinic' AND "table" = 'visit_attribute') e
+LEFT JOIN visits v ON v.visit_id = e.visit_id
+""")
+
+COLUMN_CENSUS_FROM_LOG_SQL = EVENTS_CTE + """
+SELECT column_name, list_sort(list(DISTINCT table_name)) AS tables FROM (
+  SELECT lower(unnest(json_keys(coalesce(before_j, '{}')) || json_keys(coalesce(after_j, '{}')))) AS column_name,
+         lower("table") AS table_name
+  FROM events WHERE db = 'clinic')
+GROUP BY column_name
+"""
+
+COLLECT_ROW_EVENTS_SQL = EVENTS_CTE + """
+SELECT server, db, "table", key, count(*) AS events,
+       list(op ORDER BY seq, "partition") AS ops, list(seq ORDER BY seq, "partition") AS seqs
+FROM events GROUP BY server, db, "table", key
+"""
+
+SNAPSHOT_THEN_TAIL_SQL = EVENTS_CTE + """
+SELECT 'snapshot' AS source_part, CAST(encounter_id AS VARCHAR) AS key, 'READ' AS op,
+       CAST(0 AS BIGINT) AS seq, CAST(NULL AS INTEGER) AS "partition"
+FROM db_encounter
+UNION ALL
+SELECT 'tail', key, op, seq + 1, "partition" FROM events
+WHERE server = 'emr_east' AND db = 'clinic' AND "table" = 'encounter'
+  AND op IN ('INSERT', 'UPDATE', 'DELETE') AND record_ts > TIMESTAMPTZ '2024-04-01 00:00:00+00'
+"""
+
+PERSON_SESSION_JOIN_SQL = EVENTS_CTE + f"""
+, sides AS (
+  SELECT TRY_CAST(key AS BIGINT) AS person_id, 'L' AS side, "table", "partition", seq, ts_ms
+  FROM events WHERE "table" = 'person'
+  UNION ALL
+  SELECT {_long(_txt('values_j', 'person_id'))}, 'R', "table", "partition", seq, ts_ms
+  FROM events WHERE "table" IN ('person_name', 'person_address', 'person_attribute')
+), flagged AS (
+  SELECT *, CASE WHEN lag(ts_ms) OVER w IS NULL OR ts_ms - lag(ts_ms) OVER w > 2000 THEN 1 ELSE 0 END AS ns
+  FROM sides WHERE person_id IS NOT NULL
+  WINDOW w AS (PARTITION BY person_id ORDER BY ts_ms, seq, side, "table", "partition")
+), numbered AS (
+  SELECT *, sum(ns) OVER (PARTITION BY person_id ORDER BY ts_ms, seq, side, "table", "partition") AS sn
+  FROM flagged
+), sessions AS (
+  SELECT *, min(ts_ms) OVER (PARTITION BY person_id, sn) AS session_start FROM numbered
+)
+SELECT l.person_id, l.session_start, l.seq AS person_seq, r."table" AS other_table,
+       r."partition" AS other_partition, r.seq AS other_seq
+FROM sessions l JOIN sessions r
+  ON l.person_id = r.person_id AND l.sn = r.sn AND l.side = 'L' AND r.side = 'R'
+"""
+
+
 # Name of each job -> its reference SQL.
 BY_QUERY = {
     "current_person": CURRENT_PERSON_SQL,
@@ -470,4 +618,16 @@ BY_QUERY = {
     "changed_since_page": CHANGED_SINCE_PAGE_SQL,
     "duplicate_deliveries": DUPLICATE_DELIVERIES_SQL,
     "log_compaction_stats": LOG_COMPACTION_STATS_SQL,
+    "filter_table": FILTER_TABLE_SQL,
+    "table_event_counts": TABLE_EVENT_COUNTS_SQL,
+    "session_latest_events": SESSION_LATEST_EVENTS_SQL,
+    "merged_site_events": MERGED_SITE_EVENTS_SQL,
+    "entity_keys": ENTITY_KEYS_SQL,
+    "typed_person_images": TYPED_PERSON_IMAGES_SQL,
+    "relationship_fanout": RELATIONSHIP_FANOUT_SQL,
+    "lookup_enrich": LOOKUP_ENRICH_SQL,
+    "column_census_from_log": COLUMN_CENSUS_FROM_LOG_SQL,
+    "collect_row_events": COLLECT_ROW_EVENTS_SQL,
+    "snapshot_then_tail": SNAPSHOT_THEN_TAIL_SQL,
+    "person_session_join": PERSON_SESSION_JOIN_SQL,
 }
