@@ -578,6 +578,104 @@ FROM sessions l JOIN sessions r
 """
 
 
+PREFERRED_EVENT_SQL = EVENTS_CTE + f"""
+, latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY server, db, "table", key
+                                 ORDER BY ts_ms DESC NULLS LAST, seq DESC, "partition" DESC) AS rn
+    FROM events WHERE server = 'emr_east' AND db = 'clinic' AND "table" = 'person_name') WHERE rn = 1
+), flagged AS (
+  SELECT {_long(_txt('values_j', 'person_id'))} AS person_id,
+         {_long(_txt('values_j', 'person_name_id'))} AS person_name_id, op, seq, ts_ms,
+         (op = 'DELETE' OR coalesce({_bool(_txt('values_j', 'voided'))}, false)) AS deleted,
+         coalesce({_bool(_txt('values_j', 'preferred'))}, false) AS pref,
+         {_long(_txt('values_j', 'date_created'))} AS created
+  FROM latest
+)
+SELECT person_id, person_name_id, op, seq, deleted FROM (
+  SELECT *, row_number() OVER (PARTITION BY person_id ORDER BY deleted ASC,
+            CASE WHEN deleted THEN NULL ELSE pref END DESC NULLS LAST,
+            CASE WHEN deleted THEN NULL ELSE created END DESC NULLS LAST,
+            ts_ms DESC, seq DESC) AS prn
+  FROM flagged WHERE person_id IS NOT NULL) WHERE prn = 1
+"""
+
+def _parent(table: str, cols: list[tuple]) -> str:
+    return _current_cte(table + "_cur", table, cols)
+
+
+PROPAGATE_KEYS_SQL = (EVENTS_CTE
+                      + _parent("patient_program", [("patient_program_id", "long"), ("patient_id", "long")])
+                      + _parent("visit", [("visit_id", "long"), ("patient_id", "long")])
+                      + _parent("orders", [("order_id", "long"), ("patient_id", "long"), ("encounter_id", "long")])
+                      + _parent("allergy", [("allergy_id", "long"), ("patient_id", "long")]) + f"""
+, ids AS (
+  SELECT topic, "partition", seq, "table",
+         {_long(_txt('values_j', 'person_id'))} AS p0, {_long(_txt('values_j', 'patient_id'))} AS q0,
+         {_long(_txt('values_j', 'encounter_id'))} AS encounter_id,
+         {_long(_txt('values_j', 'patient_program_id'))} AS patient_program_id,
+         {_long(_txt('values_j', 'visit_id'))} AS visit_id,
+         {_long(_txt('values_j', 'order_id'))} AS order_id,
+         {_long(_txt('values_j', 'allergy_id'))} AS allergy_id
+  FROM events WHERE db = 'clinic'
+)
+SELECT i.topic, i."partition", i.seq, i."table", coalesce(i.p0, i.q0) AS person_id,
+       coalesce(i.q0, i.p0, pp.patient_id, v.patient_id, o.patient_id, a.patient_id) AS patient_id,
+       coalesce(i.encounter_id, o.encounter_id) AS encounter_id
+FROM ids i
+LEFT JOIN patient_program_cur pp ON pp.patient_program_id = i.patient_program_id
+LEFT JOIN visit_cur v ON v.visit_id = i.visit_id
+LEFT JOIN orders_cur o ON o.order_id = i.order_id
+LEFT JOIN allergy_cur a ON a.allergy_id = i.allergy_id
+""")
+
+REPLAY_PROGRESS_SQL = EVENTS_CTE + """
+, w AS (
+  SELECT "table", make_timestamp(CAST(floor(epoch_us(record_ts) / 10000000) AS BIGINT) * 10000000) AS window_start,
+         count(*) AS events, min(record_ts) AS first_in_window
+  FROM events GROUP BY "table", window_start
+)
+SELECT "table", window_start, events,
+       CAST(sum(events) OVER (PARTITION BY "table" ORDER BY window_start) AS BIGINT) AS cumulative,
+       min(first_in_window) OVER (PARTITION BY "table") AS first_seen
+FROM w
+"""
+
+COLUMN_CHANGES_SQL = EVENTS_CTE + """
+, names AS (
+  SELECT DISTINCT topic, "partition", seq, before_j, after_j,
+         unnest(json_keys(coalesce(before_j, '{}')) || json_keys(coalesce(after_j, '{}'))) AS field
+  FROM events
+)
+SELECT topic, "partition", seq, field AS "column",
+       json_extract_string(before_j, '$."' || field || '"') AS old,
+       json_extract_string(after_j, '$."' || field || '"') AS new
+FROM names
+WHERE json_extract_string(before_j, '$."' || field || '"')
+      IS DISTINCT FROM json_extract_string(after_j, '$."' || field || '"')
+"""
+
+ENCOUNTER_MIRROR_SQL = LINES_CTE + f"""
+, enc AS (
+  SELECT *, lower({_txt('values_j', 'uuid')}) AS id FROM line_events WHERE lower("table") = 'encounter'
+), last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn
+                 FROM enc WHERE id IS NOT NULL) WHERE rn = 1 AND op <> 'DELETE'
+)
+SELECT id, server AS server_id,
+       {_typed('after_j', [("encounter_id", "long"), ("encounter_type", "long"), ("patient_id", "long"),
+                           ("location_id", "long"), ("form_id", "long"), ("encounter_datetime", "ts"),
+                           ("creator", "long"), ("date_created", "ts")])},
+       CAST({_bool(_txt('after_j', 'voided'))} AS INTEGER) AS voided,
+       {_typed('after_j', [("voided_by", "long"), ("date_voided", "ts"), ("void_reason", "string"),
+                           ("changed_by", "long"), ("date_changed", "ts"), ("visit_id", "long")])}
+FROM last
+"""
+
+DOCUMENT_STATS_SQL = (EVENTS_CTE + _current_cte("pat", "patient", PATIENT_COLS)
+                      + "\nSELECT count(*) AS documents, count(DISTINCT patient_id) AS patients FROM pat")
+
+
 # Name of each job -> its reference SQL.
 BY_QUERY = {
     "current_person": CURRENT_PERSON_SQL,
@@ -630,4 +728,14 @@ BY_QUERY = {
     "collect_row_events": COLLECT_ROW_EVENTS_SQL,
     "snapshot_then_tail": SNAPSHOT_THEN_TAIL_SQL,
     "person_session_join": PERSON_SESSION_JOIN_SQL,
+    "preferred_event": PREFERRED_EVENT_SQL,
+    "propagate_keys": PROPAGATE_KEYS_SQL,
+    "replay_progress": REPLAY_PROGRESS_SQL,
+    "column_changes": COLUMN_CHANGES_SQL,
+    "encounter_mirror": ENCOUNTER_MIRROR_SQL,
+    "document_stats": DOCUMENT_STATS_SQL,
+    "patient_search_index": PATIENT_FLAT_TABLE_SQL,
+    "patient_flat_stream": PATIENT_FLAT_TABLE_SQL,
+    "upsert_changelog_readback": PATIENT_FLAT_TABLE_SQL,
+    "sql_over_changes": PATIENT_FLAT_TABLE_SQL,
 }
