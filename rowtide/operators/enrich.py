@@ -22,19 +22,23 @@ SPREAD = 64
 
 def lookup_enrich(events: DataFrame, parent: DataFrame, needed: str, on: str,
                   spread_cols: Sequence[str] = ("topic", "partition", "seq"),
-                  parent_unique: bool = True) -> DataFrame:
+                  parent_unique: bool = False) -> DataFrame:
     """Fill ``needed`` where null and ``on`` is set, from ``parent`` rows unique on ``on``.
 
     Most events need no lookup and would all share the null join key, landing
     in one shuffle partition. They get a spread key instead: a deterministic
     hash of ``spread_cols`` (stable across task retries) that the parent side
     never carries, so they pass through the join without matching.
+
+    Unless ``parent_unique`` vouches for it, the parent side is first reduced
+    to one row per key (the smallest value), so a duplicated parent can never
+    multiply events.
     """
     found = f"_found_{needed}"
-    lookup = parent.select(F.col(on).alias("_k"), F.col(needed).alias(found),
-                           F.lit(0).alias("_s"))
+    lookup = parent.select(F.col(on).alias("_k"), F.col(needed).alias(found))
     if not parent_unique:
-        lookup = lookup.dropDuplicates(["_k"])
+        lookup = lookup.filter(F.col("_k").isNotNull()).groupBy("_k").agg(F.min(found).alias(found))
+    lookup = lookup.withColumn("_s", F.lit(0))
     wants = F.col(needed).isNull() & F.col(on).isNotNull()
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in spread_cols]), F.lit(SPREAD)) + F.lit(1)
     keyed = (events.withColumn("_k", F.when(wants, F.col(on)))

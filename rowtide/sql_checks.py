@@ -527,7 +527,8 @@ SELECT e.topic, e."partition", e.seq, e.visit_id, coalesce(e.patient_id, v.patie
 FROM (SELECT topic, "partition", seq, {_long(_txt('values_j', 'visit_id'))} AS visit_id,
              {_long(_txt('values_j', 'patient_id'))} AS patient_id
       FROM events WHERE server = 'emr_east' AND db = 'clinic' AND "table" = 'visit_attribute') e
-LEFT JOIN visits v ON v.visit_id = e.visit_id
+LEFT JOIN (SELECT visit_id, min(patient_id) AS patient_id FROM visits GROUP BY visit_id) v
+       ON v.visit_id = e.visit_id
 """)
 
 COLUMN_CENSUS_FROM_LOG_SQL = EVENTS_CTE + """
@@ -623,10 +624,14 @@ SELECT i.topic, i."partition", i.seq, i."table", coalesce(i.p0, i.q0) AS person_
        coalesce(i.q0, i.p0, pp.patient_id, v.patient_id, o.patient_id, a.patient_id) AS patient_id,
        coalesce(i.encounter_id, o.encounter_id) AS encounter_id
 FROM ids i
-LEFT JOIN patient_program_cur pp ON pp.patient_program_id = i.patient_program_id
-LEFT JOIN visit_cur v ON v.visit_id = i.visit_id
-LEFT JOIN orders_cur o ON o.order_id = i.order_id
-LEFT JOIN allergy_cur a ON a.allergy_id = i.allergy_id
+LEFT JOIN (SELECT patient_program_id, min(patient_id) AS patient_id FROM patient_program_cur
+           GROUP BY patient_program_id) pp ON pp.patient_program_id = i.patient_program_id
+LEFT JOIN (SELECT visit_id, min(patient_id) AS patient_id FROM visit_cur GROUP BY visit_id) v
+       ON v.visit_id = i.visit_id
+LEFT JOIN (SELECT order_id, min(patient_id) AS patient_id, min(encounter_id) AS encounter_id
+           FROM orders_cur GROUP BY order_id) o ON o.order_id = i.order_id
+LEFT JOIN (SELECT allergy_id, min(patient_id) AS patient_id FROM allergy_cur GROUP BY allergy_id) a
+       ON a.allergy_id = i.allergy_id
 """)
 
 REPLAY_PROGRESS_SQL = EVENTS_CTE + """
