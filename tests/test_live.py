@@ -49,3 +49,32 @@ def test_text_lines_sink(spark, tmp_path):
     files = [f for f in os.listdir(out) if f.startswith("part-")]
     text = "".join(open(os.path.join(out, f)).read() for f in files)
     assert text == "encounter+1:INSERT {}\n"
+
+
+def test_debounce_stream_equals_batch(spark, tmp_path):
+    from rowtide.operators.sessions import debounce
+    from rowtide.streaming.debounce import debounce_stream
+    ddl = ("table string, seq long, ts_ms long, op string, after map<string,string>, "
+           "before map<string,string>")
+    t0 = 1_704_067_200_000
+    first = [("person", 1, t0, "INSERT", {"person_id": "7"}, None),
+             ("obs", 2, t0 + 30_000, "INSERT", {"person_id": "7"}, None),
+             ("visit", 3, t0 + 10, "INSERT", {"patient_id": "8"}, None)]
+    second = [("obs", 4, t0 + 90_000, "INSERT", {"person_id": "7"}, None),
+              ("obs", 5, t0 + 200_000, "INSERT", {"person_id": "7"}, None),
+              ("users", 6, t0 + 200_000, "INSERT", {"user_id": "1"}, None)]
+    # An owner far in the future moves the watermark past every real burst.
+    flush = [("person", 7, t0 + 100_000_000, "INSERT", {"person_id": "999"}, None)]
+    src = tmp_path / "events"
+    for i, rows in enumerate([first, second, flush]):
+        spark.createDataFrame(rows, ddl).coalesce(1).write.parquet(str(src / f"part{i}"))
+    stream = (spark.readStream.schema(ddl).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(str(src)))
+    query = (debounce_stream(stream, 60_000, "0 seconds").writeStream.outputMode("append")
+             .format("memory").queryName("bursts_debounced")
+             .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    query.awaitTermination(180)
+    query.stop()
+    got = {tuple(r) for r in spark.sql("SELECT * FROM bursts_debounced WHERE owner <> 999").collect()}
+    want = {tuple(r) for r in debounce(spark.createDataFrame(first + second, ddl), 60_000).collect()}
+    assert got == want

@@ -80,3 +80,12 @@ def test_replay_writes_each_record_once_across_restart(spark, sf0001, tmp_path):
     again = EventReplay(spark, str(tmp_path / "out2"))
     again.run(str(source), str(tmp_path / "checkpoint2"))
     assert again.events().count() == want.count()
+
+
+def test_live_gender_counts_follow_changes(spark, sf0001, tmp_path):
+    from rowtide.streaming.live_counts import LiveGroupCounts
+    _split(f"{sf0001}/change_records.parquet", str(tmp_path / "source"), 4)
+    counts = LiveGroupCounts(spark, str(tmp_path / "counts"))
+    counts.run(str(tmp_path / "source"), str(tmp_path / "checkpoint"), max_files_per_trigger=1)
+    want = jobs.live_gender_count(spark, sf0001)
+    assert spark_rows(counts.current(), want.columns) == spark_rows(want, want.columns)
