@@ -181,3 +181,17 @@ def compact_change_log(raw: DataFrame) -> DataFrame:
             .select("topic", "partition", F.col("w.offset").alias("offset"),
                     F.col("w.timestamp").alias("timestamp"), "key",
                     F.col("w.value").alias("value")))
+
+
+def land_change_log(raw: DataFrame, path: str, mode: str = "append") -> None:
+    """Store raw records partitioned by topic, sorted by position within each file.
+
+    Jobs that read one table filter on ``topic``; on this layout the filter
+    prunes whole folders instead of scanning every record, so the per-table
+    jobs together read the log about once. Sorting by partition and offset
+    keeps a row's changes close together for the per-row aggregates.
+    """
+    (raw.select(*RAW_COLUMNS)
+     .repartition("topic")
+     .sortWithinPartitions("topic", "partition", "offset")
+     .write.mode(mode).partitionBy("topic").parquet(path))

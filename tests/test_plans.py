@@ -21,3 +21,15 @@ def test_batch_jobs_stay_in_the_jvm(spark, sf0001, name):
     plan = _plan(getattr(jobs, name)(spark, sf0001))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, bad
+
+
+def test_landed_log_prunes_topic_folders(spark, sf0001, tmp_path):
+    from rowtide.plans.patient_flat import current_table
+    from rowtide.sources.change_log import land_change_log, read_change_records
+    landed = str(tmp_path / "log")
+    land_change_log(spark.read.parquet(f"{sf0001}/change_records.parquet"), landed)
+    raw = read_change_records(spark, landed)
+    person = current_table(raw, "person")
+    plan = person._jdf.queryExecution().sparkPlan().toString()
+    assert "PartitionFilters: [isnotnull(topic" in plan and "emr_east.clinic.person" in plan
+    assert person.count() == jobs.current_person(spark, sf0001).count()
