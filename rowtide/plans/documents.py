@@ -61,7 +61,7 @@ def document_parts(current: dict[str, DataFrame]) -> DataFrame:
     allp = parts[0]
     for p in parts[1:]:
         allp = allp.unionByName(p)
-    # The parts feed the output and three reference checks; writing them once to
+    # The parts feed the output and three stub and owner lookups; writing them once to
     # the checkpoint folder keeps the eight table scans from running per branch.
     checkpoint_root(allp.sparkSession)
     allp = allp.filter(F.col("patient_id").isNotNull()).checkpoint()
