@@ -8,6 +8,8 @@ every parameter they fix is a keyword argument of the operator they call.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,10 @@ from rowtide.plans import changelog, documents, sql_views
 from rowtide.streaming import documents as doc_stream
 from rowtide.streaming.replay import EventReplay
 from rowtide.sources.tables import load, spread_small_input, table_path
-from rowtide.streaming import flat_view, mirror
+from rowtide.streaming import flat_view, mirror, sinks
 from rowtide.streaming.keyed_table import KeyedTable
 
+LOG = logging.getLogger("rowtide.jobs")
 SERVER = clinical.DEFAULT_SERVER
 DB = clinical.DEFAULT_DB
 
@@ -181,13 +184,24 @@ def filter_table(spark: SparkSession, data_dir: str, name: str = "encounter") ->
 
 
 def table_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Captured events per table in first-seen order."""
-    return counts.table_event_counts(_line_events(spark, data_dir))
+    """Captured events per table in first-seen order, logged once the lines are read."""
+    result = counts.table_event_counts(_line_events(spark, data_dir))
+    # One row per table: a bounded summary, logged when the source is drained.
+    counts.log_rows(result.orderBy("position"), LOG, "captured events")
+    return result
 
 
 def session_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest event of each two-second burst of changes to a captured row."""
-    return sessions.session_latest(_line_events(spark, data_dir), gap_ms=2000)
+    """The latest event of each two-second burst of changes to a captured row.
+
+    Each burst's latest event is also written as a text line
+    (``table+key:OP``) to a folder under the checkpoint root.
+    """
+    result = sessions.session_latest(_line_events(spark, data_dir), gap_ms=2000)
+    text = F.concat(F.col("table"), F.lit("+"), F.col("key"), F.lit(":"), F.col("op"))
+    sinks.write_text_lines(result.select(text.alias("text")),
+                           f"{work_dir(spark, 'latest-events')}/lines")
+    return result
 
 
 def render_event_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,8 +397,9 @@ def table_operation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cumulative events per table at 10-second intervals of record time."""
+    """Cumulative events per table at 10-second intervals of record time; totals are logged."""
     ev = _events(spark, data_dir, extra=("timestamp",)).select("table", "timestamp")
+    counts.log_rows(counts.replay_totals(ev), LOG, "replay totals")
     return counts.replay_progress(ev, interval_s=10)
 
 

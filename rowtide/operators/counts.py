@@ -107,3 +107,13 @@ def compaction_stats(raw: DataFrame, compacted: DataFrame) -> DataFrame:
     return (before.join(after, "topic", "left")
             .select("topic", "records", "tombstones", "keyless",
                     F.coalesce("kept", F.lit(0)).alias("kept")))
+
+
+def log_rows(summary: DataFrame, logger, label: str) -> None:
+    """Log each row of a small summary (one row per table or one total row).
+
+    Only summaries whose size is fixed by the schema (tables, totals) come
+    here, so bringing them to the driver is bounded.
+    """
+    for row in summary.collect():
+        logger.info("%s: %s", label, ", ".join(f"{k}={v}" for k, v in row.asDict().items()))
