@@ -33,11 +33,6 @@ def table_event_counts(events: DataFrame) -> DataFrame:
     return per_table.withColumn("position", F.row_number().over(order).cast("int"))
 
 
-def group_counts(rows: DataFrame, cols: list[str], name: str = "count") -> DataFrame:
-    """Rows per group of ``cols``; a null value is its own group."""
-    return rows.groupBy(*cols).agg(F.count("*").alias(name))
-
-
 def replay_progress(events: DataFrame, interval_s: int = 10) -> DataFrame:
     """Per table and record-time interval: events, running total and the table's first record.
 

@@ -24,18 +24,6 @@ from rowtide.functions.typing import Field, typed_columns
 ROW_KEY = ["server", "db", "table", "key"]
 
 
-def last_by_seq(events: DataFrame, keys: Sequence[str] = ROW_KEY) -> DataFrame:
-    """The highest-``seq`` event of each row key, DELETEs included.
-
-    Repeated deliveries of one record carry the same ``seq`` and content, so
-    they collapse here without a separate de-duplication pass.
-    """
-    cols = [c for c in events.columns if c not in keys]
-    return (events.groupBy(*keys)
-            .agg(F.max_by(F.struct(*cols), log_order()).alias("w"))
-            .select(*keys, *[F.col(f"w.{c}").alias(c) for c in cols]))
-
-
 def log_order():
     """Log position of an event: ``seq``, with the partition breaking ties.
 
