@@ -89,3 +89,13 @@ def test_live_gender_counts_follow_changes(spark, sf0001, tmp_path):
     counts.run(str(tmp_path / "source"), str(tmp_path / "checkpoint"), max_files_per_trigger=1)
     want = jobs.live_gender_count(spark, sf0001)
     assert spark_rows(counts.current(), want.columns) == spark_rows(want, want.columns)
+
+
+def test_document_stream_equals_batch_documents(spark, sf0001, tmp_path):
+    from rowtide.streaming.documents import DocumentStream
+    _split(f"{sf0001}/change_records.parquet", str(tmp_path / "source"), 3)
+    docs = DocumentStream(spark, str(tmp_path / "docs"))
+    docs.run(str(tmp_path / "source"), str(tmp_path / "checkpoint"), max_files_per_trigger=1)
+    want = jobs.patient_documents(spark, sf0001)
+    cols = want.columns
+    assert spark_rows(docs.documents(), cols) == spark_rows(want, cols)
