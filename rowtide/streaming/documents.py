@@ -41,13 +41,15 @@ class DocumentStream:
     def process_batch(self, raw_batch: DataFrame, batch_id: int) -> None:
         try:
             result = self.state.apply(raw_batch, batch_id)
-            current = {t: self._affected_images(t, df, result.affected)
-                       for t, df in result.live.items()}
+            # Read by one join per table; cached for the batch (a bounded set of ids).
+            affected = result.affected.persist()
+            current = {t: self._affected_images(t, df, affected) for t, df in result.live.items()}
             parts = document_parts(current).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             parts.write.mode("overwrite").parquet(f"{self.emitted_root}/batch={batch_id}")
             # Patients recomputed by this batch; one left without parts has no document now.
-            (result.affected.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            (affected.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
              .write.mode("overwrite").parquet(f"{self.touched_root}/batch={batch_id}"))
+            affected.unpersist()
         finally:
             self.state.release()
 
