@@ -19,18 +19,23 @@ from rowtide.functions.typing import to_bool, to_long
 
 
 def preference_order(preferred: str = "preferred", date: str = "date_created",
-                     row_id: str = "id") -> Column:
-    """Ordering where larger is better: preferred, then newer, then lower id."""
+                     row_id: str = "id", tie_cols: Sequence[str] = ()) -> Column:
+    """Ordering where larger is better: preferred, then newer, then lower id.
+
+    ``tie_cols`` settle rows equal on all three (possible only when a row id
+    repeats in dirty data), so the choice never depends on arrival order.
+    """
     return F.struct(F.coalesce(F.col(preferred), F.lit(False)).alias("p"),
                     F.col(date).alias("d"),
-                    (-F.col(row_id)).alias("i"))
+                    (-F.col(row_id)).alias("i"),
+                    *[F.col(c).alias(f"t{n}") for n, c in enumerate(tie_cols)])
 
 
 def preferred_rows(rows: DataFrame, keys: Sequence[str], row_id: str,
                    value_cols: Sequence[str], preferred: str = "preferred",
                    date: str = "date_created") -> DataFrame:
     """One row per ``keys``: the preferred row's ``row_id`` and ``value_cols``."""
-    order = preference_order(preferred, date, row_id)
+    order = preference_order(preferred, date, row_id, value_cols)
     winner = F.struct(*[F.col(c) for c in [row_id, *value_cols]])
     return (rows.groupBy(*keys)
             .agg(F.max_by(winner, order).alias("w"))

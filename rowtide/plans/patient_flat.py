@@ -32,6 +32,17 @@ PERSON_COLUMNS = ["uuid", "gender", "birthdate", "birthdate_estimated", "dead",
 FLAT_SOURCE_TABLES = ["person", "patient", "person_name", "patient_identifier",
                       "patient_identifier_type"]
 
+# Columns of each source table that the flat table reads.
+FLAT_FIELDS = {
+    "person": ["person_id", "voided", *PERSON_COLUMNS],
+    "patient": ["patient_id", "voided"],
+    "person_name": ["person_name_id", "person_id", "given_name", "family_name", "preferred",
+                    "date_created", "voided"],
+    "patient_identifier": ["patient_identifier_id", "patient_id", "identifier", "identifier_type",
+                           "preferred", "date_created", "voided"],
+    "patient_identifier_type": ["patient_identifier_type_id", "name"],
+}
+
 
 def current_table(raw: DataFrame, table: str, server: str = clinical.DEFAULT_SERVER,
                   db: str = clinical.DEFAULT_DB, fields=None) -> DataFrame:
@@ -52,7 +63,10 @@ class FlatSources:
     @classmethod
     def from_raw(cls, raw: DataFrame, server: str = clinical.DEFAULT_SERVER,
                  db: str = clinical.DEFAULT_DB) -> "FlatSources":
-        return cls(**{t: current_table(raw, t, server, db) for t in FLAT_SOURCE_TABLES})
+        # Only the columns the flat table reads are typed, so the per-row
+        # aggregates shuffle those and nothing else.
+        return cls(**{t: current_table(raw, t, server, db, clinical.fields(t, FLAT_FIELDS[t]))
+                      for t in FLAT_SOURCE_TABLES})
 
 
 def typed_identifiers(identifiers: DataFrame, id_types: DataFrame) -> DataFrame:

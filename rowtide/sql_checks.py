@@ -145,12 +145,14 @@ LIVE_GENDER_COUNT_SQL = (EVENTS_CTE + _current_cte("per", "person", PERSON_COLS)
                          + "\nSELECT gender, count(*) AS persons FROM per GROUP BY gender")
 
 
-def _preferred_cte(name: str, src: str, part: str, id_col: str) -> str:
+def _preferred_cte(name: str, src: str, part: str, id_col: str, ties: tuple = ()) -> str:
+    tie_order = "".join(f", {c} DESC NULLS LAST" for c in ties)
     return f""",
 {name} AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY {part}
-              ORDER BY coalesce(preferred, false) DESC, date_created DESC NULLS LAST, {id_col} ASC) AS prn
+              ORDER BY coalesce(preferred, false) DESC, date_created DESC NULLS LAST, {id_col} ASC
+                       {tie_order}) AS prn
     FROM {src} WHERE voided = false) WHERE prn = 1
 )"""
 
@@ -163,11 +165,14 @@ typed_ids AS (
 )"""
 
 PREFERRED_NAME_SQL = (EVENTS_CTE + _current_cte("names", "person_name", NAME_COLS)
-                      + _preferred_cte("best", "names", "person_id", "person_name_id")
+                      + _preferred_cte("best", "names", "person_id", "person_name_id",
+                                       ("given_name", "family_name"))
                       + "\nSELECT person_id, person_name_id, given_name, family_name FROM best")
 
 PREFERRED_ADDRESS_SQL = (EVENTS_CTE + _current_cte("addr", "person_address", ADDRESS_COLS)
-                         + _preferred_cte("best", "addr", "person_id", "person_address_id")
+                         + _preferred_cte("best", "addr", "person_id", "person_address_id",
+                                         ("state_province", "city_village", "address3", "address1",
+                                          "address2"))
                          + "\nSELECT person_id, person_address_id, state_province AS department, "
                            "city_village AS commune, address3 AS section_communal, "
                            "address1 AS locality, address2 AS street_landmark FROM best")
@@ -182,7 +187,7 @@ PREFERRED_IDENTIFIER_SQL = (EVENTS_CTE + _current_cte("ids", "patient_identifier
                             + _current_cte("types", "patient_identifier_type", TYPE_COLS)
                             + _TYPED_IDS_CTE
                             + _preferred_cte("best", "typed_ids", "patient_id, type_name",
-                                             "patient_identifier_id")
+                                             "patient_identifier_id", ("identifier",))
                             + "\nSELECT patient_id, type_name, patient_identifier_id, identifier "
                               "FROM best")
 
@@ -200,12 +205,12 @@ def _flat_sql(where: str = "") -> str:
             + _current_cte("names", "person_name", NAME_COLS, where)
             + _current_cte("ids", "patient_identifier", IDENTIFIER_COLS, where)
             + _current_cte("types", "patient_identifier_type", TYPE_COLS, where)
-            + _preferred_cte("pn", "names", "person_id", "person_name_id")
+            + _preferred_cte("pn", "names", "person_id", "person_name_id", ("given_name", "family_name"))
             + f""",
 emr AS (
   SELECT i.* FROM ids i JOIN types t ON i.identifier_type = t.patient_identifier_type_id
   WHERE t.name = 'EMR ID'
-)""" + _preferred_cte("pi", "emr", "patient_id", "patient_identifier_id") + """
+)""" + _preferred_cte("pi", "emr", "patient_id", "patient_identifier_id", ("identifier",)) + """
 SELECT pat.patient_id, per.uuid, per.gender, per.birthdate, per.birthdate_estimated, per.dead,
        per.cause_of_death, per.cause_of_death_non_coded, per.death_date, per.death_date_estimated,
        per.creator, per.date_created, pi.identifier AS emr_id, pn.given_name, pn.family_name
