@@ -13,23 +13,22 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.plans import clinical
-from rowtide.plans.patient_flat import (FlatSources, current_table, patient_flat,
-                                        patient_flat_from_raw, patient_person as _patient_person,
-                                        raw_as_of, typed_identifiers as _typed_identifiers)
 from rowtide.functions import images, temporal
 from rowtide.functions.typing import typed_columns
-from rowtide.operators import (audit, census, counts, enrich, graph, routing, sessions, state)
+from rowtide.operators import audit, census, counts, enrich, graph, routing, sessions, state
 from rowtide.operators import preferred as pref
 from rowtide.operators.state import ROW_KEY
+from rowtide.plans import changelog, clinical, documents, sql_views
+from rowtide.plans.patient_flat import current_table, patient_flat_from_raw, raw_as_of
+from rowtide.plans.patient_flat import patient_person as _patient_person
+from rowtide.plans.patient_flat import typed_identifiers as _typed_identifiers
 from rowtide.session import work_dir
 from rowtide.sources import capture_lines, change_log, snapshot
-from rowtide.plans import changelog, documents, sql_views
-from rowtide.streaming import documents as doc_stream
-from rowtide.streaming.replay import EventReplay
 from rowtide.sources.tables import load, spread_small_input, table_path
+from rowtide.streaming import documents as doc_stream
 from rowtide.streaming import flat_view, mirror, sinks
 from rowtide.streaming.keyed_table import KeyedTable
+from rowtide.streaming.replay import EventReplay
 
 LOG = logging.getLogger("rowtide.jobs")
 SERVER = clinical.DEFAULT_SERVER
