@@ -19,7 +19,8 @@ from rowtide.operators import audit, census, counts, enrich, graph, routing, ses
 from rowtide.operators import preferred as pref
 from rowtide.operators.state import ROW_KEY
 from rowtide.plans import changelog, clinical, documents, sql_views
-from rowtide.plans.patient_flat import current_table, patient_flat_from_raw, raw_as_of
+from rowtide.plans.patient_flat import (current_table, flat_sources_then_and_now, patient_flat,
+                                        patient_flat_from_raw, raw_as_of)
 from rowtide.plans.patient_flat import patient_person as _patient_person
 from rowtide.plans.patient_flat import typed_identifiers as _typed_identifiers
 from rowtide.session import work_dir
@@ -509,8 +510,9 @@ def upsert_changelog_readback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_upsert_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upserts and deletes turning the table as of 2024-04-01 into the current one."""
-    old = patient_flat_as_of(spark, data_dir)
-    new = patient_flat_table(spark, data_dir)
+    then, now = flat_sources_then_and_now(_raw(spark, data_dir), "2024-04-01 00:00:00")
+    old = patient_flat(then, clinical.DEFAULT_ID_TYPE)
+    new = patient_flat(now, clinical.DEFAULT_ID_TYPE)
     return changelog.upsert_changelog(old, new, ["patient_id"])
 
 

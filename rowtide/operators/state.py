@@ -123,3 +123,27 @@ def value_history(events: DataFrame, field: str, keys=ROW_KEY) -> DataFrame:
     return runs.select(*keys, "value", "op", F.col("seq").alias("first_seq"),
                        F.col("ts_ms").alias("from_ts_ms"),
                        F.lead("ts_ms").over(wr).alias("to_ts_ms"))
+
+
+def materialize_then_and_now(events: DataFrame, fields: Sequence[Field], cutoff,
+                             keys: Sequence[str] = ROW_KEY) -> tuple[DataFrame, DataFrame]:
+    """Typed current rows as of a record-time ``cutoff`` and at the end, from one aggregate.
+
+    ``events`` carries the record ``timestamp``. Both versions come from a
+    single per-key aggregate: the earlier one orders only events recorded at
+    or before ``cutoff`` (later ones have no ordering value and are skipped),
+    so the log is decoded and shuffled once for the two tables.
+    """
+    typed = events.select(*keys, "seq", "partition", "op", "timestamp",
+                          F.struct(*typed_columns(F.col("after"), fields)).alias("row"))
+    early = F.when(F.col("timestamp") <= F.lit(cutoff).cast("timestamp"), log_order())
+    both = typed.groupBy(*keys).agg(
+        F.max_by(F.struct("op", "row"), early).alias("then"),
+        F.max_by(F.struct("op", "row"), log_order()).alias("now"))
+    names = [f.name for f in fields]
+
+    def version(col: str) -> DataFrame:
+        live = both.filter(F.col(f"{col}.op").isNotNull() & (F.col(f"{col}.op") != F.lit("DELETE")))
+        return live.select(*[F.col(f"{col}.row.{n}").alias(n) for n in names])
+
+    return version("then"), version("now")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.joins import join_small
 from rowtide.operators.preferred import active, preferred_identifier, preferred_rows
-from rowtide.operators.state import materialize
+from rowtide.operators.state import materialize, materialize_then_and_now
 from rowtide.plans import clinical
 from rowtide.sources.change_log import events_of_table
 
@@ -98,6 +98,16 @@ def patient_flat(src: FlatSources, id_type: str = clinical.DEFAULT_ID_TYPE) -> D
     return flat.select(*clinical.FLAT_PATIENT_COLUMNS)
 
 
+def flat_sources_then_and_now(raw: DataFrame, cutoff, server: str = clinical.DEFAULT_SERVER,
+                              db: str = clinical.DEFAULT_DB) -> tuple[FlatSources, FlatSources]:
+    """Source tables as of a record-time ``cutoff`` and at the end, decoding the log once."""
+    then, now = {}, {}
+    for t in FLAT_SOURCE_TABLES:
+        events = events_of_table(raw, t, server, db, extra=("timestamp",))
+        then[t], now[t] = materialize_then_and_now(events, clinical.fields(t, FLAT_FIELDS[t]), cutoff)
+    return FlatSources(**then), FlatSources(**now)
+
+
 def patient_flat_from_raw(raw: DataFrame, id_type: str = clinical.DEFAULT_ID_TYPE,
                           server: str = clinical.DEFAULT_SERVER,
                           db: str = clinical.DEFAULT_DB) -> DataFrame:

@@ -163,9 +163,10 @@ def decode_rejects(raw: DataFrame) -> DataFrame:
 
 
 def events_of_table(raw: DataFrame, table: str, server: str, db: str,
-                    distinct: bool = False) -> DataFrame:
+                    distinct: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """Decoded events of one table of one server, filtering topics before parsing."""
-    return decode_records(only_topics(raw, [topic_name(server, db, table)]), distinct=distinct)
+    return decode_records(only_topics(raw, [topic_name(server, db, table)]), distinct=distinct,
+                          extra=extra)
 
 
 def compact_change_log(raw: DataFrame) -> DataFrame:
