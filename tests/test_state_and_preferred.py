@@ -78,3 +78,16 @@ def test_preferred_event_prefers_live_rows(spark):
         images.long_of("person_id").alias("person_id"))
     best = preferred.preferred_event(latest, "person_id").collect()
     assert [(b.person_id, b.seq, b.deleted) for b in best] == [(9, 2, False)]
+
+
+def test_then_and_now_equal_separate_runs(spark, sf001):
+    from compare import spark_rows
+    from rowtide.plans.patient_flat import current_table, raw_as_of
+    raw = change_log.read_change_records(spark, f"{sf001}/change_records.parquet")
+    cutoff = "2024-04-01 00:00:00"
+    fields = clinical.fields("person_name")
+    events = change_log.events_of_table(raw, "person_name", "emr_east", "clinic", extra=("timestamp",))
+    then, now = state.materialize_then_and_now(events, fields, cutoff)
+    cols = [f.name for f in fields]
+    assert spark_rows(then, cols) == spark_rows(current_table(raw_as_of(raw, cutoff), "person_name"), cols)
+    assert spark_rows(now, cols) == spark_rows(current_table(raw, "person_name"), cols)
