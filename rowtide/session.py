@@ -53,7 +53,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
-        root = sc.getConf().get("spark.checkpoint.dir", None) or None
+        configured = (sc.getConf().get("spark.checkpoint.dir", None)
+                      or spark.conf.get("spark.checkpoint.dir", None))
+        if configured:
+            sc.setCheckpointDir(configured)
+            root = sc.getCheckpointDir() or configured
     if not root:
         master = sc.master or ""
         if not master.startswith("local"):
