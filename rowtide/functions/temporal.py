@@ -2,9 +2,7 @@
 
 The capture sends dates as epoch days, datetimes as epoch milliseconds and
 times of day as microseconds since midnight; reports want text. Timestamps
-render in ``zone`` (UTC by default); the conversion goes through
-``from_utc_timestamp`` and therefore assumes the session runs in UTC, which
-:func:`rowtide.session.build_session` sets.
+render in ``zone`` (UTC by default) whatever the session's time zone.
 """
 
 from __future__ import annotations
@@ -22,13 +20,16 @@ def date_text(col: Column) -> Column:
 
 
 def timestamp_text(col: Column, zone: str = "UTC") -> Column:
-    shifted = col if zone == "UTC" else F.from_utc_timestamp(col, zone)
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` wall-clock time in ``zone``, whatever the session zone."""
+    utc_wall = F.to_utc_timestamp(col, F.current_timezone())
+    shifted = utc_wall if zone == "UTC" else F.from_utc_timestamp(utc_wall, zone)
     return F.date_format(shifted, DATETIME_FORMAT)
 
 
 def time_of_day_text(micros: Column) -> Column:
     """Microseconds since midnight as ``HH:mm:ss``."""
-    return F.date_format(F.timestamp_micros(micros.try_cast("bigint")), TIME_FORMAT)
+    instant = F.timestamp_micros(micros.try_cast("bigint"))
+    return F.date_format(F.to_utc_timestamp(instant, F.current_timezone()), TIME_FORMAT)
 
 
 def format_temporals(df: DataFrame, spec: dict[str, str], zone: str = "UTC",

@@ -50,7 +50,7 @@ def scan_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records of the flat table's five topics within the first half of 2024."""
     pattern = r"^emr_east\.clinic\.(person|patient|person_name|patient_identifier|patient_identifier_type)$"
     return change_log.scan_topics(_raw(spark, data_dir), pattern,
-                                  "2024-01-01 00:00:00", "2024-07-01 00:00:00")
+                                  "2024-01-01T00:00:00Z", "2024-07-01T00:00:00Z")
 
 
 def decode_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def patient_flat_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_flat_as_of(spark: SparkSession, data_dir: str,
-                       as_of: str = "2024-04-01 00:00:00") -> DataFrame:
+                       as_of: str = "2024-04-01T00:00:00Z") -> DataFrame:
     """The flat patient table as it stood at ``as_of`` (record time)."""
     return patient_flat_from_raw(raw_as_of(_raw(spark, data_dir), as_of), clinical.DEFAULT_ID_TYPE)
 
@@ -440,7 +440,7 @@ def debounce_person(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- snapshots and audit
 
 def snapshot_then_tail(spark: SparkSession, data_dir: str,
-                       start: str = "2024-04-01 00:00:00") -> DataFrame:
+                       start: str = "2024-04-01T00:00:00Z") -> DataFrame:
     """Encounter copy as snapshot reads, then the log's later changes."""
     copy = load(spark, data_dir, "db_encounter")
     snap = snapshot.snapshot_events(copy, "encounter_id")
@@ -461,7 +461,7 @@ def last_changed_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.last_changed_from_events(ev)
 
 
-def changed_since_page(spark: SparkSession, data_dir: str, cursor_time: str = "2024-03-01 00:00:00",
+def changed_since_page(spark: SparkSession, data_dir: str, cursor_time: str = "2024-03-01T00:00:00Z",
                        cursor_id: int = 0, n: int = 100) -> DataFrame:
     """The next page of patients by rising last-change date after the cursor."""
     index = last_changed_index(spark, data_dir)
@@ -510,7 +510,7 @@ def upsert_changelog_readback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_upsert_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upserts and deletes turning the table as of 2024-04-01 into the current one."""
-    then, now = flat_sources_then_and_now(_raw(spark, data_dir), "2024-04-01 00:00:00")
+    then, now = flat_sources_then_and_now(_raw(spark, data_dir), "2024-04-01T00:00:00Z")
     old = patient_flat(then, clinical.DEFAULT_ID_TYPE)
     new = patient_flat(now, clinical.DEFAULT_ID_TYPE)
     return changelog.upsert_changelog(old, new, ["patient_id"])

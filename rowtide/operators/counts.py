@@ -61,7 +61,8 @@ def approx_changed_owners_daily(events: DataFrame, rsd: float = 0.01) -> DataFra
     HyperLogLog++ with relative standard deviation ``rsd``; the set of days is exact.
     """
     owned = (events.filter(F.col("op") != F.lit("READ"))
-             .select(F.to_date(F.timestamp_millis("ts_ms")).alias("day"), owner().alias("owner"))
+             .select(F.date_from_unix_date(F.floor(F.col("ts_ms") / F.lit(86_400_000)).cast("int"))
+                     .alias("day"), owner().alias("owner"))
              .filter(F.col("owner").isNotNull()))
     return (owned.groupBy("day")
             .agg(F.approx_count_distinct("owner", rsd).cast("double").alias("approx_owners")))
