@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import diff, duck_connection
-from rowtide import jobs, sql_checks
+from rowtide import jobs, expected_sql
 
 
 @pytest.fixture(scope="module")
@@ -13,9 +13,9 @@ def duck(sf001):
     return duck_connection(sf001)
 
 
-@pytest.mark.parametrize("name", sorted(sql_checks.BY_QUERY))
+@pytest.mark.parametrize("name", sorted(expected_sql.BY_QUERY))
 def test_job_matches_reference_sql(spark, sf001, duck, name):
-    only_spark, only_duck = diff(getattr(jobs, name)(spark, sf001), duck, sql_checks.BY_QUERY[name])
+    only_spark, only_duck = diff(getattr(jobs, name)(spark, sf001), duck, expected_sql.BY_QUERY[name])
     assert not only_spark and not only_duck, (list(only_spark.items())[:3], list(only_duck.items())[:3])
 
 
@@ -26,5 +26,5 @@ def test_job_matches_reference_sql_on_dirty_rows(spark, data_root, name):
     if not os.path.isdir(odd):
         pytest.skip("no dirty-row tables in the data folder")
     only_spark, only_duck = diff(getattr(jobs, name)(spark, odd), duck_connection(odd),
-                                 sql_checks.BY_QUERY[name])
+                                 expected_sql.BY_QUERY[name])
     assert not only_spark and not only_duck

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import diff, duck_connection
-from rowtide import jobs, sql_checks
+from rowtide import jobs, expected_sql
 
 
 @pytest.mark.parametrize("name", ["format_temporals", "changed_since_page", "patient_flat_as_of",
@@ -12,7 +12,7 @@ def test_results_do_not_follow_the_session_zone(spark, sf001, name):
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     try:
         df = getattr(jobs, name)(spark, sf001)
-        only_spark, only_duck = diff(df, duck_connection(sf001), sql_checks.BY_QUERY[name])
+        only_spark, only_duck = diff(df, duck_connection(sf001), expected_sql.BY_QUERY[name])
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert not only_spark and not only_duck
