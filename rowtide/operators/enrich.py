@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.images import alias_person_patient, long_of
+from rowtide.session import checkpoint_root
 
 
 # Rows that need no lookup are spread over this many join keys (see lookup_enrich).
@@ -61,22 +62,36 @@ ID_FIELDS = ["person_id", "patient_id", "encounter_id", "patient_program_id", "v
 
 
 def propagate_keys(events: DataFrame, parents: dict[str, DataFrame],
-                   rules: Sequence[tuple[str, str, str]] = DEFAULT_RULES) -> DataFrame:
+                   rules: Sequence[tuple[str, str, str]] = DEFAULT_RULES,
+                   split: bool = True) -> DataFrame:
     """Give every event its person, patient and encounter ids.
 
     The person and patient ids are first aliased to each other; then each
     rule fills its column from its parent's current rows, only where still
     null, so earlier rules win. A looked-up patient id is not copied back to
     ``person_id``.
+
+    With ``split`` the narrow id table is written once to the checkpoint
+    folder and divided: only events that some rule could fill go through the
+    lookup joins, and the rest (most of the log) are not shuffled at all.
     """
     ids = events.select("*", *[long_of(f).alias(f) for f in ID_FIELDS if f not in events.columns])
     person, patient = alias_person_patient(F.col("person_id"), F.col("patient_id"))
     out = ids.withColumn("_person", person).withColumn("patient_id", patient) \
         .withColumn("person_id", F.col("_person")).drop("_person")
+    if split:
+        checkpoint_root(out.sparkSession)
+        out = out.checkpoint()
+        could_fill = F.lit(False)
+        for needed, _, on in rules:
+            could_fill = could_fill | (F.col(needed).isNull() & F.col(on).isNotNull())
+        done, todo = out.filter(~could_fill), out.filter(could_fill)
+    else:
+        done, todo = None, out
     for needed, parent_name, on in rules:
         parent = parents[parent_name]
-        out = lookup_enrich(out, parent.select(on, needed), needed, on)
-    return out
+        todo = lookup_enrich(todo, parent.select(on, needed), needed, on)
+    return todo if done is None else done.unionByName(todo)
 
 
 def relationship_fanout(events: DataFrame, table: str = "relationship") -> DataFrame:
