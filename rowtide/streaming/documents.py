@@ -16,7 +16,7 @@ from rowtide.functions.typing import LONG, Field
 from rowtide.plans import clinical
 from rowtide.plans.documents import DOCUMENT_TABLES, PART_COLUMNS, document_parts
 from rowtide.streaming.flat_view import read_record_stream, run_until_drained
-from rowtide.streaming.replay import _batch_paths
+from rowtide.streaming.keyed_table import batch_paths
 from rowtide.streaming.source_state import SourceState, TableSpec
 
 
@@ -62,11 +62,11 @@ class DocumentStream:
 
     def emitted(self) -> DataFrame:
         """Every emission: document parts with the batch that emitted them."""
-        return self.spark.read.parquet(*_batch_paths(self.spark, self.emitted_root))
+        return self.spark.read.parquet(*batch_paths(self.spark, self.emitted_root))
 
     def documents(self) -> DataFrame:
         """Current documents: each patient's parts from the last batch that recomputed it."""
-        touched = self.spark.read.parquet(*_batch_paths(self.spark, self.touched_root))
+        touched = self.spark.read.parquet(*batch_paths(self.spark, self.touched_root))
         last = touched.groupBy("patient_id").agg(F.max("batch_id").alias("batch_id"))
         return self.emitted().join(last, ["patient_id", "batch_id"], "left_semi").select(*PART_COLUMNS)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rowtide.plans import clinical
 from rowtide.streaming.flat_view import read_record_stream, run_until_drained
-from rowtide.streaming.replay import _batch_paths
+from rowtide.streaming.keyed_table import batch_paths
 from rowtide.streaming.source_state import SourceState, TableSpec
 
 
@@ -39,7 +39,7 @@ class LiveGroupCounts:
         self.counts_root = f"{self.root}/counts"
 
     def _previous(self, batch_id: int) -> DataFrame | None:
-        earlier = _batch_paths(self.spark, self.counts_root, below=batch_id)
+        earlier = batch_paths(self.spark, self.counts_root, below=batch_id)
         return self.spark.read.parquet(earlier[-1]) if earlier else None
 
     def process_batch(self, raw_batch: DataFrame, batch_id: int) -> None:
@@ -60,7 +60,7 @@ class LiveGroupCounts:
             self.state.release()
 
     def current(self) -> DataFrame:
-        paths = _batch_paths(self.spark, self.counts_root)
+        paths = batch_paths(self.spark, self.counts_root)
         if not paths:
             raise ValueError("no batch has been written")
         return self.spark.read.parquet(paths[-1])

@@ -46,6 +46,7 @@ def test_flat_view_stream_equals_batch_across_restart(spark, sf0001, tmp_path):
     cols = batch.columns
     assert spark_rows(view.current(), cols) == spark_rows(batch, cols)
     assert spark_rows(view.read_back(), cols) == spark_rows(batch, cols)
+    assert view.patient_count().first().patients == batch.count()
 
     # Replaying the last batch again changes nothing.
     last = view.output.latest_version()
@@ -54,6 +55,7 @@ def test_flat_view_stream_equals_batch_across_restart(spark, sf0001, tmp_path):
     view.process_batch(raw, last)
     assert spark_rows(view.current(), cols) == before
     assert spark_rows(view.read_back(), cols) == spark_rows(batch, cols)
+    assert view.patient_count().first().patients == batch.count()
 
 
 def test_replay_writes_each_record_once_across_restart(spark, sf0001, tmp_path):
