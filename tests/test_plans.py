@@ -33,3 +33,17 @@ def test_landed_log_prunes_topic_folders(spark, sf0001, tmp_path):
     plan = person._jdf.queryExecution().sparkPlan().toString()
     assert "PartitionFilters: [isnotnull(topic" in plan and "emr_east.clinic.person" in plan
     assert person.count() == jobs.current_person(spark, sf0001).count()
+
+
+def test_identifier_types_join_by_broadcast_after_a_size_check(spark, sf0001):
+    plan = _plan(jobs.typed_identifiers(spark, sf0001))
+    assert "BroadcastHashJoin" in plan
+
+
+def test_owner_sessions_partition_windows_by_time_bucket(spark, sf0001):
+    plan = jobs.debounce_person(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+    windows = [line for line in plan.split("\n") if "Window [" in line]
+    assert windows
+    # The per-event windows partition by owner and time bucket, so one owner
+    # spreads over many tasks; only the small per-bucket summary is windowed by owner.
+    assert any("_bucket" in line.split("], [")[-1] for line in windows)
