@@ -1,0 +1 @@
+"""Column expressions over row images: typing, image edits, time rendering."""

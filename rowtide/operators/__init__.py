@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps: state, preference, routing, enrichment, sessions, counts."""

@@ -1,0 +1 @@
+"""Reading change logs: message-log records, envelope lines, table snapshots."""

@@ -1,0 +1 @@
+"""Keeping results current from a change stream: keyed state, maintained views, sinks."""
