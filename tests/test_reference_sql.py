@@ -19,12 +19,16 @@ def test_job_matches_reference_sql(spark, sf001, duck, name):
     assert not only_spark and not only_duck, (list(only_spark.items())[:3], list(only_duck.items())[:3])
 
 
-@pytest.mark.parametrize("name", ["current_obs", "patient_flat_table", "row_version_history",
-                                  "decode_rejects", "latest_event", "debounce_person"])
-def test_job_matches_reference_sql_on_dirty_rows(spark, data_root, name):
+@pytest.fixture(scope="module")
+def odd_duck(data_root):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no dirty-row tables in the data folder")
-    only_spark, only_duck = diff(getattr(jobs, name)(spark, odd), duck_connection(odd),
-                                 expected_sql.BY_QUERY[name])
+    return odd, duck_connection(odd)
+
+
+@pytest.mark.parametrize("name", sorted(expected_sql.BY_QUERY))
+def test_job_matches_reference_sql_on_dirty_rows(spark, odd_duck, name):
+    odd, duck = odd_duck
+    only_spark, only_duck = diff(getattr(jobs, name)(spark, odd), duck, expected_sql.BY_QUERY[name])
     assert not only_spark and not only_duck
