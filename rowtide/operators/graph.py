@@ -1,12 +1,10 @@
-"""Connected components of an undirected graph of persons.
-
-Min-label propagation: every person starts labelled with its own id and
-repeatedly takes the smallest label among itself and its neighbours until no
-label changes. Each round is one join and one aggregate on the edge list; the
-loop tests convergence with a count (no rows reach the driver) and cuts the
-plan's lineage with ``checkpoint()`` in the session's checkpoint folder, so a
-long chain of rounds neither grows the plan nor must be recomputed after an
-executor loss.
+"""Connected components of an undirected graph.
+
+Alternating star contraction: each round hooks every node's larger neighbours
+to the smallest node near it (large star), then does the same among its
+smaller neighbours (small star). Long chains fold up in a logarithmic number
+of rounds, and every round is a partial aggregate and a join on the edge list,
+so a node with a great many neighbours is never gathered in one place.
 """
 
 from __future__ import annotations
@@ -14,33 +12,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.session import checkpoint_root
+from rowtide.session import stored
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """``(node, component, size)`` where ``component`` is the smallest node id it reaches.
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    nearest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("low", "a"))
+    return (both.filter(F.col("b") > F.col("a")).join(nearest, "a")
+            .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    nearest = edges.groupBy("a").agg(F.min("b").alias("low"))
+    hooked = (edges.join(nearest, "a").filter(F.col("b") > F.col("low"))
+              .select(F.col("b").alias("a"), F.col("low").alias("b")))
+    return hooked.unionByName(nearest.withColumnRenamed("low", "b")).distinct()
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
-    Runs until no label changes, at most the graph's diameter plus one rounds.
+
+def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, component)``: the smallest node that each node with an edge reaches.
+
+    A row with only one end names a node that is linked with nothing.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = (both.select(F.col("a").alias("node"))
-              .distinct().withColumn("label", F.col("node")))
-    labels = labels.checkpoint()
+    ends = edges.select(F.coalesce(F.col(src), F.col(dst)).alias("x"),
+                        F.coalesce(F.col(dst), F.col(src)).alias("y")).filter("x is not null")
+    ends = stored(ends.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct(),
+                  "component-edges")
+    links = ends.filter("a > b")
+    before = _fingerprint(links)
     while True:
-        offers = (both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "lb"), "b")
-                  .select(F.col("a").alias("node"), F.col("lb").alias("label")))
-        updated = (labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-                   .checkpoint())
-        changed = (updated.alias("u").join(labels.alias("l"), "node")
-                   .filter(F.col("u.label") < F.col("l.label")))
-        done = changed.limit(1).count() == 0
-        labels = updated
-        if done:
+        links = stored(_small_star(_large_star(links)), "component-round")
+        after = _fingerprint(links)
+        if after == before:
             break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+        before = after
+    # Settled links are stars: each node points at its component's smallest node.
+    nodes = ends.select(F.explode(F.array("a", "b")).alias("a")).distinct()
+    return nodes.join(links, "a", "left").select(
+        F.col("a").alias("node"), F.coalesce("b", "a").alias("component"))
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, component, size)`` where ``component`` is the smallest node id it reaches."""
+    labels = component_labels(edges, src, dst)
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "component").select("node", "component", "size")

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs assume: event times are UTC, and adaptive
 # execution re-plans joins and partition counts from runtime sizes.
@@ -77,3 +77,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     elif path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and return the table read back.
+
+    Later steps then read the written rows: nothing is computed twice, the
+    plan's lineage ends here, and a lost executor costs no earlier work.
+    """
+    path = f"{work_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
