@@ -19,7 +19,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     nearest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("low", "a"))
     return (both.filter(F.col("b") > F.col("a")).join(nearest, "a")
-            .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+            .select(F.col("b").alias("a"), F.col("low").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -29,8 +29,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return hooked.unionByName(nearest.withColumnRenamed("low", "b")).distinct()
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _settled(links: DataFrame) -> bool:
+    """True when every node that points at another points at one only, and nothing points at it."""
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("end"))
+    return (ends.groupBy("end.node").agg(F.sum("end.up").alias("up"), F.max("end.down").alias("down"))
+            .filter("up > 1 or up > 0 and down > 0").isEmpty())
 
 
 def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -43,13 +48,8 @@ def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> Da
     ends = stored(ends.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct(),
                   "component-edges")
     links = ends.filter("a > b")
-    before = _fingerprint(links)
-    while True:
+    while not _settled(links):
         links = stored(_small_star(_large_star(links)), "component-round")
-        after = _fingerprint(links)
-        if after == before:
-            break
-        before = after
     # Settled links are stars: each node points at its component's smallest node.
     nodes = ends.select(F.explode(F.array("a", "b")).alias("a")).distinct()
     return nodes.join(links, "a", "left").select(
