@@ -8,13 +8,15 @@ Bands of the signature are bucket keys.
 
 Texts with equal sets are one class from the start, however many copies there
 are. Within a bucket, classes are not paired with each other: all are compared
-with one centre, so a bucket of n classes proposes n - 1 pairs. Further rounds
-take other centres in buckets whose classes are still in separate groups, until
-a round finds nothing more. Each proposed pair is confirmed on the full sets.
+with a few centres, so the pairs of a bucket grow with its size and not with the
+square. Further rounds take other centres in buckets whose classes are still in
+separate groups, until a round finds nothing more. Each proposed pair is
+confirmed on the full sets.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +32,8 @@ from rowtide.session import stored
 # times, one of similarity 0.3 shares one in 2 of 100 cases.
 BANDS, BAND_BINS = 32, 6
 BINS = BANDS * BAND_BINS
-# Centres that a bucket tries in each round after the first.
-CENTRES = 4
+# Centres that a bucket tries in the first round, and in each one after it.
+FIRST_CENTRES, CENTRES = 2, 8
 
 _BORROW_ORDER = np.argsort(np.random.default_rng(11).random((BINS, BINS)), axis=1).argsort(axis=1).astype(np.int16)
 _SEEDS = np.random.default_rng(13).integers(1, 2**63, BINS, dtype=np.uint64) | np.uint64(1)
@@ -118,24 +120,28 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _further_pairs(shared: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """Pairs of classes in one bucket but in different groups, through fresh centres."""
-    placed = (shared.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .withColumn("component", F.coalesce("component", "doc_id")))
-    split = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low < high").select("band"))
-    tried = (placed.join(split, "band")
-             .withColumn("try", F.explode(F.sequence(F.lit(0), F.lit(CENTRES - 1)))))
-    order = F.xxhash64(F.lit(turn), "band", "try", "doc_id")
-    centres = tried.groupBy("band", "try").agg(
-        F.min(F.struct(order.alias("order"), "doc_id", "component", "n_shingles")).alias("centre"))
-    return _similar_sizes(tried.join(centres, ["band", "try"]).filter("component <> centre.component"))
-
-
-def _similar_sizes(members: DataFrame) -> DataFrame:
-    """Distinct pairs of a member and its centre whose set sizes allow the similarity."""
-    low, high = F.least("n_shingles", "centre.n_shingles"), F.greatest("n_shingles", "centre.n_shingles")
-    return (members.filter(F.col("doc_id") != F.col("centre.doc_id")).filter(low * 100 >= high * F.col("percent"))
+def _proposed_pairs(shared: DataFrame, turn: int) -> DataFrame:
+    """Pairs of a class and a centre of one of its buckets, unless both are in one group already.
+
+    A hash picks the centres. In the first turn it is the same in all buckets, so
+    classes that share many buckets get few different centres; later, when most
+    are in one group, every bucket has its own.
+    """
+    def centre(n: int):
+        order = F.xxhash64(F.lit(turn), F.lit(n), "doc_id", *(["band"] if turn else [])).alias("order")
+        return F.min(F.struct(order, "doc_id", "component", "n_shingles"))
+
+    def may_link(other):
+        low = F.least("n_shingles", other["n_shingles"])
+        return (other["component"] != F.col("component")) & (
+            100 * low >= F.col("percent") * F.greatest("n_shingles", other["n_shingles"]))
+
+    centres = (shared.groupBy("band")
+               .agg(F.array(*map(centre, range(CENTRES if turn else FIRST_CENTRES))).alias("centres"),
+                    F.min("component").alias("low"), F.max("component").alias("high"))
+               .filter("low < high").drop("low", "high"))
+    return (shared.join(centres, "band")
+            .select("doc_id", F.explode(F.filter("centres", may_link)).alias("centre"))
             .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b"))
             .distinct())
 
@@ -156,23 +162,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .agg(F.min("doc_id").alias("first_id"), F.any_value("n_shingles").alias("n_shingles"),
              F.any_value("bands").alias("bands")), "classes")
     members = classes.select(F.col("first_id").alias("doc_id"), "n_shingles", F.explode("bands").alias("band"))
-    centres = members.groupBy("band").agg(
-        F.min(F.struct("doc_id", "n_shingles")).alias("centre"), F.count("*").alias("classes")).filter("classes > 1")
-    shared = stored(members.join(centres.drop("classes"), "band").withColumn("percent", F.lit(percent)), "buckets")
+    crowded = members.groupBy("band").count().filter("count > 1").select("band")
+    shared = stored(members.join(crowded, "band").withColumn("percent", F.lit(percent)), "buckets")
     sets = stored(_sets_of(docs, shared.select("doc_id").distinct(), width), "shingles")
 
-    tested = stored(_similar_sizes(shared), "pairs")
-    links = stored(_confirm(tested, sets, percent), "links")
-    turn = 0
-    while True:
-        labels = stored(component_labels(links, "a", "b"), "labels")
-        turn += 1
-        fresh = stored(_further_pairs(shared.drop("centre"), labels, turn)
-                       .join(tested, ["a", "b"], "left_anti"), "pairs")
+    placed = shared.withColumn("component", F.col("doc_id"))
+    tested = links = None
+    for turn in itertools.count():
+        fresh = _proposed_pairs(placed, turn)
+        fresh = stored(fresh.join(tested, ["a", "b"], "left_anti") if tested else fresh, "pairs")
         found = stored(_confirm(fresh, sets, percent), "links")
-        if found.isEmpty():
+        if turn and found.isEmpty():
             break
-        tested, links = tested.unionByName(fresh), links.unionByName(found)
+        tested, links = (tested.unionByName(fresh), links.unionByName(found)) if tested else (fresh, found)
+        labels = stored(component_labels(links, "a", "b"), "labels")
+        placed = (shared.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                  .withColumn("component", F.coalesce("component", "doc_id")))
 
     groups = (classes.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")
               .select("set_a", "set_b", F.coalesce("component", "first_id").alias("group_id")))
