@@ -111,17 +111,19 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose shared shingles make ``percent`` of their union or more."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
+    """The pairs ``(a, b)`` whose shared shingles make ``percent`` of their union or more, by their groups."""
+    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
+    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
+    common = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(left, "a").join(right, "b")
-            .filter(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common))
-            .select("a", "b"))
+            .filter(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common))
+            .select("of_a", "of_b"))
 
 
 def _proposed_pairs(shared: DataFrame, turn: int) -> DataFrame:
-    """Pairs of a class and a centre of one of its buckets, unless both are in one group already.
+    """Pairs ``(a, b)`` of a class and a centre of one of its buckets, with their groups ``(of_a, of_b)``.
+
+    Classes that are in one group already make no pair.
 
     A hash picks the centres. In the first turn it is the same in all buckets, so
     classes that share many buckets get few different centres; later, when most
@@ -141,8 +143,9 @@ def _proposed_pairs(shared: DataFrame, turn: int) -> DataFrame:
                     F.min("component").alias("low"), F.max("component").alias("high"))
                .filter("low < high").drop("low", "high"))
     return (shared.join(centres, "band")
-            .select("doc_id", F.explode(F.filter("centres", may_link)).alias("centre"))
-            .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b"))
+            .select("doc_id", "component", F.explode(F.filter("centres", may_link)).alias("centre"))
+            .select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"),
+                    F.col("component").alias("of_a"), F.col("centre.component").alias("of_b"))
             .distinct())
 
 
@@ -167,19 +170,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sets = stored(_sets_of(docs, shared.select("doc_id").distinct(), width), "shingles")
 
     placed = shared.withColumn("component", F.col("doc_id"))
-    tested = links = None
     for turn in itertools.count():
-        fresh = _proposed_pairs(placed, turn)
-        fresh = stored(fresh.join(tested, ["a", "b"], "left_anti") if tested else fresh, "pairs")
-        found = stored(_confirm(fresh, sets, percent), "links")
+        found = stored(_confirm(stored(_proposed_pairs(placed, turn), "pairs"), sets, percent), "links")
         if turn and found.isEmpty():
             break
-        tested, links = (tested.unionByName(fresh), links.unionByName(found)) if tested else (fresh, found)
-        labels = stored(component_labels(links, "a", "b"), "labels")
-        placed = (shared.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                  .withColumn("component", F.coalesce("component", "doc_id")))
-
-    groups = (classes.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")
+        # Links join whole groups, so only groups that got a link are looked at again.
+        labels = component_labels(found, "of_a", "of_b").select(
+            F.col("node").alias("component"), F.col("component").alias("joined"))
+        placed = stored(placed.join(labels, "component", "left")
+                        .withColumn("component", F.coalesce("joined", "component")).drop("joined"), "buckets")
+
+    labels = placed.select(F.col("doc_id").alias("first_id"), "component").distinct()
+    groups = (classes.join(labels, "first_id", "left")
               .select("set_a", "set_b", F.coalesce("component", "first_id").alias("group_id")))
     # An id whose rows hold several texts takes the smallest group of any of them.
     return (sketches.drop("bands").join(groups, ["set_a", "set_b"], "left")
