@@ -18,7 +18,7 @@ def _txt(j: str, name: str) -> str:
 def _bool(x: str) -> str:
     d = f"TRY_CAST({x} AS DOUBLE)"
     return (f"(CASE WHEN {x} IS NULL THEN NULL WHEN {d} IS NOT NULL THEN ({d} >= 1 AND {d} < 2) "
-            f"ELSE lower(trim({x})) = 'true' END)")
+            f"ELSE lower({x}) = 'true' END)")
 
 
 def _long(x: str) -> str:
@@ -687,6 +687,12 @@ DOCUMENT_STATS_SQL = (EVENTS_CTE + _current_cte("pat", "patient", PATIENT_COLS)
 
 
 # Name of each job -> its reference SQL.
+PATIENTS_BY_DECADE_SQL = f"""
+SELECT gender, CAST(year(birthdate) // 10 * 10 AS INTEGER) AS birth_decade, count(*) AS patients,
+       count(*) FILTER (WHERE dead) AS dead
+FROM ({PATIENT_FLAT_TABLE_SQL}) GROUP BY ALL
+"""
+
 BY_QUERY = {
     "current_person": CURRENT_PERSON_SQL,
     "current_person_name": CURRENT_PERSON_NAME_SQL,
@@ -747,5 +753,5 @@ BY_QUERY = {
     "patient_search_index": PATIENT_FLAT_TABLE_SQL,
     "patient_flat_stream": PATIENT_FLAT_TABLE_SQL,
     "upsert_changelog_readback": PATIENT_FLAT_TABLE_SQL,
-    "sql_over_changes": PATIENT_FLAT_TABLE_SQL,
+    "sql_over_changes": PATIENTS_BY_DECADE_SQL,
 }

@@ -44,7 +44,7 @@ def to_bool(text) -> Column:
     num = t.try_cast("double")
     return (F.when(t.isNull(), F.lit(None).cast("boolean"))
             .when(num.isNotNull(), (num >= 1) & (num < 2))
-            .otherwise(F.lower(F.trim(t)) == F.lit("true")))
+            .otherwise(F.lower(t) == F.lit("true")))
 
 
 def to_long(text) -> Column:
@@ -60,9 +60,14 @@ def epoch_days_to_date(value) -> Column:
     return F.date_from_unix_date(_col(value).try_cast("int"))
 
 
+# A timestamp holds microseconds in 64 bits.
+MAX_MILLIS = (2**63 - 1) // 1000
+
+
 def epoch_millis_to_timestamp(value) -> Column:
-    """Milliseconds since the epoch to a UTC timestamp; null stays null."""
-    return F.timestamp_millis(_col(value).try_cast("bigint"))
+    """Milliseconds since the epoch to a UTC timestamp; null and out-of-range values are null."""
+    ms = _col(value).try_cast("bigint")
+    return F.when(ms.between(-MAX_MILLIS, MAX_MILLIS), F.timestamp_millis(ms))
 
 
 def epoch_micros_to_timestamp(value) -> Column:

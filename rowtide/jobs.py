@@ -570,8 +570,8 @@ def patient_document_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_over_changes(spark: SparkSession, data_dir: str,
-                     query: str = sql_views.FLAT_PATIENT_SQL) -> DataFrame:
-    """A user's SQL over current source tables and preferred views (default: the flat report)."""
+                     query: str = sql_views.PATIENTS_BY_DECADE) -> DataFrame:
+    """A user's SQL over current source tables and preferred views (default: patients by birth decade)."""
     return sql_views.sql_over_changes(spark, _raw(spark, data_dir), query)
 
 

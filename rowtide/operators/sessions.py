@@ -65,7 +65,10 @@ def sessionize(df: DataFrame, keys: Sequence[str], gap_ms: int, ts: str = "ts_ms
                            .otherwise(F.col("_first_ts")))
                .select(*keys, "_bucket", "_first_ts", "_eff_first", "_before"))
 
-    joined = d.join(summary, [*keys, "_bucket"], "inner")
+    # A missing key part is a key like any other, so the join matches nulls.
+    other = {k: f"_of_{k}" for k in [*keys, "_bucket"]}
+    same = [F.col(k).eqNullSafe(F.col(o)) for k, o in other.items()]
+    joined = d.join(summary.withColumnsRenamed(other), same, "inner").drop(*other.values())
     start = F.when(F.col("_lstart") == F.col("_first_ts"), F.col("_eff_first")).otherwise(F.col("_lstart"))
     return (joined.withColumn("session_start", start)
             .withColumn("rank", F.col("_before") + F.col("_lrank"))

@@ -19,7 +19,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.joins import join_small
 from rowtide.operators.preferred import active, preferred_identifier, preferred_rows
 from rowtide.operators.state import materialize, materialize_then_and_now
 from rowtide.plans import clinical
@@ -73,7 +72,7 @@ def typed_identifiers(identifiers: DataFrame, id_types: DataFrame) -> DataFrame:
     """Identifiers joined to the current name of their type; unknown types drop out."""
     types = id_types.select(F.col("patient_identifier_type_id").alias("identifier_type"),
                             F.col("name").alias("type_name"))
-    return join_small(identifiers, types, "identifier_type", "inner").select(
+    return identifiers.join(types, "identifier_type").select(
         "patient_identifier_id", "patient_id", "identifier", "type_name", "preferred", "voided",
         "date_created")
 

@@ -29,16 +29,16 @@ SQL_FUNCTIONS = [
 DEFAULT_TABLES = ["person", "patient", "person_name", "person_address", "patient_identifier",
                   "patient_identifier_type"]
 
-# The flat patient report written in SQL over the views.
-FLAT_PATIENT_SQL = """
-SELECT pa.patient_id, pe.uuid, pe.gender, pe.birthdate, pe.birthdate_estimated, pe.dead,
-       pe.cause_of_death, pe.cause_of_death_non_coded, pe.death_date, pe.death_date_estimated,
-       pe.creator, pe.date_created, pi.identifier AS emr_id, pn.given_name, pn.family_name
-FROM patient pa
-JOIN person pe ON pe.person_id = pa.patient_id
-LEFT JOIN preferred_name pn ON pn.person_id = pa.patient_id
-LEFT JOIN preferred_identifier pi ON pi.patient_id = pa.patient_id AND pi.type_name = 'EMR ID'
-WHERE pa.voided = false AND pe.voided = false
+# The default report: patients in care by gender and decade of birth.
+PATIENTS_BY_DECADE = """
+WITH alive_or_dead AS (
+    SELECT gender, year(birthdate) DIV 10 * 10 AS decade, dead
+    FROM person
+    WHERE NOT voided AND person_id IN (SELECT patient_id FROM patient WHERE NOT voided)
+)
+SELECT gender, CAST(decade AS INT) AS birth_decade, count(*) AS patients, count_if(dead) AS dead
+FROM alive_or_dead
+GROUP BY gender, decade
 """
 
 

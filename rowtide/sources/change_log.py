@@ -74,7 +74,7 @@ def scan_topics(raw: DataFrame, pattern: str, start=None, end=None) -> DataFrame
     Each distinct (topic, partition, offset) appears once; repeated deliveries of
     one record are copies, so any one of them is kept. Values are not touched.
     """
-    anchored = pattern if pattern.startswith("^") else "^(?:" + pattern + ")$"
+    anchored = f"^(?:{pattern})$"
     df = raw.filter(F.col("topic").rlike(anchored))
     if start is not None:
         df = df.filter(F.col("timestamp") >= F.lit(start).cast("timestamp"))
@@ -86,7 +86,7 @@ def scan_topics(raw: DataFrame, pattern: str, start=None, end=None) -> DataFrame
 def _key_text(key: Column) -> Column:
     """The single value of the record's key object, as text."""
     parsed = F.from_json(key.cast("string"), IMAGE)
-    return F.element_at(F.map_values(parsed), 1)
+    return F.try_element_at(F.map_values(parsed), F.lit(1))
 
 
 def parse_records(raw: DataFrame) -> DataFrame:
@@ -106,14 +106,16 @@ def parse_records(raw: DataFrame) -> DataFrame:
                       F.inline(F.array(F.struct(env.alias("env"),
                                                 F.is_valid_utf8(text).alias("utf8_ok"))))))
     op = op_map[F.col("env.op")]
-    reason = (F.when(~F.col("utf8_ok") | F.col("env").isNull()
+    # The parser stops after the first object; text that follows it makes the record invalid.
+    ends_open = ~F.rtrim(F.regexp_replace(F.right(text, F.lit(64)), r"\s+$", "")).endswith("}")
+    reason = (F.when(~F.col("utf8_ok") | F.col("env").isNull() | ends_open
                      | F.col(f"env.{CORRUPT}").isNotNull(), F.lit("malformed"))
               .when(op.isNull(), F.lit("unknown_op")))
     return parsed.withColumn("reason", reason).withColumn("op", op)
 
 
 def _topic_part(i: int) -> Column:
-    return F.element_at(F.split(F.col("topic"), r"\.", 3), i)
+    return F.try_element_at(F.split(F.col("topic"), r"\.", 3), F.lit(i))
 
 
 # Extra columns a job may ask decoding to carry along.
@@ -184,6 +186,10 @@ def compact_change_log(raw: DataFrame) -> DataFrame:
                     F.col("w.value").alias("value")))
 
 
+# Records of one topic and partition that go to one file.
+LANDED_RECORDS = 1_000_000
+
+
 def land_change_log(raw: DataFrame, path: str, mode: str = "append") -> None:
     """Store raw records partitioned by topic, sorted by position within each file.
 
@@ -193,6 +199,6 @@ def land_change_log(raw: DataFrame, path: str, mode: str = "append") -> None:
     keeps a row's changes close together for the per-row aggregates.
     """
     (raw.select(*RAW_COLUMNS)
-     .repartition("topic")
+     .repartition("topic", "partition", F.expr(f"offset div {LANDED_RECORDS}"))
      .sortWithinPartitions("topic", "partition", "offset")
      .write.mode(mode).partitionBy("topic").parquet(path))

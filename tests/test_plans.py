@@ -35,9 +35,10 @@ def test_landed_log_prunes_topic_folders(spark, sf0001, tmp_path):
     assert person.count() == jobs.current_person(spark, sf0001).count()
 
 
-def test_identifier_types_join_by_broadcast_after_a_size_check(spark, sf0001):
-    plan = _plan(jobs.typed_identifiers(spark, sf0001))
-    assert "BroadcastHashJoin" in plan
+def test_small_identifier_types_are_broadcast(spark, sf0001):
+    joined = jobs.typed_identifiers(spark, sf0001)
+    joined.collect()  # the join is chosen from the sizes met while running
+    assert "BroadcastHashJoin" in _plan(joined)
 
 
 def test_owner_sessions_partition_windows_by_time_bucket(spark, sf0001):

@@ -11,7 +11,7 @@ from rowtide.functions.typing import epoch_days_to_date, epoch_millis_to_timesta
 
 @pytest.mark.parametrize("text,expected", [
     ("1", True), ("0", False), ("2", False), ("1.0", True), ("1.7", True), ("-1", False),
-    ("true", True), ("TRUE", True), (" True ", True), ("false", False), ("yes", False),
+    ("true", True), ("TRUE", True), (" True ", False), ("false", False), ("yes", False),
     (None, None),
 ])
 def test_boolean_rule(spark, text, expected):
