@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.labelled import fold, labelled_sample
 from rowtide.llm.texts import map_texts
-from rowtide.llm.words import WHITESPACE, Words, split_words, text_slices
+from rowtide.llm.words import WHITESPACE, Words, mix, split_words, text_slices
 
 TRAINING_ROWS = 8000
 SPREAD = 8
@@ -144,7 +144,15 @@ def _platt(value: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     return float(line[0]), float(line[1])
 
 
-def _merge(parts: list[Words]) -> Words:
+def _distinct_words(texts: pa.Array) -> Words:
+    """The words of all texts, once for each text that they stand in."""
+    parts = []
+    for at, to in text_slices(texts, 1 << 20):
+        words = split_words(texts[at:to], WHITESPACE, join_letters=True)
+        text = np.repeat(np.arange(to - at, dtype=np.uint64), np.diff(words.bounds))
+        first = np.sort(np.unique(words.hashes ^ mix(text + np.uint64(1)), return_index=True)[1])
+        parts.append(Words(words.data, words.starts[first], words.ends[first], words.hashes[first],
+                           np.searchsorted(first, words.bounds)))
     bytes_before = np.cumsum([0, *(len(p.data) for p in parts)])
     words_before = np.cumsum([0, *(len(p.hashes) for p in parts)])
     return Words(np.concatenate([p.data for p in parts]),
@@ -160,11 +168,9 @@ def train_toxicity(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
                              float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 50))))
     if labels.min(initial=1) == labels.max(initial=0) or not len(labels):
         return harmless
-    words = _merge([split_words(texts[a:b], WHITESPACE, join_letters=True) for a, b in text_slices(texts)])
+    words = _distinct_words(texts)
     _, one, word = np.unique(words.hashes, return_index=True, return_inverse=True)
     text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-    pairs = np.unique(text * len(one) + word)
-    text, word = pairs // len(one), pairs % len(one)
     seen = np.bincount(word, minlength=len(one))
     common = seen >= 3
     toxic = np.bincount(word, labels[text], len(one))
