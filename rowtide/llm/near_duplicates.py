@@ -12,6 +12,11 @@ with a few centres, so the pairs of a bucket grow with its size and not with the
 square. Further rounds take other centres in buckets whose classes are still in
 separate groups, until a round finds nothing more. Each proposed pair is
 confirmed on the full sets.
+
+Many short texts may share one passage and still be less alike than wanted. Each
+class carries the parities of how many of its shingles fall in each of some
+cells. Two sets differ in at least as many shingles as in parities, so pairs that
+differ in too many are ruled out, without losing a link, before they become rows.
 """
 
 from __future__ import annotations
@@ -32,6 +37,8 @@ from rowtide.session import stored
 # times, one of similarity 0.3 shares one in 2 of 100 cases.
 BANDS, BAND_BINS = 32, 6
 BINS = BANDS * BAND_BINS
+# Cells of the parities, 64 to a word.
+CELLS = 512
 # Centres that a bucket tries in the first round, and in each one after it.
 FIRST_CENTRES, CENTRES = 2, 8
 
@@ -78,23 +85,31 @@ def _band_keys(entries: np.ndarray) -> np.ndarray:
     return mix(rows + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each cell one bit: whether an odd number of the shingles falls in it."""
+    counts = np.bincount((shingles % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def sketch(docs: DataFrame, width: int) -> DataFrame:
-    """``(doc_id, n_shingles, set_a, set_b, bands)`` per row; equal sets have equal ``set_a, set_b``."""
+    """``(doc_id, n_shingles, set_a, set_b, parity, bands)`` per row; equal sets have equal ``set_a, set_b``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, a, b, bands = [], [], [], []
+            sizes, a, b, parity, bands = [], [], [], [], []
             for shingles in shingle_sets(batch.column(1), width):
                 sizes.append(len(shingles))
                 a.append(shingles.sum(dtype=np.uint64))
                 b.append(mix(shingles ^ _SEEDS[0]).sum(dtype=np.uint64))
+                parity.append(parities(shingles))
                 bands.append(_band_keys(signature(shingles)) if len(shingles) else np.zeros(0, np.int64))
             longs = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (a, b)]
+            lists = [pa.array(x, pa.list_(pa.int64())) for x in (parity, bands)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), *longs, pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                [batch.column(0), pa.array(sizes, pa.int64()), *longs, *lists],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "parity", "bands"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
+        run, "doc_id long, n_shingles long, set_a long, set_b long, parity array<long>, bands array<long>")
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -131,12 +146,15 @@ def _proposed_pairs(shared: DataFrame, turn: int) -> DataFrame:
     """
     def centre(n: int):
         order = F.xxhash64(F.lit(turn), F.lit(n), "doc_id", *(["band"] if turn else [])).alias("order")
-        return F.min(F.struct(order, "doc_id", "component", "n_shingles"))
+        return F.min(F.struct(order, "doc_id", "component", "n_shingles", "parity"))
 
     def may_link(other):
         low = F.least("n_shingles", other["n_shingles"])
-        return (other["component"] != F.col("component")) & (
-            100 * low >= F.col("percent") * F.greatest("n_shingles", other["n_shingles"]))
+        differing = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(other["parity"][i])) for i in range(CELLS // 64))
+        return ((other["component"] != F.col("component"))
+                & (100 * low >= F.col("percent") * F.greatest("n_shingles", other["n_shingles"]))
+                & ((100 + F.col("percent")) * differing
+                   <= (100 - F.col("percent")) * (F.col("n_shingles") + other["n_shingles"])))
 
     centres = (shared.groupBy("band")
                .agg(F.array(*map(centre, range(CENTRES if turn else FIRST_CENTRES))).alias("centres"),
@@ -163,8 +181,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = stored(
         sketches.filter("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
         .agg(F.min("doc_id").alias("first_id"), F.any_value("n_shingles").alias("n_shingles"),
-             F.any_value("bands").alias("bands")), "classes")
-    members = classes.select(F.col("first_id").alias("doc_id"), "n_shingles", F.explode("bands").alias("band"))
+             F.any_value("parity").alias("parity"), F.any_value("bands").alias("bands")), "classes")
+    members = classes.select(F.col("first_id").alias("doc_id"), "n_shingles", "parity", F.explode("bands").alias("band"))
     crowded = members.groupBy("band").count().filter("count > 1").select("band")
     shared = stored(members.join(crowded, "band").withColumn("percent", F.lit(percent)), "buckets")
     sets = stored(_sets_of(docs, shared.select("doc_id").distinct(), width), "shingles")
@@ -184,7 +202,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     groups = (classes.join(labels, "first_id", "left")
               .select("set_a", "set_b", F.coalesce("component", "first_id").alias("group_id")))
     # An id whose rows hold several texts takes the smallest group of any of them.
-    return (sketches.drop("bands").join(groups, ["set_a", "set_b"], "left")
+    return (sketches.drop("parity", "bands").join(groups, ["set_a", "set_b"], "left")
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("group_id", "doc_id")))
             .select("doc_id", "n_shingles", "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))

@@ -63,6 +63,25 @@ def test_near_duplicates_keep_one_of_each_group(spark, docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_parities_never_overstate_how_much_two_sets_differ():
+    rng = np.random.default_rng(3)
+    for size in (1, 50, 3000):
+        a = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        b = np.unique(np.r_[a[: size // 2], rng.integers(0, 2**63, size // 3, dtype=np.uint64)])
+        bits = sum(int(x).bit_count() for x in (near_duplicates.parities(a) ^ near_duplicates.parities(b)).view(np.uint64))
+        assert bits <= len(np.setxor1d(a, b))
+
+
+def test_a_passage_that_many_texts_share_hides_no_link(spark):
+    # Each text is a shared passage and its own words; every tenth has a near copy.
+    shared = " ".join(f"s{i}" for i in range(100))
+    texts = [(i, f"{shared} " + " ".join(f"t{i}x{k}" for k in range(40))) for i in range(100)]
+    texts += [(1000 + i, text + " more") for i, text in texts[::10]]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(rows).collect()}
+    assert got == {i: i % 1000 for i, _ in texts}
+
+
 def test_exact_duplicates_split_buckets_and_keep_the_smallest_id(spark, docs):
     for entries in (1, 100):
         got = {(r.doc_id, r.keep_id, r.group_size) for r in exact_duplicates.exact_duplicates(docs, entries).collect()}
