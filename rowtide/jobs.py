@@ -23,7 +23,7 @@ from rowtide.plans.patient_flat import (current_table, flat_sources_then_and_now
                                         patient_flat_from_raw, raw_as_of)
 from rowtide.plans.patient_flat import patient_person as _patient_person
 from rowtide.plans.patient_flat import typed_identifiers as _typed_identifiers
-from rowtide.session import work_dir
+from rowtide.session import stored, work_dir
 from rowtide.sources import capture_lines, change_log, snapshot
 from rowtide.sources.tables import load, spread_small_input, table_path
 from rowtide.streaming import documents as doc_stream
@@ -54,18 +54,25 @@ def scan_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every decodable change record as one change event."""
-    return _events(spark, data_dir).select(*change_log.EVENT_COLUMNS)
+    """Every decodable change record as one change event; the others go to a quarantine table.
+
+    Records are parsed once: both tables are made from the written result, which
+    keeps the raw value of rejects only.
+    """
+    parsed = change_log.parse_records(_raw(spark, data_dir))
+    parsed = stored(parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))), "parsed")
+    stored(change_log.rejects_from_parsed(parsed), "quarantine")
+    return change_log.events_from_parsed(parsed).dropDuplicates(["topic", "partition", "seq"])
 
 
 def decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that do not decode, with the reason (the quarantine table)."""
-    return change_log.decode_rejects(_raw(spark, data_dir))
+    """Records that do not decode, with the reason, written as the quarantine table."""
+    return stored(change_log.decode_rejects(_raw(spark, data_dir)), "quarantine")
 
 
 def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log compacted to the last record per key, tombstoned keys removed."""
-    return change_log.compact_change_log(_raw(spark, data_dir))
+    """The log compacted to the last record per key, tombstoned keys removed; written as a table."""
+    return stored(change_log.compact_change_log(_raw(spark, data_dir)), "compacted-log")
 
 
 # ---------------------------------------------------------------- current tables
@@ -174,8 +181,10 @@ def unpack_capture_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_keyed_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decodable change records written as keyed envelope lines."""
-    return capture_lines.pack_records(_raw(spark, data_dir))
+    """Decodable change records written as keyed envelope lines, also to text files."""
+    packed = stored(capture_lines.pack_records(_raw(spark, data_dir)), "keyed-envelopes")
+    sinks.write_text_lines(packed, f"{work_dir(spark, 'keyed-envelopes')}/lines", "line")
+    return packed
 
 
 def filter_table(spark: SparkSession, data_dir: str, name: str = "encounter") -> DataFrame:
@@ -185,7 +194,7 @@ def filter_table(spark: SparkSession, data_dir: str, name: str = "encounter") ->
 
 def table_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured events per table in first-seen order, logged once the lines are read."""
-    result = counts.table_event_counts(_line_events(spark, data_dir))
+    result = stored(counts.table_event_counts(_line_events(spark, data_dir)), "table-event-counts")
     # One row per table: a bounded summary, logged when the source is drained.
     counts.log_rows(result.orderBy("position"), LOG, "captured events")
     return result
@@ -205,11 +214,13 @@ def session_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def render_event_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Captured events as text lines: ``table+key:OP {values}``."""
+    """Captured events as text lines: ``table+key:OP {values}``, also written to text files."""
     ev = _line_events(spark, data_dir)
     text = F.concat(F.col("table"), F.lit("+"), F.col("key"), F.lit(":"), F.col("op"), F.lit(" "),
                     F.coalesce(F.to_json(images.values()), F.lit("null")))
-    return ev.select("seq", text.alias("text"))
+    rendered = stored(ev.select("seq", text.alias("text")), "event-text")
+    sinks.write_text_lines(rendered, f"{work_dir(spark, 'event-text')}/lines")
+    return rendered
 
 
 def encounter_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,7 +409,7 @@ def table_operation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative events per table at 10-second intervals of record time; totals are logged."""
-    ev = _events(spark, data_dir, extra=("timestamp",)).select("table", "timestamp")
+    ev = stored(_events(spark, data_dir, extra=("timestamp",)).select("table", "timestamp"), "replayed")
     counts.log_rows(counts.replay_totals(ev), LOG, "replay totals")
     return counts.replay_progress(ev, interval_s=10)
 
@@ -509,11 +520,11 @@ def upsert_changelog_readback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_upsert_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upserts and deletes turning the table as of 2024-04-01 into the current one."""
+    """Upserts and deletes turning the table as of 2024-04-01 into the current one, as written records."""
     then, now = flat_sources_then_and_now(_raw(spark, data_dir), "2024-04-01T00:00:00Z")
     old = patient_flat(then, clinical.DEFAULT_ID_TYPE)
     new = patient_flat(now, clinical.DEFAULT_ID_TYPE)
-    return changelog.upsert_changelog(old, new, ["patient_id"])
+    return stored(changelog.upsert_changelog(old, new, ["patient_id"]), "patient-upserts")
 
 
 def patient_search_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.typing import Field, typed_columns
+from rowtide.session import stored
 
 ROW_KEY = ["server", "db", "table", "key"]
 
@@ -132,14 +133,15 @@ def materialize_then_and_now(events: DataFrame, fields: Sequence[Field], cutoff,
     ``events`` carries the record ``timestamp``. Both versions come from a
     single per-key aggregate: the earlier one orders only events recorded at
     or before ``cutoff`` (later ones have no ordering value and are skipped),
-    so the log is decoded and shuffled once for the two tables.
+    so the log is decoded and shuffled once for the two tables, which both read
+    the aggregate's written result.
     """
     typed = events.select(*keys, "seq", "partition", "op", "timestamp",
                           F.struct(*typed_columns(F.col("after"), fields)).alias("row"))
     early = F.when(F.col("timestamp") <= F.lit(cutoff).cast("timestamp"), log_order())
-    both = typed.groupBy(*keys).agg(
+    both = stored(typed.groupBy(*keys).agg(
         F.max_by(F.struct("op", "row"), early).alias("then"),
-        F.max_by(F.struct("op", "row"), log_order()).alias("now"))
+        F.max_by(F.struct("op", "row"), log_order()).alias("now")), "then-and-now")
     names = [f.name for f in fields]
 
     def version(col: str) -> DataFrame:

@@ -158,9 +158,13 @@ def decode_records(raw: DataFrame, distinct: bool = True,
 
 def decode_rejects(raw: DataFrame) -> DataFrame:
     """The quarantine side of decoding: records with a value that do not decode."""
-    return (parse_records(raw)
-            .filter(F.col("reason").isNotNull())
-            .select("topic", "partition", "offset", "reason", "value")
+    return rejects_from_parsed(parse_records(raw))
+
+
+def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Parsed records that did not decode, one per distinct record."""
+    return (parsed.filter(F.col("reason").isNotNull())
+            .select(*REJECT_COLUMNS)
             .dropDuplicates(["topic", "partition", "offset"]))
 
 
