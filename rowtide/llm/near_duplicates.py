@@ -13,6 +13,10 @@ square. Further rounds take other centres in buckets whose classes are still in
 separate groups, until a round finds nothing more. Each proposed pair is
 confirmed on the full sets.
 
+A last pass finds the links that the centres missed. Small buckets compare all
+their classes. In crowded ones, texts must also share one of their rarest
+shingles, as two sets that are alike always do when enough of them are taken.
+
 Many short texts may share one passage and still be less alike than wanted. Each
 class carries the parities of how many of its shingles fall in each of some
 cells. Two sets differ in at least as many shingles as in parities, so pairs that
@@ -41,6 +45,8 @@ BINS = BANDS * BAND_BINS
 CELLS = 512
 # Centres that a bucket tries in the first round, and in each one after it.
 FIRST_CENTRES, CENTRES = 2, 8
+# Classes of a bucket that the last pass compares directly; larger buckets go by rare shingles.
+SMALL_BUCKET = 16
 
 _BORROW_ORDER = np.argsort(np.random.default_rng(11).random((BINS, BINS)), axis=1).argsort(axis=1).astype(np.int16)
 _SEEDS = np.random.default_rng(13).integers(1, 2**63, BINS, dtype=np.uint64) | np.uint64(1)
@@ -135,6 +141,16 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("of_a", "of_b"))
 
 
+def _may_link(one, other):
+    """Whether two classes of different groups can be alike enough, by their sizes and parities."""
+    percent, total = one["percent"], one["n_shingles"] + other["n_shingles"]
+    differing = sum(F.bit_count(one["parity"][i].bitwiseXOR(other["parity"][i])) for i in range(CELLS // 64))
+    return ((one["component"] != other["component"])
+            & (100 * F.least(one["n_shingles"], other["n_shingles"])
+               >= percent * F.greatest(one["n_shingles"], other["n_shingles"]))
+            & ((100 + percent) * differing <= (100 - percent) * total))
+
+
 def _proposed_pairs(shared: DataFrame, turn: int) -> DataFrame:
     """Pairs ``(a, b)`` of a class and a centre of one of its buckets, with their groups ``(of_a, of_b)``.
 
@@ -148,25 +164,72 @@ def _proposed_pairs(shared: DataFrame, turn: int) -> DataFrame:
         order = F.xxhash64(F.lit(turn), F.lit(n), "doc_id", *(["band"] if turn else [])).alias("order")
         return F.min(F.struct(order, "doc_id", "component", "n_shingles", "parity"))
 
-    def may_link(other):
-        low = F.least("n_shingles", other["n_shingles"])
-        differing = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(other["parity"][i])) for i in range(CELLS // 64))
-        return ((other["component"] != F.col("component"))
-                & (100 * low >= F.col("percent") * F.greatest("n_shingles", other["n_shingles"]))
-                & ((100 + F.col("percent")) * differing
-                   <= (100 - F.col("percent")) * (F.col("n_shingles") + other["n_shingles"])))
-
+    here = {name: F.col(name) for name in ("component", "n_shingles", "parity", "percent")}
     centres = (shared.groupBy("band")
                .agg(F.array(*map(centre, range(CENTRES if turn else FIRST_CENTRES))).alias("centres"),
                     F.min("component").alias("low"), F.max("component").alias("high"))
                .filter("low < high").drop("low", "high"))
     return (shared.join(centres, "band")
-            .select("doc_id", "component", F.explode(F.filter("centres", may_link)).alias("centre"))
+            .select("doc_id", "component", F.explode(F.filter("centres", lambda centre: _may_link(here, centre))).alias("centre"))
             .select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"),
                     F.col("component").alias("of_a"), F.col("centre.component").alias("of_b"))
             .distinct())
 
 
+def _rare_shingles(classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """``classes`` once for each ``key``, those of their rarest shingles that others have too.
+
+    Of n shingles, alike texts share at least ``percent`` hundredths. So with all
+    shingles in one order, they share one among the first n less that many, plus one.
+    """
+    words = (sets.join(classes.select("doc_id"), "doc_id", "left_semi")
+             .select("doc_id", F.explode("shingles").alias("key")))
+    spread = words.groupBy("key").agg(F.count("*").alias("holders")).filter("holders > 1")
+    common = words.join(spread, "key").groupBy("doc_id").agg(
+        F.array_sort(F.collect_list(F.struct("holders", "key"))).alias("common"))
+    alone = F.col("n_shingles") - F.size("common")
+    first = F.expr("(100 - percent) * n_shingles div 100") + 1 - alone
+    return (classes.join(common, "doc_id")
+            .withColumn("key", F.explode(F.slice("common", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))["key"]))
+            .drop("common"))
+
+
+def _remaining_pairs(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs ``(a, b)`` of classes in one bucket but separate groups that can still be alike.
+
+    The largest group of a key is not compared with itself.
+    """
+    buckets = (placed.groupBy("band")
+               .agg(F.count("*").alias("classes"), F.min("component").alias("low"), F.max("component").alias("high"))
+               .filter("low < high").select("band", "classes"))
+    weights = placed.groupBy("component").agg(F.count("*").alias("weight"))
+    left = stored(placed.join(buckets, "band").join(weights, "component"), "open-buckets")
+    crowded = F.col("classes") > SMALL_BUCKET
+    classes = left.filter(crowded).drop("band", "classes").dropDuplicates(["doc_id"])
+    keyed = stored(left.filter(~crowded).drop("classes").withColumnRenamed("band", "key")
+                   .unionByName(_rare_shingles(classes, sets)), "keys")
+    largest = (keyed.groupBy("key")
+               .agg(F.max_by("component", F.struct("weight", "component")).alias("largest"),
+                    F.min("component").alias("low"), F.max("component").alias("high"))
+               .filter("low < high").select("key", "largest"))
+    row = F.struct("doc_id", "component", "n_shingles", "parity", "percent")
+    ones = keyed.join(largest, "key").filter("component != largest").select("key", row.alias("one"))
+    return (ones.join(keyed.select("key", row.alias("other")), "key")
+            .filter(_may_link(F.col("one"), F.col("other")))
+            .select(F.greatest("one", "other").alias("one"), F.least("one", "other").alias("other"))
+            .select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b"),
+                    F.col("one.component").alias("of_a"), F.col("other.component").alias("of_b"))
+            .distinct())
+
+
+def _joined(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """``placed`` with the groups that ``links`` connect made one."""
+    labels = component_labels(links, "of_a", "of_b").select(
+        F.col("node").alias("component"), F.col("component").alias("joined"))
+    return stored(placed.join(labels, "component", "left")
+                  .withColumn("component", F.coalesce("joined", "component")).drop("joined"), "buckets")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for each row of ``docs``.
 
@@ -193,10 +256,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         if turn and found.isEmpty():
             break
         # Links join whole groups, so only groups that got a link are looked at again.
-        labels = component_labels(found, "of_a", "of_b").select(
-            F.col("node").alias("component"), F.col("component").alias("joined"))
-        placed = stored(placed.join(labels, "component", "left")
-                        .withColumn("component", F.coalesce("joined", "component")).drop("joined"), "buckets")
+        placed = _joined(placed, found)
+    placed = _joined(placed, stored(_confirm(stored(_remaining_pairs(placed, sets), "pairs"), sets, percent), "links"))
 
     labels = placed.select(F.col("doc_id").alias("first_id"), "component").distinct()
     groups = (classes.join(labels, "first_id", "left")

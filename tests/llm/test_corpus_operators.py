@@ -72,6 +72,20 @@ def test_parities_never_overstate_how_much_two_sets_differ():
         assert bits <= len(np.setxor1d(a, b))
 
 
+def test_last_pass_proposes_every_link_of_a_crowded_bucket(spark):
+    # Made-up texts: all share a passage, every tenth is a near copy of the one before.
+    own = [[f"t{i - (i % 10 == 9)}-{k}" for k in range(15)] for i in range(60)]
+    texts = [" ".join(WORDS[:40] + words[:-1] + [f"end{i}"]) for i, words in enumerate(own)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sketches = near_duplicates.sketch(docs, 5)
+    sets = near_duplicates._sets_of(docs, docs.select("doc_id"), 5)
+    for buckets in (1, 6):  # one crowded bucket, or small ones of ten texts
+        placed = sketches.selectExpr("doc_id", f"doc_id * {buckets} div 60 as band", "doc_id as component",
+                                     "n_shingles", "parity", "80 as percent")
+        pairs = {(r.a, r.b) for r in near_duplicates._remaining_pairs(placed, sets).collect()}
+        assert pairs >= {(i, i - 1) for i in range(9, 60, 10)} and len(pairs) < 60
+
+
 def test_a_passage_that_many_texts_share_hides_no_link(spark):
     # Each text is a shared passage and its own words; every tenth has a near copy.
     shared = " ".join(f"s{i}" for i in range(100))
