@@ -29,6 +29,8 @@ DECAY = 0.7
 TELLING, FREQUENT = 64, 32
 # Words that take part in training: so many of the most telling, and of the most frequent.
 TRAINING_WORDS = 8000
+# Words compared with the landmarks at a time.
+BLOCK_WORDS = 500
 # Letter pairs after the first: (distance of the second, distance of the third).
 _STEPS = [(a, b) for b in range(2, SPREAD + 1) for a in range(1, b)]
 _LETTERS = 27
@@ -170,10 +172,13 @@ def train_toxicity(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
         return harmless
     words = _distinct_words(texts)
     _, one, word = np.unique(words.hashes, return_index=True, return_inverse=True)
-    text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-    seen = np.bincount(word, minlength=len(one))
+    word = word.astype(np.int32)
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(words.bounds))
+    data, starts, ends = words.data, words.starts[one], words.ends[one]
+    del words, one  # one entry for each word of each text: the largest part of the memory
+    seen = np.bincount(word, minlength=len(starts))
     common = seen >= 3
-    toxic = np.bincount(word, labels[text], len(one))
+    toxic = np.bincount(word, labels[text], len(starts))
     share = labels.mean()
     # How far a word's toxic texts exceed chance, in standard deviations; rare words count as uncertain.
     excess = np.where(common, (toxic - seen * share) / np.sqrt(seen * share * (1 - share) + 3), -np.inf)
@@ -182,9 +187,9 @@ def train_toxicity(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
 
     telling = np.argsort(-excess, kind="stable")[:TELLING]
     plain = np.argsort(-np.where(common & (excess < 1), seen, 0), kind="stable")[:FREQUENT]
-    marks = np.unique(one[np.r_[telling, plain]])
-    marks = marks[np.isin(marks, one[common])]
-    vectors = _triple_vectors(words.data, words.starts[marks], words.ends[marks])
+    marks = np.unique(np.r_[telling, plain])
+    marks = marks[common[marks]]
+    vectors = _triple_vectors(data, starts[marks], ends[marks])
     values, axes = np.linalg.eigh((vectors.T @ vectors).astype(float))
     large = values > 1e-3 * values.max()
     spread = vectors @ (axes[:, large] / np.sqrt(values[large]))
@@ -192,9 +197,11 @@ def train_toxicity(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     kept = np.unique(np.r_[np.argsort(-excess, kind="stable")[:TRAINING_WORDS],
                            np.argsort(-seen, kind="stable")[:TRAINING_WORDS]])
     kept = kept[common[kept]]
-    features = np.c_[word_likeness(words.data, words.starts[one[kept]], words.ends[one[kept]],
-                                   spread.astype(np.float32)), np.ones(len(kept))]
-    place = np.full(len(one), -1)
+    landmarks = spread.astype(np.float32)
+    features = np.concatenate([word_likeness(data, starts[part], ends[part], landmarks)
+                               for part in np.array_split(kept, len(kept) // BLOCK_WORDS + 1)])
+    features = np.c_[features, np.ones(len(kept), np.float32)].astype(float)
+    place = np.full(len(starts), -1, np.int32)
     place[kept] = np.arange(len(kept))
     known = place[word] >= 0
     text, word = text[known], place[word[known]]
