@@ -206,7 +206,7 @@ def session_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     Each burst's latest event is also written as a text line
     (``table+key:OP``) to a folder under the checkpoint root.
     """
-    result = sessions.session_latest(_line_events(spark, data_dir), gap_ms=2000)
+    result = stored(sessions.session_latest(_line_events(spark, data_dir), gap_ms=2000), "session-latest")
     text = F.concat(F.col("table"), F.lit("+"), F.col("key"), F.lit(":"), F.col("op"))
     sinks.write_text_lines(result.select(text.alias("text")),
                            f"{work_dir(spark, 'latest-events')}/lines")
