@@ -1,80 +1,61 @@
 """Interleaving sources so that every stretch of the corpus keeps to target weights.
 
-Each source is a queue of blocks of equal size. Its target weight gives every
-block a release time and a deadline, and the earliest deadline among released
-blocks goes next: at any moment each source is less than one block from its
-target. Weights are whole numbers of slots in a round, so one round's schedule,
-worked out once, places every block of a corpus of any size by arithmetic.
+Each source is a queue of slots of equal size. The sources are the leaves of a
+binary tree, and where two branches meet, their slots merge in proportion to
+their weights, each branch half a slot from its share at most. So a slot's place
+in the corpus follows by whole-number arithmetic from its number in its queue,
+and no source strays further from its weight the longer the corpus gets. The
+tree is a table of one row a source; any number of sources has a place in it.
 """
 
 from __future__ import annotations
 
-import heapq
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.ranks import running_total, shuffled_position
+from rowtide.session import stored
 
-ROUND_SLOTS = 1000
 BLOCK_BYTES = 1 << 18
-# Sources with a weight of their own; all others share one weight.
-OWN_WEIGHTS = 500
-OTHERS = ""
-
+# Merging leaves a source little more than one slot from its weight, so within a block.
+SLOT_BYTES = BLOCK_BYTES // 2
+# Weights are whole parts of this total: small enough for products of two weights to fit a long.
+PARTS = 1 << 29
+# Bits that tell the sources apart by their place in the running total of all parts.
+LEVELS = 32
+# Rows of one source are spread over so many keys when they look up its place in the tree.
+SPREAD = 256
 
-def round_shares(weights: dict[str, float], slots: int = ROUND_SLOTS) -> dict[str, int]:
-    """Slots of a round for each source, in proportion to the weights and one at least."""
-    total = sum(weights.values())
-    spare = slots - len(weights)
-    exact = {name: spare * weight / total for name, weight in weights.items()}
-    shares = {name: 1 + int(x) for name, x in exact.items()}
-    by_rest = sorted(exact, key=lambda name: (int(exact[name]) - exact[name], name))
-    for name in by_rest[:slots - sum(shares.values())]:
-        shares[name] += 1
-    return shares
+# The slot of the corpus for slot ``n`` of a queue: one merge after the other, from the leaf to the root.
+_MERGED = ("aggregate(merges, {n}, (at, m) -> at div m.own * m.both"
+           " + ((at % m.own * 2 + 1) * m.both - m.first) div (m.own * 2))")
 
 
-def round_schedule(shares: dict[str, int]) -> list[tuple[str, int, int]]:
-    """``(source, block of the round, slot)``: earliest deadline first among released blocks.
+def merge_tree(weights: DataFrame) -> DataFrame:
+    """``(queue, merges)`` from ``(queue, weight)``: each source's way to the root of the tree.
 
-    Block k of a source with n of N slots is released at k * N / n and due at
-    (k + 1) * N / n, rounded outwards to whole slots.
+    A merge has the parts of the source's ``own`` branch and of ``both``, and 1 in
+    ``first`` for the branch that goes first on a tie. Weights must be above 0.
     """
-    slots = sum(shares.values())
-    released: dict[int, list] = {}
-    for name, n in shares.items():
-        for k in range(n):
-            released.setdefault(k * slots // n, []).append((-(-(k + 1) * slots // n), name, k))
-    ready: list[tuple[int, str, int]] = []
-    plan = []
-    for slot in range(slots):
-        for block in released.get(slot, []):
-            heapq.heappush(ready, block)
-        _, name, k = heapq.heappop(ready)
-        plan.append((name, k, slot))
-    return plan
-
-
-def tempered_weights(sizes: dict[str, int], exponent: float) -> dict[str, float]:
-    """Weights that lift small sources: each source's size to a power below 1."""
-    return {name: max(size, 1) ** exponent for name, size in sizes.items()}
-
-
-def _queues(docs: DataFrame, source: str) -> tuple[DataFrame, dict[str, int]]:
-    """Rows with their queue and size in bytes, and the bytes of each queue."""
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("=")).alias("queue"),
-        (F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)) + 1).cast("long").alias("size"))
-    totals = rows.groupBy("queue").agg(F.sum("size").alias("size"))
-    own = totals.orderBy(F.desc("size"), "queue").limit(OWN_WEIGHTS)
-    sizes = {r["queue"]: r["size"] for r in own.collect()}
-    rest = (totals.agg(F.sum("size")).first()[0] or 0) - sum(sizes.values())
-    if rest:
-        sizes[OTHERS] = rest
-        rows = rows.withColumn("queue", F.when(F.col("queue").isin([*sizes]), F.col("queue")).otherwise(OTHERS))
-    return rows, sizes
+    total = weights.agg(F.sum("weight")).first()[0] or 1.0
+    parts = weights.select("queue", F.lit(0).alias("tree"), F.greatest(
+        F.round(F.col("weight") / total * PARTS).cast("long"), F.lit(1).cast("long")).alias("parts"))
+    # Heavy sources come first, so that branches which meet have much the same weight.
+    placed = running_total(parts.withColumn("position", F.log2(2 * PARTS / F.col("parts")) / LEVELS),
+                           "tree", "position", F.col("parts"), [F.col("queue")])
+    code = F.floor((F.col("before") + F.col("parts") / 2) / F.col("total") * float(1 << LEVELS))
+    steps = (placed.select("queue", "parts", code.alias("code"),
+                           F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level"))
+             .select("queue", "parts", "level", F.expr("shiftright(code, level + 1)").alias("node"),
+                     F.expr("shiftright(code, level) % 2").alias("side")))
+    nodes = steps.groupBy("level", "node").agg(
+        F.sum(F.expr("if(side = 0, parts, 0L)")).alias("left"), F.sum(F.expr("if(side = 1, parts, 0L)")).alias("right"))
+    ways = steps.join(nodes.filter("left > 0 and right > 0"), ["level", "node"]).groupBy("queue").agg(
+        F.sort_array(F.collect_list(F.expr(
+            "struct(level, if(side = 0, left, right) as own, left + right as both, 1 - side as first)"))).alias("merges"))
+    # A source on its own meets no other.
+    return parts.select("queue").join(ways, "queue", "left").withColumn(
+        "merges", F.coalesce("merges", F.array().cast(ways.schema["merges"].dataType)))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, exponent: float = 0.7,
@@ -83,42 +64,39 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, expone
 
     ``weights`` holds each source's target share of the bytes; sources that it
     doesn't name have none. Without it, a source's weight is its size to the
-    power ``exponent``. A text belongs to the block that it begins in.
+    power ``exponent``. A text belongs to the slot that it begins in.
     ``on_target`` is true until the first source has run out; after that the
     others go on in the same order, so no row is lost. Rows of sources without
     a weight come last, with a null slot. Null and empty sources are one.
     """
-    rows, sizes = _queues(docs, source)
+    spark = docs.sparkSession
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("=")).alias("queue"),
+        (F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)) + 1).cast("long").alias("size"))
+    sizes = stored(rows.groupBy("queue").agg(F.sum("size").alias("size")), "sources")
     if weights is None:
-        named = tempered_weights(sizes, exponent)
+        named = sizes.select("queue", F.pow("size", F.lit(exponent)).alias("weight"))
     else:
-        named = {f"={name}": w for name, w in weights.items() if w > 0 and f"={name}" in sizes}
-    plan = round_schedule(round_shares(named)) if named else []
-    shares = {name: sum(1 for n, _, _ in plan if n == name) for name in named}
-    # The slot in which each source's last block stands; the earliest ends the target mixture.
-    slot_of = {(name, k): slot for name, k, slot in plan}
-    ends = []
-    for name, n in shares.items():
-        turn, k = divmod((sizes[name] - 1) // BLOCK_BYTES, n)
-        ends.append(turn * ROUND_SLOTS + slot_of[name, k])
+        given = spark.createDataFrame([(f"={name}", float(w)) for name, w in weights.items() if w > 0],
+                                      "queue string, weight double")
+        named = given.join(sizes, "queue", "left_semi")
+    last = F.expr(f"(size - 1) div {SLOT_BYTES}")
+    tree = stored(merge_tree(named).join(sizes, "queue").select("queue", "merges", last.alias("last")), "mixture")
+    # The slot in which each source's last text stands; the earliest ends the target mixture.
+    end = tree.agg(F.min(F.expr(_MERGED.format(n="last")))).first()[0]
 
-    spark = docs.sparkSession
-    slots = spark.createDataFrame([(name, k, slot, shares[name]) for name, k, slot in plan],
-                                  "queue string, round_block long, round_slot long, share long")
-    per_queue = slots.select("queue", "share").distinct()
     queued = running_total(rows.withColumn("position", shuffled_position(seed, f"row.{key}")),
                            "queue", "position", F.col("size"), [F.xxhash64("row")])
-    block = F.expr(f"before div {BLOCK_BYTES}")
-    # Both tables hold one row a slot of a round at most.
-    placed = (queued.withColumn("block", block).join(F.broadcast(per_queue), "queue", "left")
-              .withColumn("round_block", F.expr("block % share"))
-              .join(F.broadcast(slots.drop("share")), ["queue", "round_block"], "left")
-              .withColumn("mix_slot", F.expr(f"(block div share) * {ROUND_SLOTS} + round_slot")))
+    spread = tree.select("queue", "merges", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.least("last", F.lit(SPREAD - 1)))).alias("part"))
+    placed = (queued.withColumn("n", F.expr(f"before div {SLOT_BYTES}")).withColumn("part", F.col("n") % SPREAD)
+              .join(spread, ["queue", "part"], "left").withColumn("mix_slot", F.expr(_MERGED.format(n="n"))))
     added = ("mix_slot", "mix_offset", "on_target")
     return placed.select(
         *[F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in added],
-        "mix_slot", (F.col("before") % BLOCK_BYTES).alias("mix_offset"),
-        F.coalesce(F.col("mix_slot") <= min(ends, default=0), F.lit(False)).alias("on_target"))
+        "mix_slot", (F.col("before") % SLOT_BYTES).alias("mix_offset"),
+        F.coalesce(F.col("mix_slot") <= F.lit(end), F.lit(False)).alias("on_target"))
 
 
 def in_mixed_order(docs: DataFrame, **options) -> DataFrame:

@@ -37,14 +37,18 @@ def test_shards_are_equal_and_gapless(spark, docs):
     assert shards.stratified_shards(docs.limit(0), 4).count() == 0
 
 
-def test_round_keeps_every_source_within_a_block_of_its_weight():
-    shares = mixture.round_shares({"a": 5, "b": 3, "c": 0.01})
-    done = dict.fromkeys(shares, 0)
-    for name, k, slot in mixture.round_schedule(shares):
-        assert k == done[name]
-        done[name] += 1
-        assert all(abs(done[s] - (slot + 1) * n / mixture.ROUND_SLOTS) < 1 for s, n in shares.items())
-    assert done == shares
+@pytest.mark.parametrize("weights", [
+    {"a": 5, "b": 3, "c": 0.01}, {"a": 1}, {"big": 1 / 3} | {f"s{i}": 2 / 3 / 600 for i in range(600)}])
+def test_every_source_stays_within_a_block_of_its_exact_weight(spark, weights):
+    tree = mixture.merge_tree(spark.createDataFrame([(k, float(w)) for k, w in weights.items()], "queue string, weight double"))
+    slots, total = 5000, sum(weights.values())
+    order = [r.queue for r in tree.selectExpr("*", f"explode(sequence(0L, {slots}L)) as n").selectExpr(
+        "queue", f"{mixture._MERGED.format(n='n')} as slot").filter(f"slot < {slots}").orderBy("slot").collect()]
+    assert len(order) == slots
+    block = mixture.BLOCK_BYTES / mixture.SLOT_BYTES
+    for name, weight in weights.items():
+        done = np.cumsum([queue == name for queue in order])
+        assert np.abs(done - np.arange(1, slots + 1) * weight / total).max() < block
 
 
 def test_mixing_keeps_every_row(spark, docs):
