@@ -3,16 +3,21 @@
 Rows are shuffled by seed and ranked within their source. A row's rank divided
 by its source's size says how far through the source it stands; in the order of
 these fractions the sources interleave in proportion, so any stretch of it has
-the mixture of the whole. Equal stretches become the shards.
+the mixture of the whole. Equal stretches become the shards. A corpus that has
+been mixed to target weights is dealt out row by row in its mixed order instead,
+so every shard follows these weights from its first row to its last.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.ranks import running_total, shuffled_position
 
+# Groups that rows without a place in the mixture are dealt to.
+UNMIXED_TURNS = 1 << 20
+
 
 def stratified_shards(docs: DataFrame, shards: int, key: str = "doc_id", source: str = "source",
                       seed: int = 17) -> DataFrame:
@@ -39,6 +44,30 @@ def stratified_shards(docs: DataFrame, shards: int, key: str = "doc_id", source:
         shard.cast("int").alias("shard"), (F.col("before") - first).alias("slot"))
 
 
+def mixed_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
+    """``docs`` with ``shard`` and ``slot``, dealt out in the order of their ``mix_slot`` and ``mix_offset``.
+
+    Shard sizes differ by one row at most. Rows without a ``mix_slot`` come last
+    in every shard. The columns of the mixture are left out of the result.
+    """
+    rows = docs.select(
+        F.struct("*").alias("row"), F.col("mix_offset").alias("offset"), F.col("mix_slot").isNull().alias("last"),
+        F.coalesce("mix_slot", F.pmod(F.xxhash64(key), F.lit(UNMIXED_TURNS))).alias("turn"))
+    # One row a turn: how many rows come before it.
+    turns = rows.groupBy("last", "turn").agg(F.count("*").alias("rows"))
+    end = turns.agg(F.max("turn")).first()[0] or 0
+    starts = running_total(turns.select("*", F.lit(0).alias("corpus"), (
+        (F.col("turn") / (end + 1.0) + F.col("last").cast("int")) / 2).alias("position")),
+        "corpus", "position", F.col("rows"), [F.col("last"), F.col("turn")]).select("last", "turn", F.col("before").alias("start"))
+    within = Window.partitionBy("last", "turn").orderBy("offset", F.xxhash64("row"))
+    placed = rows.withColumn("nth", F.row_number().over(within)).join(starts, ["last", "turn"]).withColumn(
+        "place", F.col("start") + F.col("nth") - 1)
+    left_out = ("shard", "slot", "mix_slot", "mix_offset", "on_target")
+    return placed.select(
+        *[F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in left_out],
+        (F.col("place") % shards).cast("int").alias("shard"), F.expr(f"place div {shards}").alias("slot"))
+
+
 def corpus_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of every document among eight shards of equal row counts."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select(

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from rowtide.llm import (decontaminate, exact_duplicates, language, lines, mixture, near_duplicates, quality,
                          quotations, shards, toxicity)
 from rowtide.llm.text_index import TextIndex
@@ -57,6 +58,21 @@ def test_mixing_keeps_every_row(spark, docs):
     assert mixture.in_mixed_order(docs.limit(0)).count() == 0
 
 
+def test_shards_follow_the_target_weights(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, "x" * 9999, "ab"[i % 2]) for i in range(800)], "doc_id long, text string, source string")
+    for share in (0.5, 0.8):
+        monkeypatch.setattr(corpus_pipeline, "WEIGHTS", {"a": share, "b": 1 - share})
+        mixed = corpus_pipeline.mixing(spark, rows, "")
+        got = corpus_pipeline.sharding(spark, mixed, "").collect()
+        places = sorted((r.slot, r.shard) for r in got)
+        assert places == [(i // 8, i % 8) for i in range(800)] and set(got[0].asDict()) == {*rows.columns, "shard", "slot"}
+        for shard in range(8):
+            first = [r.source for r in got if r.shard == shard and r.slot < 50]
+            assert abs(first.count("a") / 50 - share) < 0.08
+    unweighted = shards.mixed_shards(mixture.mix_sources(rows, {"a": 1}), 8).collect()
+    assert {r.source for r in unweighted if r.slot < 50} == {"a"} and len(unweighted) == 800
+
+
 def test_near_duplicates_keep_one_of_each_group(spark, docs):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs).collect()}
     assert got[1] == (56, 1, True) and got[2] == (56, 1, False) and got[3] == (56, 1, False)
