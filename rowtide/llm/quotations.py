@@ -29,13 +29,22 @@ def _at_level(lines: str, level: Column) -> Column:
     return F.array_join(F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: x["line"]), "\n")
 
 
+def _plain_paragraphs(lines: str, level: Column) -> Column:
+    """The paragraphs of a level, without regard to line breaks and case.
+
+    Lines that other levels part are taken both as paragraphs of their own and
+    joined: an answer can stand after a quoted paragraph or in the middle of it.
+    """
+    apart = F.array_join(F.transform(lines, lambda x: F.when(x["level"] == level, x["line"]).otherwise("")), "\n")
+    pieces = F.concat(*[F.split(text, "\n[ \t]*\n") for text in (_at_level(lines, level), apart)])
+    return F.array_distinct(F.transform(pieces, lambda x: F.lower(F.trim(F.regexp_replace(x, "\\s+", " ")))))
+
+
 def _paragraphs(messages: DataFrame) -> DataFrame:
     """``(passage, level, message_id, sent)``: a hash for each paragraph of each quote level."""
     levels = F.array_distinct(F.transform("lines", lambda x: x["level"]))
     return (messages.select("message_id", "sent", "lines", F.explode(levels).alias("level"))
-            .select("message_id", "sent", "level",
-                    F.explode(F.split(_at_level("lines", F.col("level")), "\n[ \t]*\n")).alias("paragraph"))
-            .withColumn("plain", F.lower(F.trim(F.regexp_replace("paragraph", "\\s+", " "))))
+            .select("message_id", "sent", "level", F.explode(_plain_paragraphs("lines", F.col("level"))).alias("plain"))
             .filter("plain <> ''")
             .select(F.xxhash64("plain").alias("passage"), F.hash("plain").alias("check"), "level", "message_id", "sent"))
 

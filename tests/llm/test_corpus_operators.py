@@ -186,6 +186,15 @@ def test_quoted_messages_are_linked_to_what_they_quote(spark):
                    4: (4, 0, None, "Hello"), 5: (5, 0, None, "What?"), 6: (6, 0, None, "")}
 
 
+def test_answers_between_quoted_paragraphs_are_linked(spark):
+    # Messages made up for the test: answers after each paragraph, and one in the middle of a paragraph.
+    mails = [(1, "Where do we\nmeet?\n\nWho brings the map?"), (2, "> Where do we\n> meet?\nAt the gate.\n> Who brings the map?\nI do."),
+             (3, "> At the gate.\nWhich one?\n> I do."), (4, "> Where do we\nWe?\n> meet?")]
+    rows = spark.createDataFrame([(i, i, t) for i, t in mails], "message_id long, sent long, text string")
+    got = {r.message_id: (r.conversation_id, r.reply_to) for r in quotations.link_quotations(rows).collect()}
+    assert got == {1: (1, None), 2: (1, 1), 3: (1, 2), 4: (1, 1)}
+
+
 def test_word_statistics_match_a_plain_count():
     texts = ["One two two", "", None, "a | b\na | b\n1"]
     got = quality.text_statistics(pa.array(texts, pa.large_string()))
