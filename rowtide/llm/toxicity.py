@@ -11,6 +11,8 @@ text takes one pass over its distinct words.
 
 from __future__ import annotations
 
+import functools
+import unicodedata
 from typing import NamedTuple
 
 import numpy as np
@@ -35,11 +37,36 @@ BLOCK_WORDS = 500
 _STEPS = [(a, b) for b in range(2, SPREAD + 1) for a in range(1, b)]
 _LETTERS = 27
 
-# a-z, in either case, are letters 1 to 26; other letters and digits only take up space.
-_CODES = np.zeros(256, np.int32)
-_CODES[97:123] = _CODES[65:91] = np.arange(1, 27)
-# Other ASCII characters are left out, as in "i.d.i.o.t".
-_SKIPPED = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+# Left out: ASCII characters but letters and digits, as in "i.d.i.o.t", and all bytes of a character but its first.
+_SKIPPED = np.array([b < 192 and not (b < 128 and chr(b).isalnum()) for b in range(256)])
+
+
+@functools.cache
+def _codes() -> np.ndarray:
+    """The letter code of each code point: 1 to 26 for a-z, in either case and with any accent.
+
+    Letters of other scripts are hashed to the same codes; all else only takes up space.
+    """
+    base = np.zeros(0x110000, np.uint64)
+    for point in range(0x110000):
+        if chr(point).isalpha():
+            letter = chr(point).lower()
+            plain = unicodedata.normalize("NFKD", letter)
+            base[point] = ord(letter[0] if any(not unicodedata.combining(c) for c in plain[1:]) else plain[0])
+    hashed = (mix(base) % np.uint64(_LETTERS - 1)).astype(np.int32) + 1
+    latin = (base >= 97) & (base < 123)
+    return np.where(latin, base.astype(np.int32) - 96, np.where(base > 0, hashed, 0)).astype(np.int32)
+
+
+def _code_points(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The code points of the UTF-8 characters that begin at ``at``."""
+    points = data[at].astype(np.int32)
+    wide = np.flatnonzero(points >= 192)
+    first = points[wide]
+    one, two, three = (data[np.minimum(at[wide] + k, len(data) - 1)].astype(np.int32) & 63 for k in (1, 2, 3))
+    points[wide] = np.where(first < 224, (first & 31) << 6 | one, np.where(
+        first < 240, (first & 15) << 12 | one << 6 | two, (first & 7) << 18 | one << 12 | two << 6 | three))
+    return points
 
 
 def _letters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,7 +75,7 @@ def _letters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     word = np.repeat(np.arange(len(size)), size)
     at = np.arange(len(word)) + np.repeat(starts - np.cumsum(size) + size, size)
     used = ~_SKIPPED[data[at]]
-    word, code = word[used], _CODES[data[at[used]]]
+    word, code = word[used], _codes()[_code_points(data, at[used])]
     length = np.bincount(word, minlength=len(size))
     begins = np.cumsum(length + SPREAD) - length - SPREAD
     row = np.zeros(int((length + SPREAD).sum()) + SPREAD, np.int32)

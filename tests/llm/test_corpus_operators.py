@@ -162,6 +162,17 @@ def test_toxicity_learns_an_insult_and_its_variants():
     assert (score[:3] > 0.5).all() and (score[3:] < 0.5).all()
 
 
+@pytest.mark.parametrize("insult, variant", [("грубиянище", "ГРУБИЯНИИЩЕ"), ("βλακομούτρης", "βλακομουτρης")])
+def test_toxicity_learns_insults_in_other_scripts(insult, variant):
+    # The insults and sentences are made up for the test.
+    rng = np.random.default_rng(2)
+    plain = ["река", "столик", "окошко", "садовник", "письмо", "νερό", "παράθυρο", "τραπέζι", "γράμμα", "κήπος"]
+    texts = [" ".join(rng.choice(plain, 12)) + (f" {insult}" if i % 3 == 0 else "") for i in range(300)]
+    model = toxicity.train_toxicity(pa.array(texts, pa.large_string()), np.array([int(i % 3 == 0) for i in range(300)]))
+    score = model.score(pa.array([insult, variant, "садовник письмо", "κήπος νερό"], pa.large_string()))
+    assert (score[:2] > 0.5).all() and (score[2:] < 0.5).all()
+
+
 def test_scores_without_labels_are_defined(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     assert toxicity.drop_toxic(docs, labels).count() == len(ROWS)
