@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.texts import map_texts
+from rowtide.session import stored
 
 KINDS = ["email", "ip", "card", "phone"]
 # Stretches of the corpus to learn from: with and without data that the patterns know.
@@ -275,6 +276,7 @@ def _sampled_stretches(docs: DataFrame, size: int) -> list[str]:
     texts = docs.select("text", F.lit(0).alias("none"))
     parts = (map_texts(texts, sample, "found array<struct<part string, known boolean>>", ["none"])
              .select(F.inline("found")).distinct())
+    parts = stored(parts, "stretches")
     chosen = [parts.filter(F.col("known") == known).orderBy(F.xxhash64("part"), "part").limit(size) for known in (True, False)]
     return [row.part for row in chosen[0].unionByName(chosen[1]).collect()]
 
