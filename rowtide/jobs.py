@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions import images, temporal
-from rowtide.functions.typing import typed_columns
+from rowtide.functions.typing import to_long, typed_columns
 from rowtide.operators import audit, census, counts, enrich, graph, routing, sessions, state
 from rowtide.operators import preferred as pref
 from rowtide.operators.state import ROW_KEY
@@ -604,5 +604,5 @@ def identifier_type_history(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = change_log.events_of_table(_raw(spark, data_dir), "patient_identifier_type", SERVER, DB,
                                     distinct=True)
     hist = state.value_history(ev.select(*ROW_KEY, "seq", "partition", "ts_ms", "op", "after"), "name")
-    return hist.select(F.col("key").cast("bigint").alias("patient_identifier_type_id"),
+    return hist.select(to_long("key").alias("patient_identifier_type_id"),
                        F.col("value").alias("name"), "op", "first_seq", "from_ts_ms", "to_ts_ms")

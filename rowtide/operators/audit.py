@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.images import long_of, owner
+from rowtide.functions.typing import epoch_millis_to_timestamp
 
 AUDIT_DATES = ["date_created", "date_changed", "date_voided"]
 
@@ -45,7 +46,7 @@ def last_changed_from_events(events: DataFrame) -> DataFrame:
     owned = (events.select(owner().alias("owner"), contribution.alias("t"))
              .filter(F.col("owner").isNotNull() & F.col("t").isNotNull()))
     return (owned.groupBy("owner").agg(F.max("t").alias("t"))
-            .select("owner", F.timestamp_millis("t").alias("date_changed")))
+            .select("owner", epoch_millis_to_timestamp("t").alias("date_changed")))
 
 
 def changed_since(index: DataFrame, cursor_time, cursor_id: int, n: int,

@@ -7,8 +7,9 @@ and offsets rise in append order, so the offset orders a row's changes.
 
 Decoding parses each value once with ``from_json`` into a typed envelope:
 row images become ``map<string,string>`` so that one schema serves every
-table. Records that cannot be decoded are routed to a quarantine table rather
-than failing the job, and tombstones (null values) are skipped.
+table. Numbers keep the digits they are written with. Records that cannot be
+decoded are routed to a quarantine table rather than failing the job, and
+tombstones (null values) are skipped.
 """
 
 from __future__ import annotations
@@ -30,16 +31,15 @@ SOURCE_SCHEMA = T.StructType([
     T.StructField("snapshot", T.StringType()),
     T.StructField("ts_ms", T.LongType()),
 ])
-CORRUPT = "_corrupt"
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("before", IMAGE),
     T.StructField("after", IMAGE),
     T.StructField("op", T.StringType()),
     T.StructField("ts_ms", T.LongType()),
     T.StructField("source", SOURCE_SCHEMA),
-    T.StructField(CORRUPT, T.StringType()),
 ])
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+# A field's number with a fraction or an exponent, which the parser would write anew (0.10 as 0.1).
+WRITTEN_NUMBER = (r'(?<=\w)"(\s*:\s*)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++))(?=\s*[,}])')
 
 # Operation codes of the envelope and the names the jobs use.
 OP_CODES = {"c": "INSERT", "i": "INSERT", "u": "UPDATE", "d": "DELETE", "r": "READ"}
@@ -89,6 +89,22 @@ def _key_text(key: Column) -> Column:
     return F.try_element_at(F.map_values(parsed), F.lit(1))
 
 
+def parsed_alone(text: Column, schema: T.StructType) -> Column:
+    """``text`` parsed as JSON objects with ``schema``, followed by an empty one.
+
+    The result has two elements, the first not null, exactly when the text is one
+    JSON object and nothing else: the parser stops silently after the first
+    complete value, so the text must leave room for the element behind it.
+    """
+    quoted = F.regexp_replace(text, WRITTEN_NUMBER, '"$1"$2"')
+    return F.from_json(F.concat(F.lit("["), quoted, F.lit(",{}]")), T.ArrayType(schema))
+
+
+def is_one_object(parsed: Column) -> Column:
+    """Whether the text behind a result of :func:`parsed_alone` is one JSON object."""
+    return F.coalesce((F.size(parsed) == 2) & parsed[0].isNotNull(), F.lit(False))
+
+
 def parse_records(raw: DataFrame) -> DataFrame:
     """Parse every non-tombstone record once, tagging each as an event or a reject.
 
@@ -97,21 +113,18 @@ def parse_records(raw: DataFrame) -> DataFrame:
     JSON object and ``unknown_op`` for operation codes outside c, i, u, d, r.
     """
     text = F.col("value").cast("string")
-    env = F.from_json(text, ENVELOPE_SCHEMA, JSON_OPTIONS)
     op_map = F.create_map(*[x for k, v in OP_CODES.items() for x in (F.lit(k), F.lit(v))])
     # The parse sits inside a generator so that later filters on its result are
     # not pushed below it; pushed filters would inline and repeat the JSON parse.
     parsed = (raw.filter(F.col("value").isNotNull())
               .select(*raw.columns,
-                      F.inline(F.array(F.struct(env.alias("env"),
+                      F.inline(F.array(F.struct(parsed_alone(text, ENVELOPE_SCHEMA).alias("objects"),
                                                 F.is_valid_utf8(text).alias("utf8_ok"))))))
-    op = op_map[F.col("env.op")]
-    # The parser stops after the first object; text that follows it makes the record invalid.
-    ends_open = ~F.rtrim(F.regexp_replace(F.right(text, F.lit(64)), r"\s+$", "")).endswith("}")
-    reason = (F.when(~F.col("utf8_ok") | F.col("env").isNull() | ends_open
-                     | F.col(f"env.{CORRUPT}").isNotNull(), F.lit("malformed"))
+    env = F.get("objects", F.lit(0))
+    op = op_map[env["op"]]
+    reason = (F.when(~F.col("utf8_ok") | ~is_one_object(F.col("objects")), F.lit("malformed"))
               .when(op.isNull(), F.lit("unknown_op")))
-    return parsed.withColumn("reason", reason).withColumn("op", op)
+    return parsed.select(*raw.columns, env.alias("env"), reason.alias("reason"), op.alias("op"))
 
 
 def _topic_part(i: int) -> Column:

@@ -37,6 +37,26 @@ def test_events_and_rejects_cover_every_record_once(spark):
                        (7, "malformed")}
 
 
+def test_a_value_must_be_one_object_and_nothing_else(spark):
+    # Values made up for the test: white space around a record is fine, any other text is not.
+    one = envelope("c", after={"person_id": 1})
+    values = [one + b" " * 70, b"\n\t" + one + b"\r\n", one + b" x}", one + one, one + b"," + one, one + b"]", one + b"],[" + one,
+              b"", b"null", b"5"]
+    raw = raw_frame(spark, [record("person", i, {"person_id": 1}, value) for i, value in enumerate(values)])
+    assert {e.seq for e in change_log.decode_records(raw).collect()} == {0, 1}
+    assert {(r.offset, r.reason) for r in change_log.decode_rejects(raw).collect()} == {(i, "malformed") for i in range(2, 10)}
+    assert capture_lines.pack_records(raw).count() == 2
+
+
+def test_numbers_keep_their_digits(spark):
+    # Texts that look like numbers behind a field name stay as they are.
+    after = r'{"a":0.10, "b" : -1.50e3,"c":1E5,"d":12345678901234567890,"e":"x\": 0.10, y","f":": 0.20,","g":7}'
+    value = '{"before":null,"after":' + after + ',"op":"c","ts_ms":5,"source":{}}'
+    raw = raw_frame(spark, [record("obs", 0, {"obs_id": 1}, value.encode())])
+    assert change_log.decode_records(raw).first().after == {
+        "a": "0.10", "b": "-1.50e3", "c": "1E5", "d": "12345678901234567890", "e": 'x": 0.10, y', "f": ": 0.20,", "g": "7"}
+
+
 def test_pack_then_unpack_round_trips(spark):
     raw = raw_frame(spark, _records())
     lines = capture_lines.pack_records(raw).select(F.col("seq").alias("line_id"), "line")
