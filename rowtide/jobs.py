@@ -18,7 +18,7 @@ from rowtide.functions.typing import to_long, typed_columns
 from rowtide.operators import audit, census, counts, enrich, graph, routing, sessions, state
 from rowtide.operators import preferred as pref
 from rowtide.operators.state import ROW_KEY
-from rowtide.plans import changelog, clinical, documents, sql_views
+from rowtide.plans import changelog, clinical, documents, nested_documents, reporting, sql_views
 from rowtide.plans.patient_flat import (current_table, flat_sources_then_and_now, patient_flat,
                                         patient_flat_from_raw, raw_as_of)
 from rowtide.plans.patient_flat import patient_person as _patient_person
@@ -120,6 +120,17 @@ def patient_flat_as_of(spark: SparkSession, data_dir: str,
     return patient_flat_from_raw(raw_as_of(_raw(spark, data_dir), as_of), clinical.DEFAULT_ID_TYPE)
 
 
+def daily_patient_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients at the end of every day of the log, with those who came and went."""
+    return reporting.daily_patient_census(_raw(spark, data_dir))
+
+
+def observation_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live observation with its encounter, visit and patient, written as a table."""
+    raw = _raw(spark, data_dir)
+    return stored(reporting.observation_facts(raw, patient_flat_from_raw(raw)), "observation-facts")
+
+
 def patient_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current unvoided patients joined to their current unvoided person rows."""
     raw = _raw(spark, data_dir)
@@ -565,6 +576,16 @@ def export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.export_parts(_document_parts(spark, data_dir))
 
 
+def encounter_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested document per encounter with its visit, observations and orders."""
+    return nested_documents.encounter_documents(_raw(spark, data_dir))
+
+
+def nested_patient_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested document per patient with all of the patient's rows."""
+    return nested_documents.patient_documents(_raw(spark, data_dir))
+
+
 def document_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents a bounded run emits and the distinct patients among them."""
     patients = current_table(_raw(spark, data_dir), "patient",

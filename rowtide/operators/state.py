@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.typing import Field, typed_columns
@@ -149,3 +149,15 @@ def materialize_then_and_now(events: DataFrame, fields: Sequence[Field], cutoff,
         return live.select(*[F.col(f"{col}.row.{n}").alias(n) for n in names])
 
     return version("then"), version("now")
+
+
+def current_by_id(events: DataFrame, id_value: Column, row: Column, keys: Sequence[str] = ROW_KEY) -> DataFrame:
+    """``(id, row)`` of every current row, one for each id; rows without an id are left out.
+
+    ``id_value`` and ``row`` are taken from an event's ``after`` image. Row keys can
+    share an id when record keys are missing; the latest in the log then counts.
+    """
+    latest = (events.select(*keys, "op", log_order().alias("place"), id_value.alias("id"), row.alias("row"))
+              .groupBy(*keys).agg(F.max_by(F.struct("op", "id", "row", "place"), "place").alias("w")))
+    return (latest.filter((F.col("w.op") != F.lit("DELETE")) & F.col("w.id").isNotNull())
+            .groupBy("w.id").agg(F.max_by("w.row", "w.place").alias("row")))
