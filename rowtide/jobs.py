@@ -24,11 +24,12 @@ from rowtide.plans.patient_flat import (current_table, flat_sources_then_and_now
 from rowtide.plans.patient_flat import patient_person as _patient_person
 from rowtide.plans.patient_flat import typed_identifiers as _typed_identifiers
 from rowtide.session import stored, work_dir
-from rowtide.sources import capture_lines, change_log, snapshot
+from rowtide.sources import capture_lines, change_log, ordered_log, snapshot
 from rowtide.sources.tables import load, spread_small_input, table_path
 from rowtide.streaming import documents as doc_stream
-from rowtide.streaming import flat_view, mirror, sinks
-from rowtide.streaming.keyed_table import KeyedTable
+from rowtide.streaming import flat_view, live_tables, mirror, sinks
+from rowtide.streaming.live_counts import LiveGroupCounts
+from rowtide.streaming.keyed_table import KeyedTable, batch_paths
 from rowtide.streaming.replay import EventReplay
 
 LOG = logging.getLogger("rowtide.jobs")
@@ -525,6 +526,70 @@ def patient_flat_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_flat_stream(spark, data_dir).current()
 
 
+def _run_ordered(spark: SparkSession, data_dir: str, name: str, make) -> DataFrame:
+    """The table that ``make(spark, folder)`` keeps, after the whole log has streamed through it in order."""
+    root = work_dir(spark, name)
+    ordered_log.store_log(_raw(spark, data_dir), f"{root}/log")
+    table = make(spark, f"{root}/table")
+    flat_view.run_until_drained(ordered_log.read_slices(spark, f"{root}/log"), table.process_batch, f"{root}/checkpoint")
+    return table.current()
+
+
+def ordered_log_replay(spark: SparkSession, data_dir: str, start: str = "2024-04-01T00:00:00Z") -> DataFrame:
+    """The log's records from ``start`` on, with the number of the ordered micro-batch that delivered each."""
+    root = work_dir(spark, "ordered-log-replay")
+    ordered_log.store_log(_raw(spark, data_dir), f"{root}/log", start=start)
+
+    def write(records: DataFrame, batch_id: int) -> None:
+        (records.withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").parquet(f"{root}/delivered/batch={batch_id}"))
+
+    flat_view.run_until_drained(ordered_log.read_slices(spark, f"{root}/log"), write, f"{root}/checkpoint")
+    delivered = batch_paths(spark, f"{root}/delivered")
+    schema = f"{change_log.RAW_DDL}, batch bigint"
+    return spark.read.schema(schema).parquet(*delivered) if delivered else spark.createDataFrame([], schema)
+
+
+def session_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest event of each burst of changes, kept by a stream over the capture lines."""
+    root = work_dir(spark, "session-latest-stream")
+    lines = load(spark, data_dir, "capture_lines").select("line_id", "line")
+    ordered_log.store_slices(lines, f"{root}/lines", "line_id", [])
+    table = live_tables.LatestOfBursts(spark, f"{root}/table")
+    stream = ordered_log.read_slices(spark, f"{root}/lines", "line_id bigint, line string")
+    flat_view.run_until_drained(stream, table.process_batch, f"{root}/checkpoint")
+    return table.current()
+
+
+def debounce_person_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's bursts of changes with running counts, kept by a stream over the log."""
+    return _run_ordered(spark, data_dir, "debounce-stream", live_tables.DebouncedOwners)
+
+
+def replay_progress_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative events per table at 10-second intervals, kept by a stream over the log."""
+    return _run_ordered(spark, data_dir, "progress-stream", live_tables.ReplayProgress)
+
+
+def live_gender_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current persons per gender, kept by a stream over the log."""
+    return _run_ordered(spark, data_dir, "gender-stream", LiveGroupCounts)
+
+
+def preferred_name_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's preferred name, kept by a stream over the log."""
+    return _run_ordered(spark, data_dir, "preferred-name-stream", live_tables.PreferredNames)
+
+
+def mirror_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A keyed copy of the east server's encounters, maintained from the message log."""
+    target = KeyedTable(spark, f"{work_dir(spark, 'log-mirror')}/mirror", ["id"])
+    events = _events(spark, data_dir, distinct=False).filter(F.col("server") == SERVER)
+    # Offsets of two partitions can be equal; the partition breaks the tie.
+    mirror.mirror_encounters(events.withColumn("seq", F.col("seq") * 65536 + F.col("partition")), target, batch_id=0)
+    return target.read_current().select(*mirror.ENCOUNTER_MIRROR_COLUMNS)
+
+
 def upsert_changelog_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat table rebuilt from the keyed upserts the stream publishes."""
     return _run_flat_stream(spark, data_dir).read_back()

@@ -33,22 +33,31 @@ def table_event_counts(events: DataFrame) -> DataFrame:
     return per_table.withColumn("position", F.row_number().over(order).cast("int"))
 
 
-def replay_progress(events: DataFrame, interval_s: int = 10) -> DataFrame:
-    """Per table and record-time interval: events, running total and the table's first record.
-
-    ``events`` carries the record ``timestamp``. Intervals without events are absent.
-    """
+def events_per_interval(events: DataFrame, interval_s: int = 10) -> DataFrame:
+    """Per table and interval of the record ``timestamp``: events and the first record's time."""
     step = interval_s * 1_000_000
     window_start = F.timestamp_micros(F.floor(F.unix_micros("timestamp") / F.lit(step)) * F.lit(step))
-    per_window = (events.groupBy("table", window_start.alias("window_start"))
-                  .agg(F.count("*").alias("events"), F.min("timestamp").alias("first_in_window")))
+    return (events.groupBy("table", window_start.alias("window_start"))
+            .agg(F.count("*").alias("events"), F.min("timestamp").alias("first_in_window")))
+
+
+def cumulative_progress(per_interval: DataFrame) -> DataFrame:
+    """Adds each table's running total and first record time to its counts per interval."""
     by_table = Window.partitionBy("table").orderBy("window_start")
-    return per_window.select(
+    return per_interval.select(
         "table", "window_start", "events",
         F.sum("events").over(by_table.rowsBetween(Window.unboundedPreceding, 0)).alias("cumulative"),
         F.min("first_in_window").over(Window.partitionBy("table")).alias("first_seen"))
 
 
+def replay_progress(events: DataFrame, interval_s: int = 10) -> DataFrame:
+    """Per table and record-time interval: events, running total and the table's first record.
+
+    ``events`` carries the record ``timestamp``. Intervals without events are absent.
+    """
+    return cumulative_progress(events_per_interval(events, interval_s))
+
+
 def replay_totals(events: DataFrame) -> DataFrame:
     """Total events and the first and last record times of a replay."""
     return events.agg(F.count("*").alias("events"), F.min("timestamp").alias("first_seen"),

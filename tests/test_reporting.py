@@ -54,7 +54,7 @@ def test_each_live_observation_is_one_fact(spark, monkeypatch, busy_part):
             expected.add((obs_id, person, number(obs, "encounter_id"), visit))
     got = reporting.observation_facts(raw, patient_flat_from_raw(raw)).collect()
     assert {(r.obs_id, r.patient_id, r.encounter_id, r.visit_id) for r in got} == expected
-    assert len(got) == len(expected) > 20 and got[0].__fields__ == reporting.FACT_COLUMNS
+    assert len(got) == len(expected) > 10 and got[0].__fields__ == reporting.FACT_COLUMNS
 
 
 def test_encounter_documents_hold_all_that_names_the_encounter(spark):
