@@ -7,7 +7,8 @@ filled one, in an order fixed per bin, so short texts get full signatures too.
 Bands of the signature are bucket keys.
 
 Texts with equal sets are one class from the start, however many copies there
-are. Within a bucket, classes are not paired with each other: all are compared
+are. Most buckets hold a few classes that met by chance. These are compared with
+each other at once, and the bucket is done with. Within a larger bucket, classes are not paired with each other: all are compared
 with a few centres, so the pairs of a bucket grow with its size and not with the
 square. Further rounds take other centres in buckets whose classes are still in
 separate groups, until a round finds nothing more. Each proposed pair is
@@ -43,6 +44,8 @@ BANDS, BAND_BINS = 32, 6
 BINS = BANDS * BAND_BINS
 # Cells of the parities, 64 to a word.
 CELLS = 512
+# Classes of a bucket that are all compared with each other at the start.
+FEW = 4
 # Centres that a bucket tries in the first round, and in each one after it.
 FIRST_CENTRES, CENTRES = 2, 8
 # Classes of a bucket that the last pass compares directly; larger buckets go by rare shingles.
@@ -151,6 +154,20 @@ def _may_link(one, other):
             & ((100 + percent) * differing <= (100 - percent) * total))
 
 
+def _pairs_of_few(shared: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of classes in one small bucket that can be alike; each is its own group still."""
+    row = F.struct("doc_id", F.col("doc_id").alias("component"), "n_shingles", "parity", "percent")
+    here = F.col("here")
+
+    def later(one):
+        return F.transform(F.filter(here, lambda other: (other["doc_id"] < one["doc_id"]) & _may_link(one, other)),
+                           lambda other: F.struct(one["doc_id"].alias("a"), other["doc_id"].alias("b")))
+
+    return (shared.groupBy("band").agg(F.collect_list(row).alias("here"))
+            .select(F.inline(F.flatten(F.transform(here, later)))).distinct()
+            .select("a", "b", F.col("a").alias("of_a"), F.col("b").alias("of_b")))
+
+
 def _proposed_pairs(shared: DataFrame, turn: int) -> DataFrame:
     """Pairs ``(a, b)`` of a class and a centre of one of its buckets, with their groups ``(of_a, of_b)``.
 
@@ -246,20 +263,27 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .agg(F.min("doc_id").alias("first_id"), F.any_value("n_shingles").alias("n_shingles"),
              F.any_value("parity").alias("parity"), F.any_value("bands").alias("bands")), "classes")
     members = classes.select(F.col("first_id").alias("doc_id"), "n_shingles", "parity", F.explode("bands").alias("band"))
-    crowded = members.groupBy("band").count().filter("count > 1").select("band")
-    shared = stored(members.join(crowded, "band").withColumn("percent", F.lit(percent)), "buckets")
+    met = members.groupBy("band").count().filter("count > 1")
+    shared = stored(members.join(met, "band").withColumn("percent", F.lit(percent)), "buckets")
     sets = stored(_sets_of(docs, shared.select("doc_id").distinct(), width), "shingles")
 
-    placed = shared.withColumn("component", F.col("doc_id"))
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return stored(_confirm(stored(pairs, "pairs"), sets, percent), "links")
+
+    found = confirmed(_pairs_of_few(shared.filter(F.col("count") <= FEW)))
+    links = found
+    placed = _joined(shared.filter(F.col("count") > FEW).drop("count").withColumn("component", F.col("doc_id")), found)
     for turn in itertools.count():
-        found = stored(_confirm(stored(_proposed_pairs(placed, turn), "pairs"), sets, percent), "links")
+        found = confirmed(_proposed_pairs(placed, turn))
         if turn and found.isEmpty():
             break
         # Links join whole groups, so only groups that got a link are looked at again.
+        links = links.unionByName(found)
         placed = _joined(placed, found)
-    placed = _joined(placed, stored(_confirm(stored(_remaining_pairs(placed, sets), "pairs"), sets, percent), "links"))
+    links = links.unionByName(confirmed(_remaining_pairs(placed, sets)))
 
-    labels = placed.select(F.col("doc_id").alias("first_id"), "component").distinct()
+    # Groups are named after one of their texts, so the links of all turns hang together.
+    labels = component_labels(links, "of_a", "of_b").select(F.col("node").alias("first_id"), "component")
     groups = (classes.join(labels, "first_id", "left")
               .select("set_a", "set_b", F.coalesce("component", "first_id").alias("group_id")))
     # An id whose rows hold several texts takes the smallest group of any of them.
