@@ -240,11 +240,14 @@ def _remaining_pairs(placed: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _joined(placed: DataFrame, links: DataFrame) -> DataFrame:
-    """``placed`` with the groups that ``links`` connect made one."""
+    """``placed`` with the groups that ``links`` connect made one, without buckets that hold one group only."""
     labels = component_labels(links, "of_a", "of_b").select(
         F.col("node").alias("component"), F.col("component").alias("joined"))
-    return stored(placed.join(labels, "component", "left")
-                  .withColumn("component", F.coalesce("joined", "component")).drop("joined"), "buckets")
+    joined = stored(placed.join(labels, "component", "left")
+                    .withColumn("component", F.coalesce("joined", "component")).drop("joined"), "buckets")
+    open_buckets = (joined.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                    .filter("low < high").select("band"))
+    return stored(joined.join(open_buckets, "band", "left_semi"), "open-buckets")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
