@@ -24,17 +24,27 @@ from rowtide.llm.texts import map_texts
 SAMPLE_TEXTS = 64
 SAMPLE_CHARS = 300
 PIECE = 512
-# Characters told apart: the most frequent ones of the samples. 0 is any other, the last one pads pieces.
-ALPHABET = 96
 UNKNOWN = "und"
 
 
+class Parser(NamedTuple):
+    """An automaton's moves: from ``state`` with ``code``, place ``base[state] + code`` holds one if ``owner`` says so.
+
+    A move is the next state, twice, plus 1 where a phrase begins; ``restart`` has those that begin one.
+    """
+
+    base: np.ndarray
+    owner: np.ndarray
+    target: np.ndarray
+    restart: np.ndarray
+
+
 class Languages(NamedTuple):
-    """For each language a table of moves: the state after a character, twice, plus 1 where a phrase begins."""
+    """Each language's parser and weight. ``codes`` numbers all characters of the samples from 1; 0 is any other."""
 
     names: list[str]
     codes: np.ndarray
-    moves: list[np.ndarray]
+    parsers: list[Parser]
     weights: np.ndarray
 
 
@@ -44,8 +54,8 @@ def _letters() -> np.ndarray:
     return np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
-def substring_automaton(codes: list[int], alphabet: int) -> np.ndarray:
-    """Moves of the smallest automaton of all substrings: a row for each state, -1 where none goes on."""
+def substring_automaton(codes: list[int]) -> list[dict[int, int]]:
+    """Moves of the smallest automaton of all substrings: for each state, the next one by code."""
     moves, link, length = [{}], [-1], [0]
     last = 0
     for code in codes:
@@ -71,20 +81,37 @@ def substring_automaton(codes: list[int], alphabet: int) -> np.ndarray:
                 to = copy
             link[new] = to
         last = new
-    table = np.full((len(moves), alphabet), -1, np.int32)
-    for state, row in enumerate(moves):
-        table[state, list(row.keys())] = list(row.values())
-    return table
-
-
-def _parser(codes: np.ndarray) -> np.ndarray:
-    """The automaton's moves with a fresh phrase wherever it can't go on."""
-    table = substring_automaton(codes.tolist(), ALPHABET)
-    restart = np.maximum(table[0], 0)
-    moves = np.where(table >= 0, table * 2, restart * 2 + 1).astype(np.int32)
-    moves[:, 0] = 1
-    moves[:, ALPHABET - 1] = np.arange(len(moves)) * 2
-    return moves.ravel()
+    return moves
+
+
+def _parser(codes: np.ndarray, alphabet: int) -> Parser:
+    """The automaton with its moves packed into one row; states without a move for a code begin a phrase there."""
+    moves = substring_automaton(codes.tolist())
+    restart = np.ones(alphabet + 2, np.int32)
+    restart[list(moves[0])] = np.array(list(moves[0].values()), np.int32) * 2 + 1
+    restart[alphabet + 1] = 0  # pads pieces
+    # States with many moves are placed first, each where all its places are free.
+    places, base, first = {}, np.zeros(len(moves), np.int32), 0
+    for state in sorted(range(len(moves)), key=lambda state: -len(moves[state])):
+        row = moves[state]
+        if not row:
+            break
+        low = min(row)
+        while first in places:
+            first += 1
+        at = first - low
+        while any(at + code in places for code in row):
+            at += 1
+        base[state] = at
+        for code, to in row.items():
+            places[at + code] = state, to * 2
+    # Codes reach from the lowest base to beyond the last place.
+    shift = -int(base.min())
+    owner = np.full(max(places, default=0) + shift + 2 * alphabet + 4, -1, np.int32)
+    target = np.zeros(len(owner), np.int32)
+    for place, (state, move) in places.items():
+        owner[place + shift], target[place + shift] = state, move
+    return Parser(base + shift, owner, target, restart)
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -95,14 +122,15 @@ def learn_languages(samples: dict[str, str]) -> Languages:
     """Parsers from a sample text for each language."""
     lowered = {name: _code_points(text.lower()) for name, text in samples.items()}
     points, counts = np.unique(np.concatenate([np.zeros(0, np.uint32), *lowered.values()]), return_counts=True)
-    codes = np.zeros(0x110000, np.uint8)
-    for code, point in enumerate(points[np.argsort(-counts, kind="stable")][:ALPHABET - 2], 1):
+    codes = np.zeros(0x110000, np.int32)
+    # Frequent characters have small codes, which packs moves closely.
+    for code, point in enumerate(points[np.argsort(-counts, kind="stable")], 1):
         codes[point] = code
         upper = chr(point).upper()
         if len(upper) == 1:
             codes[ord(upper)] = code
     names = sorted(lowered)
-    return Languages(names, codes, [_parser(codes[lowered[name]]) for name in names],
+    return Languages(names, codes, [_parser(codes[lowered[name]], len(points)) for name in names],
                      np.array([np.log2(len(lowered[name]) + 2) for name in names]))
 
 
@@ -123,13 +151,14 @@ def predict_languages(model: Languages, texts: pa.Array) -> tuple[list[str], np.
     text = np.repeat(np.arange(len(size)), pieces)
     row = np.repeat(np.cumsum(pieces) - pieces, size) + (np.arange(len(points)) - np.repeat(bounds[:-1], size)) // PIECE
     column = (np.arange(len(points)) - np.repeat(bounds[:-1], size)) % PIECE
-    grid = np.full((PIECE, len(text)), ALPHABET - 1, np.uint8)
+    grid = np.full((PIECE, len(text)), len(model.parsers[0].restart) - 1, np.int32)
     grid[column, row] = model.codes[points]
     phrases = np.empty((len(model.names), len(size)))
-    for k, moves in enumerate(model.moves):
+    for k, parser in enumerate(model.parsers):
         state, begun = np.zeros(len(text), np.int32), np.ones(len(text), np.int32)
         for codes in grid:
-            move = moves[state * ALPHABET + codes]
+            place = parser.base[state] + codes
+            move = np.where(parser.owner[place] == state, parser.target[place], parser.restart[codes])
             begun += move & 1
             state = move >> 1
         phrases[k] = np.bincount(text, begun, len(size)) * model.weights[k]
@@ -141,11 +170,16 @@ def predict_languages(model: Languages, texts: pa.Array) -> tuple[list[str], np.
 
 
 def language_samples(labelled: DataFrame) -> dict[str, str]:
-    """For each value of ``lang``, passages of ``SAMPLE_CHARS`` from ``SAMPLE_TEXTS`` texts at most."""
+    """For each value of ``lang``, passages of ``SAMPLE_CHARS`` from ``SAMPLE_TEXTS`` texts at most.
+
+    A hash decides where in its text a passage begins.
+    """
+    starts = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
+    passage = F.substr("text", (F.pmod(F.xxhash64(F.lit(2), "doc_id"), starts) + 1).cast("int"), F.lit(SAMPLE_CHARS))
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(SAMPLE_TEXTS))
     passages = (labelled.filter("lang is not null and text is not null")
                 .groupBy("lang", place.alias("place"))
-                .agg(F.min_by(F.substring("text", 1, SAMPLE_CHARS), F.xxhash64(F.lit(1), "doc_id")).alias("passage")))
+                .agg(F.min_by(passage, F.xxhash64(F.lit(1), "doc_id")).alias("passage")))
     samples: dict[str, str] = {}
     for r in passages.orderBy("lang", "place").toLocalIterator():
         samples[r["lang"]] = f"{samples.get(r['lang'], '')} {r['passage']}"
@@ -155,7 +189,8 @@ def language_samples(labelled: DataFrame) -> dict[str, str]:
 def identify_languages(docs: DataFrame, labelled: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """``row`` (the columns ``carry``, or all), ``lang_pred`` and ``score`` for each row of ``docs``.
 
-    The languages are the values of ``lang`` in ``labelled``.
+    The languages are the values of ``lang`` in ``labelled``. Null texts are ``und``; of languages
+    that do equally well, the first by name wins; repeated rows get the same.
     """
     model = docs.sparkSession.sparkContext.broadcast(learn_languages(language_samples(labelled)))
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm.ranks import running_total, shuffled_position
+from rowtide.llm.ranks import row_hash, running_total, shuffled_position
 from rowtide.session import stored
 
 BLOCK_BYTES = 1 << 18
@@ -87,7 +87,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, expone
     end = tree.agg(F.min(F.expr(_MERGED.format(n="last")))).first()[0]
 
     queued = running_total(rows.withColumn("position", shuffled_position(seed, f"row.{key}")),
-                           "queue", "position", F.col("size"), [F.xxhash64("row")])
+                           "queue", "position", F.col("size"), [row_hash(rows)])
     spread = tree.select("queue", "merges", F.explode(F.sequence(
         F.lit(0).cast("long"), F.least("last", F.lit(SPREAD - 1)))).alias("part"))
     placed = (queued.withColumn("n", F.expr(f"before div {SLOT_BYTES}")).withColumn("part", F.col("n") % SPREAD)

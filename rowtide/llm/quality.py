@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.labelled import fold, labelled_sample
 from rowtide.llm.texts import map_texts
-from rowtide.llm.words import WHITESPACE, mix, split_words, text_slices
+from rowtide.llm.words import WHITESPACE, mix, split_words, text_slices, utf8
 
 TRAINING_ROWS = 8000
 TREES, DEPTH, RATE = 80, 4, 0.1
@@ -48,7 +48,6 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     words, lines = split_words(texts, WHITESPACE), split_words(texts, _LINE_ENDS)
     data = words.data
     columns = []
-    size = np.zeros(n)
     for part in (words, lines):
         text = np.repeat(np.arange(n), np.diff(part.bounds))
         length = (part.ends - part.starts).astype(float)
@@ -56,16 +55,9 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
         mean = np.bincount(text, length, n) / np.maximum(count, 1)
         spread = np.bincount(text, length ** 2, n) / np.maximum(count, 1) - mean ** 2
         columns += [np.log1p(count), mean, np.sqrt(np.maximum(spread, 0)), _repeats(part.hashes, text, n)]
-    # The kinds of bytes inside lines; a line end counts for the text of the line before it.
-    line_text = np.repeat(np.arange(n), np.diff(lines.bounds))
-    if len(line_text):
-        span = np.diff(np.r_[lines.starts, len(data)])
-        place = np.repeat(line_text, span) * len(_KINDS)
-        kinds = np.bincount(place + _KIND[data[lines.starts[0]:]], minlength=n * len(_KINDS)).reshape(n, -1)
-        size = kinds.sum(axis=1)
-        columns += [*(kinds / np.maximum(size, 1)[:, None]).T]
-    else:
-        columns += [size] * len(_KINDS)
+    place = np.repeat(np.arange(n) * len(_KINDS), np.diff(utf8(texts)[1]))
+    kinds = np.bincount(place + _KIND[data], minlength=n * len(_KINDS)).reshape(n, -1)
+    columns += [*(kinds / np.maximum(kinds.sum(axis=1), 1)[:, None]).T]
     short = (words.ends - words.starts <= 3).astype(float)
     count = np.diff(words.bounds)
     columns.append(np.bincount(np.repeat(np.arange(n), count), short, n) / np.maximum(count, 1))
@@ -140,6 +132,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     """``row`` (the columns ``carry``, or all) and ``score``, the probability that a text is of good quality.
 
     The trees learn from at most ``rows`` of the documents in ``labels`` (``doc_id``, ``quality``).
+    A text's score depends on that text only; a null text counts as empty, and repeated rows score alike.
     """
     texts, known = labelled_sample(docs, labels, "quality", rows)
     parts = [text_statistics(texts[a:b]) for a, b in text_slices(texts)]

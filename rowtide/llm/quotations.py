@@ -91,13 +91,16 @@ def link_quotations(messages: DataFrame, message: str = "message_id", sent: str
     of its first message; read by ``depth``, then ``sent``, replies come after
     what they answer. ``text`` has no quotes; a null text gives an empty one.
     Messages that quote nothing known begin a conversation. Rows that share an
-    id are one message with several texts; rows without an id or time are
+    id are one message with several texts, sent at the first of their times; rows without an id or time are
     linked with nothing, and without an id have no conversation.
     """
     parsed = messages.select(
         F.col(message).cast("long").alias("message_id"), F.col(sent).cast("long").alias("sent"),
         _levels(F.col(text).cast("string")).alias("lines"))
-    passages = stored(_paragraphs(parsed.filter("message_id is not null and sent is not null")), "passages")
+    passages = _paragraphs(parsed.filter("message_id is not null and sent is not null"))
+    # An id has one time, its first, so that no two messages can each be later than the other.
+    first = F.min("sent").over(Window.partitionBy("message_id"))
+    passages = stored(passages.withColumn("sent", first), "passages")
     replies = stored(_replies(passages).filter("message_id <> reply_to"), "replies")
     return (parsed.join(replies, "message_id", "left").join(_threads(replies), "message_id", "left")
             .select(F.coalesce("conversation_id", "message_id").alias("conversation_id"),

@@ -18,6 +18,11 @@ def shuffled_position(seed: int, *columns: str | Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / F.lit(float(1 << 53))
 
 
+def row_hash(rows: DataFrame, column: str = "row") -> Column:
+    """A hash of all that ``column`` holds; maps are hashed as text."""
+    return F.xxhash64(F.to_json(column) if "map<" in rows.schema[column].dataType.simpleString() else F.col(column))
+
+
 def running_total(rows: DataFrame, group: str, position: str, value: Column, ties: list[Column]) -> DataFrame:
     """Adds ``before``, the sum of ``value`` over the group's earlier rows, and ``total``, over all of them.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.ranks import running_total, shuffled_position
+from rowtide.llm.ranks import row_hash, running_total, shuffled_position
 
 # Groups that rows without a place in the mixture are dealt to.
 UNMIXED_TURNS = 1 << 20
@@ -33,7 +33,7 @@ def stratified_shards(docs: DataFrame, shards: int, key: str = "doc_id", source:
         F.struct("*").alias("row"),
         F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("stratum"),
         shuffled_position(seed, key).alias("position"))
-    ranked = running_total(rows, "stratum", "position", one, [F.xxhash64("row")])
+    ranked = running_total(rows, "stratum", "position", one, [row_hash(rows)])
     through = ranked.select(
         "row", "stratum", F.lit(0).alias("corpus"), ((F.col("before") + 0.5) / F.col("total")).alias("fraction"))
     placed = running_total(through, "corpus", "fraction", one, [F.col("stratum")])
@@ -59,7 +59,7 @@ def mixed_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFrame
     starts = running_total(turns.select("*", F.lit(0).alias("corpus"), (
         (F.col("turn") / (end + 1.0) + F.col("last").cast("int")) / 2).alias("position")),
         "corpus", "position", F.col("rows"), [F.col("last"), F.col("turn")]).select("last", "turn", F.col("before").alias("start"))
-    within = Window.partitionBy("last", "turn").orderBy("offset", F.xxhash64("row"))
+    within = Window.partitionBy("last", "turn").orderBy("offset", row_hash(rows))
     placed = rows.withColumn("nth", F.row_number().over(within)).join(starts, ["last", "turn"]).withColumn(
         "place", F.col("start") + F.col("nth") - 1)
     left_out = ("shard", "slot", "mix_slot", "mix_offset", "on_target")
