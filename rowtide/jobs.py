@@ -18,9 +18,9 @@ from rowtide.functions.typing import to_long, typed_columns
 from rowtide.operators import audit, census, counts, enrich, graph, routing, sessions, state
 from rowtide.operators import preferred as pref
 from rowtide.operators.state import ROW_KEY
-from rowtide.plans import changelog, clinical, documents, nested_documents, reporting, sql_views
-from rowtide.plans.patient_flat import (current_table, flat_sources_then_and_now, patient_flat,
-                                        patient_flat_from_raw, raw_as_of)
+from rowtide.plans import changelog, clinical, documents, nested_documents, reconcile, reporting, sql_views
+from rowtide.plans.patient_flat import (FLAT_FIELDS, FLAT_SOURCE_TABLES, FlatSources, current_table,
+                                        flat_sources_then_and_now, patient_flat, patient_flat_from_raw, raw_as_of)
 from rowtide.plans.patient_flat import patient_person as _patient_person
 from rowtide.plans.patient_flat import typed_identifiers as _typed_identifiers
 from rowtide.session import stored, work_dir
@@ -54,16 +54,25 @@ def scan_topics(spark: SparkSession, data_dir: str) -> DataFrame:
                                   "2024-01-01T00:00:00Z", "2024-07-01T00:00:00Z")
 
 
-def decode_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every decodable change record as one change event; the others go to a quarantine table.
+def _decoded_once(raw: DataFrame) -> DataFrame:
+    """Events of ``raw``, whose other records go to a quarantine table.
 
-    Records are parsed once: both tables are made from the written result, which
-    keeps the raw value of rejects only.
+    Records are parsed and written once, the rejected ones in a folder of their own;
+    only these keep their raw value.
     """
-    parsed = change_log.parse_records(_raw(spark, data_dir))
-    parsed = stored(parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))), "parsed")
-    stored(change_log.rejects_from_parsed(parsed), "quarantine")
-    return change_log.events_from_parsed(parsed).dropDuplicates(["topic", "partition", "seq"])
+    rejected = F.col("reason").isNotNull()
+    parsed = (change_log.parse_records(raw).withColumn("value", F.when(rejected, F.col("value")))
+              .withColumn("rejected", rejected))
+    path = f"{work_dir(raw.sparkSession, 'parsed')}/rows"
+    parsed.write.partitionBy("rejected").parquet(path)
+    parsed = raw.sparkSession.read.schema(parsed.schema).parquet(path)
+    stored(change_log.rejects_from_parsed(parsed.filter("rejected")), "quarantine")
+    return change_log.events_from_parsed(parsed.filter("not rejected"))
+
+
+def decode_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every decodable change record as one change event; the others go to a quarantine table."""
+    return _decoded_once(_raw(spark, data_dir)).dropDuplicates(["topic", "partition", "seq"])
 
 
 def decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +89,12 @@ def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current person rows, typed, from the east server's change log (voided rows kept)."""
-    return current_table(_raw(spark, data_dir), "person")
+    return stored(current_table(_raw(spark, data_dir), "person"), "current-person")
 
 
 def current_person_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current person_name rows, typed (voided rows kept)."""
-    return current_table(_raw(spark, data_dir), "person_name")
+    return stored(current_table(_raw(spark, data_dir), "person_name"), "current-person-name")
 
 
 def current_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,12 +102,12 @@ def current_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["encounter_id", "encounter_type", "patient_id", "location_id", "form_id",
             "encounter_datetime", "date_created", "date_changed", "voided", "date_voided",
             "visit_id", "uuid"]
-    return current_table(_raw(spark, data_dir), "encounter", fields=clinical.fields("encounter", cols))
+    return stored(current_table(_raw(spark, data_dir), "encounter", fields=clinical.fields("encounter", cols)), "current-encounter")
 
 
 def current_obs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current observation rows, typed; the largest and most skewed table."""
-    return current_table(_raw(spark, data_dir), "obs")
+    return stored(current_table(_raw(spark, data_dir), "obs"), "current-obs")
 
 
 def active_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +120,18 @@ def active_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- flat patient table
 
 def patient_flat_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat patient reporting table over the whole log."""
-    return patient_flat_from_raw(_raw(spark, data_dir), clinical.DEFAULT_ID_TYPE)
+    """The flat patient reporting table over the whole log.
+
+    Written besides it: the quarantine of its topics, the five current tables it is
+    made from, and the keyed upserts that publish it.
+    """
+    topics = [change_log.topic_name(SERVER, DB, t) for t in FLAT_SOURCE_TABLES]
+    events = _decoded_once(change_log.only_topics(_raw(spark, data_dir), topics))
+    tables = {t: stored(state.materialize(events.filter(F.col("table") == t), clinical.fields(t, FLAT_FIELDS[t])), f"current-{t}")
+              for t in FLAT_SOURCE_TABLES}
+    flat = stored(patient_flat(FlatSources(**tables)), "patient-flat")
+    stored(changelog.upsert_changelog(flat.limit(0), flat, ["patient_id"]), "patient-flat-upserts")
+    return flat
 
 
 def patient_flat_as_of(spark: SparkSession, data_dir: str,
@@ -168,7 +187,7 @@ def preferred_identifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_patient_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of rows of the flat patient table."""
-    return patient_flat_table(spark, data_dir).agg(F.count("*").alias("patients"))
+    return patient_flat_from_raw(_raw(spark, data_dir)).agg(F.count("*").alias("patients"))
 
 
 def live_gender_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -472,6 +491,14 @@ def snapshot_then_tail(spark: SparkSession, data_dir: str,
     return snapshot.snapshot_then_tail(snap, ev)
 
 
+def reconcile_database_copy(spark: SparkSession, data_dir: str, copied_at: str = "2024-04-01T00:00:00Z") -> DataFrame:
+    """Patients and encounters rebuilt from the log against the tables copied at ``copied_at``."""
+    raw = raw_as_of(_raw(spark, data_dir), copied_at)
+    compared = [reconcile.compare_with_copy(change_log.events_of_table(raw, t, SERVER, DB), load(spark, data_dir, f"db_{t}"), f"{t}_id")
+                .select(F.lit(t).alias("table"), "id", "status", "differing") for t in ("patient", "encounter")]
+    return compared[0].unionByName(compared[1])
+
+
 def last_changed_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patient, the latest audit date across the patient row and its encounters."""
     return audit.last_changed_index(load(spark, data_dir, "db_patient"),
@@ -607,7 +634,7 @@ def patient_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat rows written to a keyed index, identifier and names first."""
     root = work_dir(spark, "patient-search-index")
     index = KeyedTable(spark, f"{root}/index", ["patient_id"])
-    mirror.sync_search_index(patient_flat_table(spark, data_dir), index, batch_id=0)
+    mirror.sync_search_index(patient_flat_from_raw(_raw(spark, data_dir)), index, batch_id=0)
     return index.read_current().select(*clinical.SEARCH_INDEX_COLUMNS)
 
 

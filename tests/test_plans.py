@@ -3,6 +3,7 @@
 import pytest
 
 from rowtide import jobs
+from rowtide.plans.patient_flat import current_table
 
 
 def _plan(df) -> str:
@@ -10,7 +11,8 @@ def _plan(df) -> str:
 
 
 def test_table_filter_reaches_parquet_scan(spark, sf0001):
-    plan = jobs.current_person(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+    raw = spark.read.parquet(f"{sf0001}/change_records.parquet")
+    plan = current_table(raw, "person")._jdf.queryExecution().sparkPlan().toString()
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,emr_east.clinic.person)" in plan
 
 
@@ -23,8 +25,22 @@ def test_batch_jobs_stay_in_the_jvm(spark, sf0001, name):
         assert bad not in plan, bad
 
 
+def test_the_flat_table_is_written_with_all_it_is_made_from(spark, sf0001):
+    from pathlib import Path
+
+    from rowtide.session import checkpoint_root
+    flat = jobs.patient_flat_table(spark, sf0001)
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+
+    def newest(name):
+        return spark.read.parquet(str(max(root.glob(f"{name}-*"), key=lambda p: p.stat().st_mtime) / "rows"))
+
+    assert newest("patient-flat-upserts").filter("op = 'upsert'").count() == newest("patient-flat").count() == flat.count() > 0
+    assert newest("current-patient_identifier_type").count() > 0
+    assert newest("quarantine").columns == ["topic", "partition", "offset", "reason", "value"]
+
+
 def test_landed_log_prunes_topic_folders(spark, sf0001, tmp_path):
-    from rowtide.plans.patient_flat import current_table
     from rowtide.sources.change_log import land_change_log, read_change_records
     landed = str(tmp_path / "log")
     land_change_log(spark.read.parquet(f"{sf0001}/change_records.parquet"), landed)
