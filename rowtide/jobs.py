@@ -648,24 +648,25 @@ def resumable_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- documents and SQL
 
-DOCUMENT_SOURCE_TABLES = list(documents.DOCUMENT_TABLES)
-
-
-def _document_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = _raw(spark, data_dir)
-    current = {t: state.current_images(change_log.events_of_table(raw, t, SERVER, DB))
-               for t in DOCUMENT_SOURCE_TABLES}
-    return documents.document_parts(current)
+def patient_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested document per patient with all of the patient's rows from eight tables."""
+    return nested_documents.patient_documents(_raw(spark, data_dir))
 
 
-def patient_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_document_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient documents as parts: one row per (patient, section, entry) with its image."""
-    return _document_parts(spark, data_dir)
+    raw = _raw(spark, data_dir)
+    return documents.document_parts({t: state.current_images(change_log.events_of_table(raw, t, SERVER, DB))
+                                     for t in documents.DOCUMENT_TABLES})
 
 
 def export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patient document parts serialized as JSON lines."""
-    return documents.export_parts(_document_parts(spark, data_dir))
+    """The nested patient documents as JSON text, one line each, also written to text files."""
+    nested = patient_documents(spark, data_dir)
+    text = F.to_json(F.struct(*nested.columns), {"ignoreNullFields": "false"})
+    exported = stored(nested.select("patient_id", text.alias("document")), "exported-documents")
+    sinks.write_text_lines(exported, f"{work_dir(spark, 'exported-documents')}/lines", "document")
+    return exported
 
 
 def encounter_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -673,11 +674,6 @@ def encounter_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested_documents.encounter_documents(_raw(spark, data_dir))
 
 
-def nested_patient_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One nested document per patient with all of the patient's rows."""
-    return nested_documents.patient_documents(_raw(spark, data_dir))
-
-
 def document_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents a bounded run emits and the distinct patients among them."""
     patients = current_table(_raw(spark, data_dir), "patient",

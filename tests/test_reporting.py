@@ -1,11 +1,13 @@
 """The census, the fact table and nested documents against the same worked out from a log in plain Python."""
 
 import datetime as dt
+import json
 
 import pytest
 
 from history import current_rows, made_up_log
 from rows import raw_frame
+from rowtide import jobs
 from rowtide.operators import skew
 from rowtide.plans import nested_documents, reporting
 from rowtide.plans.patient_flat import patient_flat_from_raw
@@ -95,3 +97,11 @@ def test_patient_documents_hold_all_that_names_the_patient(spark):
     assert len(got) == len(expected)
     assert {r.patient_id: tuple({k: tuple(v) if isinstance(v, tuple) else v for k, v in part.items()} if part is not None else None
                                 for part in tuple(r)[1:]) for r in got} == expected
+
+
+def test_exported_documents_read_back_as_they_were(spark, sf0001):
+    documents = jobs.patient_documents(spark, sf0001)
+    exported = jobs.export_documents(spark, sf0001)
+    # JSON names are texts, so ids that are map keys come back as such.
+    expected = {r.patient_id: json.loads(json.dumps(r.asDict(True))) for r in documents.collect()}
+    assert {r.patient_id: json.loads(r.document) for r in exported.collect()} == expected and expected

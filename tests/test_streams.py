@@ -98,6 +98,6 @@ def test_document_stream_equals_batch_documents(spark, sf0001, tmp_path):
     _split(f"{sf0001}/change_records.parquet", str(tmp_path / "source"), 3)
     docs = DocumentStream(spark, str(tmp_path / "docs"))
     docs.run(str(tmp_path / "source"), str(tmp_path / "checkpoint"), max_files_per_trigger=1)
-    want = jobs.patient_documents(spark, sf0001)
+    want = jobs.patient_document_parts(spark, sf0001)
     cols = want.columns
     assert spark_rows(docs.documents(), cols) == spark_rows(want, cols)
