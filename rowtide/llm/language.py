@@ -90,18 +90,21 @@ def _parser(codes: np.ndarray, alphabet: int) -> Parser:
     restart = np.ones(alphabet + 2, np.int32)
     restart[list(moves[0])] = np.array(list(moves[0].values()), np.int32) * 2 + 1
     restart[alphabet + 1] = 0  # pads pieces
-    # States with many moves are placed first, each where all its places are free.
-    places, base, first = {}, np.zeros(len(moves), np.int32), 0
+    # States with several moves are placed first, each after the one before; single moves fill the gaps.
+    places, base, front, gap = {}, np.zeros(len(moves), np.int32), 0, 0
     for state in sorted(range(len(moves)), key=lambda state: -len(moves[state])):
         row = moves[state]
         if not row:
             break
         low = min(row)
-        while first in places:
-            first += 1
-        at = first - low
-        while any(at + code in places for code in row):
-            at += 1
+        if len(row) > 1:
+            while any(front - low + code in places for code in row):
+                front += 1
+            at = front - low
+        else:
+            while gap in places:
+                gap += 1
+            at = gap - low
         base[state] = at
         for code, to in row.items():
             places[at + code] = state, to * 2
