@@ -4,19 +4,20 @@ Rows are shuffled by seed and ranked within their source. A row's rank divided
 by its source's size says how far through the source it stands; in the order of
 these fractions the sources interleave in proportion, so any stretch of it has
 the mixture of the whole. Equal stretches become the shards. A corpus that has
-been mixed to target weights is dealt out row by row in its mixed order instead,
-so every shard follows these weights from its first row to its last.
+been mixed to target weights keeps its order instead: each source's rows are ranked
+in it and dealt out in turn, so every shard has its part of each source and follows
+the weights from its first row to its last.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.ranks import row_hash, running_total, shuffled_position
 
-# Groups that rows without a place in the mixture are dealt to.
-UNMIXED_TURNS = 1 << 20
+# Shuffles the rows without a place in the mixture, and the sources.
+UNMIXED_SEED = 29
 
 
 def stratified_shards(docs: DataFrame, shards: int, key: str = "doc_id", source: str = "source",
@@ -44,28 +45,31 @@ def stratified_shards(docs: DataFrame, shards: int, key: str = "doc_id", source:
         shard.cast("int").alias("shard"), (F.col("before") - first).alias("slot"))
 
 
-def mixed_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
-    """``docs`` with ``shard`` and ``slot``, dealt out in the order of their ``mix_slot`` and ``mix_offset``.
+def mixed_shards(docs: DataFrame, shards: int, key: str = "doc_id", source: str = "source") -> DataFrame:
+    """``docs`` with ``shard`` and ``slot``: each source's rows are ranked by ``mix_slot`` and ``mix_offset`` and dealt out.
 
-    Shard sizes differ by one row at most. Rows without a ``mix_slot`` come last
-    in every shard. The columns of the mixture are left out of the result.
+    Shard sizes differ by one row at most, and so does each source's number of rows
+    in them. A shard's rows are in mixed order; rows without a ``mix_slot`` come last.
+    The columns of the mixture are left out of the result.
     """
+    one = F.lit(1).cast("long")
+    end = (docs.agg(F.max("mix_slot")).first()[0] or 0) + 1.0
+    turn = F.coalesce(F.col("mix_slot") / end, shuffled_position(UNMIXED_SEED, key))
     rows = docs.select(
-        F.struct("*").alias("row"), F.col("mix_offset").alias("offset"), F.col("mix_slot").isNull().alias("last"),
-        F.coalesce("mix_slot", F.pmod(F.xxhash64(key), F.lit(UNMIXED_TURNS))).alias("turn"))
-    # One row a turn: how many rows come before it.
-    turns = rows.groupBy("last", "turn").agg(F.count("*").alias("rows"))
-    end = turns.agg(F.max("turn")).first()[0] or 0
-    starts = running_total(turns.select("*", F.lit(0).alias("corpus"), (
-        (F.col("turn") / (end + 1.0) + F.col("last").cast("int")) / 2).alias("position")),
-        "corpus", "position", F.col("rows"), [F.col("last"), F.col("turn")]).select("last", "turn", F.col("before").alias("start"))
-    within = Window.partitionBy("last", "turn").orderBy("offset", row_hash(rows))
-    placed = rows.withColumn("nth", F.row_number().over(within)).join(starts, ["last", "turn"]).withColumn(
-        "place", F.col("start") + F.col("nth") - 1)
+        F.struct("*").alias("row"), F.coalesce("mix_offset", F.lit(0)).alias("offset"),
+        F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("=")).alias("stratum"),
+        ((turn + F.col("mix_slot").isNull().cast("int")) / 2).alias("position"))
+    ties = [F.col("offset"), row_hash(rows)]
+    ranked = running_total(rows, "stratum", "position", one, ties).withColumnRenamed("before", "rank").drop("total")
+    # One row a source: where dealing goes on after the sources before it.
+    sizes = rows.groupBy("stratum").agg(F.count("*").alias("rows"))
+    begins = running_total(sizes.select("*", F.lit(0).alias("corpus"), shuffled_position(UNMIXED_SEED, "stratum").alias("position")),
+                           "corpus", "position", F.col("rows"), [F.col("stratum")]).select("stratum", F.col("before").alias("dealt"))
+    dealt = ranked.join(begins, "stratum").withColumn("shard", ((F.col("dealt") + F.col("rank")) % shards).cast("int"))
+    placed = running_total(dealt, "shard", "position", one, [*ties, F.col("stratum"), F.col("rank")])
     left_out = ("shard", "slot", "mix_slot", "mix_offset", "on_target")
     return placed.select(
-        *[F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in left_out],
-        (F.col("place") % shards).cast("int").alias("shard"), F.expr(f"place div {shards}").alias("slot"))
+        *[F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in left_out], "shard", F.col("before").alias("slot"))
 
 
 def corpus_shards(spark: SparkSession, data_dir: str) -> DataFrame:

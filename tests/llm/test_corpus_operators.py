@@ -73,6 +73,14 @@ def test_shards_follow_the_target_weights(spark, monkeypatch):
     assert {r.source for r in unweighted if r.slot < 50} == {"a"} and len(unweighted) == 800
 
 
+def test_mixed_shards_hold_equal_parts_of_each_source(spark):
+    rows = spark.createDataFrame([(i, "x" * (i % 7 * 900), "aaab"[i % 4]) for i in range(803)], "doc_id long, text string, source string")
+    got = shards.mixed_shards(mixture.mix_sources(rows, {"a": 0.4, "b": 0.6}), 8).collect()
+    for chosen in ("a", "b", "ab"):
+        sizes = [sum(r.shard == shard and r.source in chosen for r in got) for shard in range(8)]
+        assert max(sizes) - min(sizes) <= 1 and min(sizes) > 0
+
+
 def test_near_duplicates_keep_one_of_each_group(spark, docs):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs).collect()}
     assert got[1] == (56, 1, True) and got[2] == (56, 1, False) and got[3] == (56, 1, False)
