@@ -42,6 +42,8 @@ class BurstTable:
 
     def add(self, events: DataFrame, batch_id: int) -> None:
         """Merge events that no earlier batch had; a repeated ``batch_id`` gives the same table."""
+        # Finding the bursts reads the events twice; only their few columns are kept, not the records.
+        events = events.persist()
         made = self._of_batch(events).persist()
         try:
             stored = self.table.read_state(below=batch_id)
@@ -67,6 +69,7 @@ class BurstTable:
             self.table.merge(changes.withColumn(ORDER, F.lit(batch_id).cast("bigint")), batch_id)
         finally:
             made.unpersist()
+            events.unpersist()
 
     def current(self) -> DataFrame:
         """The bursts of all events so far: keys, ``session_start``, ``session_end``, ``events`` and the latest event."""

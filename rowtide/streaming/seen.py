@@ -60,5 +60,5 @@ class SeenTexts:
             seen = (self.spark.read.schema("digest string, day bigint").option("basePath", self.root).parquet(*earlier)
                     .filter(F.col("day").isin(days)))
             new = marked.join(seen.select("digest", "day"), ["digest", "day"], "left_anti")
-        (new.select("digest", "day").write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/batch={batch_id}"))
+        (new.select("digest", "day").repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/batch={batch_id}"))
         return new.drop("digest", "day")

@@ -1,8 +1,12 @@
 """Tests that work and files are cut by the number of rows, not by how the input is stored."""
 
+import glob
+
 from pyspark.sql import functions as F
 
-from rowtide.sources import change_log, tables
+from rowtide.sources import change_log, ordered_log, tables
+from rowtide.streaming.keyed_table import KeyedTable, upserts
+from rowtide.streaming.seen import SeenTexts
 
 
 def test_a_well_compressed_log_is_decoded_by_many_tasks(spark, monkeypatch):
@@ -14,3 +18,23 @@ def test_a_well_compressed_log_is_decoded_by_many_tasks(spark, monkeypatch):
     events = change_log.decode_records(spread)
     assert spread.rdd.getNumPartitions() == 40
     assert events.count() == 2000 and events.rdd.glom().map(len).max() < 200
+
+
+def test_a_long_log_is_read_in_few_batches():
+    assert [ordered_log.slices_per_batch(n) for n in (3, 5, 44, 1000)] == [1, 2, 15, 32]
+
+
+def test_a_version_has_few_files_whatever_the_tasks(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/table", ["id"], buckets=2)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        table.merge(upserts(spark.range(1000), F.lit(1)), 0)
+        SeenTexts(spark, f"{tmp_path}/seen").new_rows(spark.range(0, 1000, 1, 40).select(
+            F.col("id").cast("string").alias("line"), (F.col("id") % 2 * 86_400_000).alias("ms")), "line", "ms", 0)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert table.read_current().count() == 1000
+    assert len(glob.glob(f"{tmp_path}/table/*/*/*.parquet")) <= 8 and len(glob.glob(f"{tmp_path}/seen/*/*/*.parquet")) == 2
