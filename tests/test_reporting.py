@@ -99,6 +99,13 @@ def test_patient_documents_hold_all_that_names_the_patient(spark):
                                 for part in tuple(r)[1:]) for r in got} == expected
 
 
+def test_a_finished_document_is_not_copied_by_joins(spark):
+    documents = nested_documents.patient_documents(raw_frame(spark, made_up_log(5, 300)))
+    steps = [line.strip(" :+-") for line in documents._jdf.queryExecution().optimizedPlan().toString().splitlines()]
+    above = steps[:next(i for i, step in enumerate(steps) if step.startswith("Union"))]
+    assert any(step.startswith("Aggregate") for step in above) and not any(step.startswith("Join") for step in above)
+
+
 def test_exported_documents_read_back_as_they_were(spark, sf0001):
     documents = jobs.patient_documents(spark, sf0001)
     exported = jobs.export_documents(spark, sf0001)
