@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from history import current_rows, made_up_log
 from rows import raw_frame
@@ -106,6 +107,14 @@ def test_a_finished_document_is_not_copied_by_joins(spark):
     assert any(step.startswith("Aggregate") for step in above) and not any(step.startswith("Join") for step in above)
 
 
+def test_documents_as_text_equal_the_nested_ones(spark):
+    raw = raw_frame(spark, made_up_log(5, 1200))
+    nested = nested_documents.patient_documents(raw)
+    text = F.to_json(F.struct(*nested.columns), {"ignoreNullFields": "false"})
+    expected = {r.patient_id: r.text for r in nested.select("patient_id", text.alias("text")).collect()}
+    assert dict(map(tuple, nested_documents.patient_documents_json(raw).collect())) == expected and expected
+
+
 def test_exported_documents_read_back_as_they_were(spark, sf0001):
     documents = jobs.patient_documents(spark, sf0001)
     exported = jobs.export_documents(spark, sf0001)
