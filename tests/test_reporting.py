@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,6 +108,23 @@ def test_a_finished_document_is_not_copied_by_joins(spark):
     assert any(step.startswith("Aggregate") for step in above) and not any(step.startswith("Join") for step in above)
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_one_busy_patient_among_many_keeps_everything(spark, partitions):
+    records = made_up_log(6, 3000, people=400)
+    busy = int(max(current_rows(records)["patient"]))
+    # Made up for the test: two thirds of the observations move to one patient.
+    moved = [(*r[:5], re.sub(rb'"person_id": ?"?[0-9]+"?', b'"person_id": %d' % busy, r[5]))
+             if r[5] and ".obs" in r[0] and r[2] % 3 else r for r in records]
+    obs = {i for i, row in current_rows(moved)["obs"].items() if number(row, "person_id") == busy}
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        got = {r.patient_id: r for r in nested_documents.patient_documents(raw_frame(spark, moved)).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 4)
+    assert got.keys() == current_rows(moved)["patient"].keys() and len(obs) > 100
+    assert obs <= {*got[busy].standalone_obs, *(i for e in got[busy].encounters.values() for i in e.obs)}
+
+
 def test_documents_as_text_equal_the_nested_ones(spark):
     raw = raw_frame(spark, made_up_log(5, 1200))
     nested = nested_documents.patient_documents(raw)
