@@ -125,6 +125,22 @@ def test_one_busy_patient_among_many_keeps_everything(spark, partitions):
     assert obs <= {*got[busy].standalone_obs, *(i for e in got[busy].encounters.values() for i in e.obs)}
 
 
+def test_busy_patients_are_gathered_apart_with_the_same_documents(spark, monkeypatch):
+    raw = raw_frame(spark, made_up_log(7, 1500))
+
+    def written():
+        return dict(map(tuple, nested_documents.patient_documents_json(raw).collect()))
+
+    together = written()
+    monkeypatch.setattr(nested_documents, "BUSY", 2)
+    documents = nested_documents.patient_documents(raw)
+    # One aggregate for the busy patients and one for the others, and no join above them.
+    steps = re.findall(r"\b(?:Aggregate|Join|Union)\b", documents._jdf.queryExecution().optimizedPlan().toString())
+    assert steps == ["Union", "Aggregate", "Join", *steps[3:]] and steps.count("Aggregate") >= 2
+    assert written() == together and len(together) > 5
+    assert {r.patient_id for r in documents.select("patient_id").collect()} == together.keys()
+
+
 def test_documents_as_text_equal_the_nested_ones(spark):
     raw = raw_frame(spark, made_up_log(5, 1200))
     nested = nested_documents.patient_documents(raw)
