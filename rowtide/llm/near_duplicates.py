@@ -31,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.words import WHITESPACE, mix, split_words, text_slices
@@ -50,6 +50,8 @@ FEW = 4
 FIRST_CENTRES, CENTRES = 2, 8
 # Classes of a bucket that the last pass compares directly; larger buckets go by rare shingles.
 SMALL_BUCKET = 16
+# Bits of the filter that finds the texts whose full sets are needed.
+FILTER_BITS = 1 << 26
 
 _BORROW_ORDER = np.argsort(np.random.default_rng(11).random((BINS, BINS)), axis=1).argsort(axis=1).astype(np.int16)
 _SEEDS = np.random.default_rng(13).integers(1, 2**63, BINS, dtype=np.uint64) | np.uint64(1)
@@ -121,17 +123,40 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
         run, "doc_id long, n_shingles long, set_a long, set_b long, parity array<long>, bands array<long>")
 
 
+def _place(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+
+
+def _filter_of(wanted: DataFrame) -> np.ndarray:
+    """One bit for each place that an id can hash to, set for the ids of ``wanted``."""
+    place = _place("doc_id") + 1  # Spark counts the buckets of its bitmaps from 1 on
+    parts = (wanted.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
+    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for part in parts.collect():  # 8 MB at most
+        bits[part.bucket - 1] = np.frombuffer(part.bits, np.uint8)
+    return bits.ravel()
+
+
 def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """``(doc_id, shingles)`` of the documents listed in ``wanted``."""
+    """``(doc_id, shingles)`` of the documents listed in ``wanted``, and of a few others whose ids hash alike.
+
+    The filter is small however many documents there are, so no text has to be shuffled.
+    """
+    bits = docs.sparkSession.sparkContext.broadcast(_filter_of(wanted))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, to in text_slices(batch.column(1)):
-                sets = [x.view(np.int64) for x in shingle_sets(batch.column(1)[at:to], width)]
+            place = batch.column(2).to_numpy()
+            listed = (bits.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1
+            found = batch.filter(pa.array(listed.astype(bool)))
+            for at, to in text_slices(found.column(1)):
+                sets = [x.view(np.int64) for x in shingle_sets(found.column(1)[at:to], width)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[at:to], pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
+                    [found.column(0)[at:to], pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.join(wanted, "doc_id", "left_semi").mapInArrow(run, "doc_id long, shingles array<long>")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null")
+    return rows.withColumn("place", _place("doc_id")).mapInArrow(run, "doc_id long, shingles array<long>")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -240,14 +265,18 @@ def _remaining_pairs(placed: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _joined(placed: DataFrame, links: DataFrame) -> DataFrame:
-    """``placed`` with the groups that ``links`` connect made one, without buckets that hold one group only."""
+    """``placed`` with the groups that ``links`` connect made one."""
     labels = component_labels(links, "of_a", "of_b").select(
         F.col("node").alias("component"), F.col("component").alias("joined"))
-    joined = stored(placed.join(labels, "component", "left")
-                    .withColumn("component", F.coalesce("joined", "component")).drop("joined"), "buckets")
-    open_buckets = (joined.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return stored(placed.join(labels, "component", "left")
+                  .withColumn("component", F.coalesce("joined", "component")).drop("joined"), "buckets")
+
+
+def _still_open(placed: DataFrame) -> DataFrame:
+    """``placed`` without buckets that hold one group only."""
+    open_buckets = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                     .filter("low < high").select("band"))
-    return stored(joined.join(open_buckets, "band", "left_semi"), "open-buckets")
+    return stored(placed.join(open_buckets, "band", "left_semi"), "open-buckets")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -265,9 +294,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         sketches.filter("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
         .agg(F.min("doc_id").alias("first_id"), F.any_value("n_shingles").alias("n_shingles"),
              F.any_value("parity").alias("parity"), F.any_value("bands").alias("bands")), "classes")
-    members = classes.select(F.col("first_id").alias("doc_id"), "n_shingles", "parity", F.explode("bands").alias("band"))
-    met = members.groupBy("band").count().filter("count > 1")
-    shared = stored(members.join(met, "band").withColumn("percent", F.lit(percent)), "buckets")
+    members = classes.select(F.col("first_id").alias("doc_id"), "n_shingles", "parity", "bands")
+    bands = members.select("doc_id", F.explode("bands").alias("band"))
+    met = bands.groupBy("band").count().filter("count > 1")
+    # Few classes' bands meet others, so the rest of a class joins only these.
+    shared = stored(bands.join(met, "band").join(members.drop("bands"), "doc_id").withColumn("percent", F.lit(percent)), "buckets")
     sets = stored(_sets_of(docs, shared.select("doc_id").distinct(), width), "shingles")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -282,7 +313,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             break
         # Links join whole groups, so only groups that got a link are looked at again.
         links = links.unionByName(found)
-        placed = _joined(placed, found)
+        placed = _still_open(_joined(placed, found))
     links = links.unionByName(confirmed(_remaining_pairs(placed, sets)))
 
     # Groups are named after one of their texts, so the links of all turns hang together.

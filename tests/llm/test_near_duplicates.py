@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from rowtide.llm.near_duplicates import near_duplicates
+from rowtide.llm.near_duplicates import _sets_of, near_duplicates
 
 
 def shingles(text, width):
@@ -34,3 +34,11 @@ def test_groups_match_a_comparison_of_all_pairs(spark, width):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, width).collect()}
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in range(len(texts))}
     assert len(set(group)) < len(texts) - 20
+
+
+def test_texts_are_picked_without_a_shuffle(spark):
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(500)] + [(None, "no id")], "doc_id long, text string")
+    wanted = [0, 7, 499]
+    sets = _sets_of(docs, spark.createDataFrame([(i,) for i in wanted], "doc_id long"), 2)
+    assert "Exchange" not in sets._jdf.queryExecution().executedPlan().toString()
+    assert {r.doc_id: len(r.shingles) for r in sets.collect()} == dict.fromkeys(wanted, 2)
