@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm.labelled import fold, labelled_sample
+from rowtide.llm.labelled import fold, learnt
 from rowtide.llm.texts import map_texts
 from rowtide.llm.words import WHITESPACE, Words, mix, split_words, text_slices
 
@@ -254,8 +254,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROW
     The model learns from at most ``rows`` of the documents in ``labels``
     (``doc_id``, ``toxic``). Without labelled documents all texts score near 0.
     """
-    texts, known = labelled_sample(docs, labels, "toxic", rows)
-    model = docs.sparkSession.sparkContext.broadcast(train_toxicity(texts, known.to_numpy(zero_copy_only=False)))
+    learned = learnt(docs, labels, "toxic", rows, lambda texts, known: train_toxicity(texts, known.to_numpy(zero_copy_only=False)))
+    model = docs.sparkSession.sparkContext.broadcast(learned)
     return map_texts(docs, lambda part: [pa.array(model.value.score(part), pa.float64())], "score double", carry)
 
 
