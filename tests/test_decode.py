@@ -1,5 +1,7 @@
 """Decoding change records: operations, tombstones, copies and the quarantine."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from rows import envelope, raw_frame, record
@@ -74,3 +76,11 @@ def test_unpack_keeps_one_copy_of_replayed_lines(spark):
     got = capture_lines.unpack_lines(lines).collect()
     assert [(g.seq, g.table, g.key, g.op, g.after["voided"]) for g in got] == \
         [(3, "Encounter", "7", "READ", "false")]
+
+
+def test_only_texts_with_a_fraction_or_an_exponent_are_searched_for_numbers():
+    # Made-up fields; the last ones look like numbers inside texts.
+    for number in ("0.10", "-3.50", "1e5", "-2E-7", "12.0e+3"):
+        text = f'{{"dose" : {number} , "uuid":"a"}}'
+        assert re.search(change_log.WRITTEN_NUMBER, text) and re.search(change_log.FRACTION_OR_EXPONENT, text)
+    assert not re.search(change_log.FRACTION_OR_EXPONENT, '{"id":12,"at":-5,"version":"1.8.1.Final","uuid":"0126E5"}')
