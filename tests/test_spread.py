@@ -38,3 +38,13 @@ def test_a_version_has_few_files_whatever_the_tasks(spark, tmp_path):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert table.read_current().count() == 1000
     assert len(glob.glob(f"{tmp_path}/table/*/*/*.parquet")) <= 8 and len(glob.glob(f"{tmp_path}/seen/*/*/*.parquet")) == 2
+
+
+def test_slices_are_even_where_numbers_have_gaps(spark, tmp_path):
+    # Made up: 300 lines, then one whose number is far off.
+    lines = spark.range(300).union(spark.range(10_000_000, 10_000_001)).withColumnRenamed("id", "line_id")
+    assert ordered_log.store_slices(lines, f"{tmp_path}/lines", "line_id", []) == 3
+    found = (spark.read.parquet(f"{tmp_path}/lines").groupBy("slice")
+             .agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"), F.count("*").alias("n")).orderBy("slice").collect())
+    assert [r.slice for r in found] == [0, 1, 2] and all(90 <= r.n <= 111 for r in found) and sum(r.n for r in found) == 301
+    assert all(a.high < b.low for a, b in zip(found, found[1:]))
